@@ -1,0 +1,36 @@
+"""Reading the invoice date text of retail exports."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The two layouts retail exports write: 'M/d/yyyy H:mm' (no zero padding)
+# and, from some systems, 'yyyy-MM-dd HH:mm:ss'.
+US_MINUTES = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def parse_invoice_time(col) -> Column:
+    """``timestamp_ntz`` of an invoice date text, or null when it matches
+    neither layout or names an impossible date.
+
+    Built from regex captures and ``try_make_timestamp_ntz`` so the result
+    does not depend on the session time zone and bad text never fails a job.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+
+    def part(pattern: str, idx: int) -> Column:
+        return F.regexp_extract(col, pattern, idx).cast("int")
+
+    us = F.when(
+        col.rlike(US_MINUTES),
+        F.try_make_timestamp_ntz(part(US_MINUTES, 3), part(US_MINUTES, 1), part(US_MINUTES, 2),
+                                 part(US_MINUTES, 4), part(US_MINUTES, 5), F.lit(0)),
+    )
+    iso = F.when(
+        col.rlike(ISO_SECONDS),
+        F.try_make_timestamp_ntz(part(ISO_SECONDS, 1), part(ISO_SECONDS, 2), part(ISO_SECONDS, 3),
+                                 part(ISO_SECONDS, 4), part(ISO_SECONDS, 5), part(ISO_SECONDS, 6)),
+    )
+    return F.coalesce(us, iso)

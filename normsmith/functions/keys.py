@@ -1,0 +1,24 @@
+"""Null-safe row identity for joins and comparisons."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
+    """Join condition equating ``cols`` of both sides with nulls equal.
+
+    Spark plans ``<=>`` as an ordinary hash or sort-merge equi-join key, so
+    this costs no more than ``=``.
+    """
+    conds = [left[c].eqNullSafe(right[c]) for c in cols]
+    return reduce(lambda a, b: a & b, conds)
+
+
+def same_rows_key(cols) -> Column:
+    """A struct of ``cols``; structs compare nulls as equal values when
+    grouped, joined with ``<=>`` or counted distinct."""
+    return F.struct(*[F.col(c) for c in cols])

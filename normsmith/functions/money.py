@@ -1,0 +1,23 @@
+"""Exact money arithmetic: prices are rounded to cents as decimals, so sums
+do not depend on the order in which partitions are added."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def cents(price) -> Column:
+    """A price rounded half-up to cents, as ``decimal(18,2)``.
+
+    The cast reads the double's shortest decimal text, so a stored 2.55 is
+    exactly 2.55 cents-wise, not 2.5499999.
+    """
+    price = F.col(price) if isinstance(price, str) else price
+    return price.cast("decimal(18,2)")
+
+
+def line_revenue(quantity="quantity", price="unit_price") -> Column:
+    """``quantity * cents(price)`` as a decimal; null when the price is."""
+    quantity = F.col(quantity) if isinstance(quantity, str) else quantity
+    return quantity.cast("decimal(20,0)") * cents(price)
