@@ -37,16 +37,25 @@ def _fd_sets(df: DataFrame, fds) -> tuple[list[FD], list[list[str]], list[list[s
     return fds, lhs_sets, full_sets
 
 
-def determinant_groups(df: DataFrame, fds) -> DataFrame:
+def fact_counts(df: DataFrame, fds) -> DataFrame:
+    """Rows per distinct ``X ∪ Y`` value of each dependency: ``set_id``,
+    ``k__<c>`` columns and ``c``.  Also usable on a stream, where its state
+    is one count per fact."""
+    fds, _, full_sets = _fd_sets(df, fds)
+    full_cols = ordered(set().union(*[set(s) for s in full_sets]), df.columns)
+    return (tag_column_sets(df, full_sets)
+            .groupBy(SET_ID, *[key_name(c) for c in full_cols])
+            .agg(F.count(F.lit(1)).alias("c")))
+
+
+def determinant_groups(df: DataFrame, fds, facts: DataFrame | None = None) -> DataFrame:
     """Per dependency and X value: ``n_y`` distinct Y values, ``rows`` and
     ``top`` (rows of the most common Y).  Columns: ``set_id`` (0-based
-    dependency index) and ``k__<c>`` for left-side columns."""
-    fds, lhs_sets, full_sets = _fd_sets(df, fds)
+    dependency index) and ``k__<c>`` for left-side columns.  ``facts`` may
+    pass precomputed ``fact_counts`` (for instance kept by a stream)."""
+    fds, lhs_sets, _ = _fd_sets(df, fds)
     lhs_cols = ordered(set().union(*[set(s) for s in lhs_sets]), df.columns)
-    full_cols = ordered(set().union(*[set(s) for s in full_sets]), df.columns)
-    facts = (tag_column_sets(df, full_sets)
-             .groupBy(SET_ID, *[key_name(c) for c in full_cols])
-             .agg(F.count(F.lit(1)).alias("c")))
+    facts = fact_counts(df, fds) if facts is None else facts
     return (facts.select(SET_ID, *keep_only(lhs_sets, lhs_cols), "c")
             .groupBy(SET_ID, *[key_name(c) for c in lhs_cols])
             .agg(F.count(F.lit(1)).alias("n_y"), F.sum("c").alias("rows"),
