@@ -112,3 +112,76 @@ def normalize_3nf_from_discovered(spark: SparkSession, base_dir: str) -> DataFra
     split = _split_lines(spark, base_dir)
     found = _discovered(split)
     return decompose(split, found, "3nf").tagged()
+
+
+# DuckDB statements of the same results over the raw lines, used by the
+# tests.  They test every candidate by brute force, one GROUP BY each.
+_LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
+                 "unit_price", "customer_id", "country"]
+
+
+def _holds(lhs, dep: str) -> str:
+    """SQL that is true when ``lhs -> dep`` holds in the raw lines."""
+    return (f"NOT EXISTS (SELECT 1 FROM invoice_lines GROUP BY {', '.join(lhs)} "
+            f"HAVING count(DISTINCT struct_pack({dep})) > 1)")
+
+
+def _unique(cols) -> str:
+    """SQL that is true when ``cols`` identify the distinct raw rows."""
+    return (f"((SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM invoice_lines)) = "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_lines)))")
+
+
+def _pairs_sql(pairs) -> str:
+    rows = [f"SELECT '{','.join(l)}' AS determinant, '{d}' AS dependent WHERE {cond}"
+            for l, d, cond in pairs]
+    return "\nUNION ALL\n".join(rows)
+
+
+ATTRIBUTE_CLOSURE_REFERENCE_SQL = _pairs_sql(
+    [(l, c, _holds(l, c)) for l in (["stock_code"], ["customer_id"], ["invoice_no"],
+                                    ["invoice_no", "stock_code"]) for c in _LINE_COLUMNS])
+
+PARTIAL_DEPENDENCIES_REFERENCE_SQL = _pairs_sql(
+    [([p], c, f"NOT {_unique([p])} AND {_holds([p], c)}")
+     for p in ("invoice_no", "stock_code") for c in _LINE_COLUMNS
+     if c not in ("invoice_no", "stock_code")])
+
+TRANSITIVE_DEPENDENCIES_REFERENCE_SQL = _pairs_sql(
+    [([x], a, f"NOT {_unique([x])} AND {_holds([x], a)}")
+     for x in _LINE_COLUMNS if x not in ("invoice_no", "stock_code")
+     for a in _LINE_COLUMNS if a not in ("invoice_no", "stock_code", x)])
+
+FD_DISCOVERY_REFERENCE_SQL = _pairs_sql(
+    [([x], a, _holds([x], a)) for x in _LINE_COLUMNS for a in _LINE_COLUMNS if a != x]
+    + [([x, y], a, f"{_holds([x, y], a)} AND NOT {_holds([x], a)} AND NOT {_holds([y], a)}")
+       for x, y in combinations(_LINE_COLUMNS, 2) for a in _LINE_COLUMNS if a not in (x, y)])
+
+CANDIDATE_KEYS_REFERENCE_SQL = "WITH u AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{','.join(s)}' AS key_columns, {len(s)} AS key_size, {list(s)} AS members, {_unique(s)} AS ok"
+    for n in (1, 2, 3) for s in combinations(_LINE_COLUMNS, n)) + """)
+SELECT key_columns, key_size FROM u
+WHERE ok AND NOT EXISTS (SELECT 1 FROM u AS v WHERE v.ok AND v.key_size < u.key_size
+                                              AND list_has_all(u.members, v.members))
+"""
+
+APPROXIMATE_FD_DISCOVERY_REFERENCE_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS determinant, '{a}' AS dependent, 1.0 - (SELECT sum(top) FROM (SELECT max(c) AS top "
+    f"FROM (SELECT {x}, {a}, count(*) AS c FROM invoice_lines GROUP BY ALL) GROUP BY {x})) "
+    f"/ (SELECT count(*) FROM invoice_lines) AS g3"
+    for x in _LINE_COLUMNS for a in _LINE_COLUMNS if a != x) + ") WHERE g3 <= 0.01"
+
+_TYPED_COLUMNS = {
+    "BIGINT": [("invoice_lines", "invoice_no"), ("invoice_lines", "quantity"),
+               ("invoice_lines", "customer_id"), ("line_changes", "change_id"),
+               ("line_changes", "invoice_no"), ("line_changes", "quantity")],
+    "VARCHAR": [("invoice_lines", "stock_code"), ("invoice_lines", "description"),
+                ("invoice_lines", "invoice_date"), ("invoice_lines", "country"),
+                ("line_changes", "op"), ("line_changes", "stock_code")],
+}
+
+INCLUSION_DEPENDENCIES_REFERENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{ta}.{a}' AS dependent, '{tb}.{b}' AS referenced "
+    f"WHERE EXISTS (SELECT 1 FROM {ta} WHERE {a} IS NOT NULL) "
+    f"AND NOT EXISTS (SELECT {a} FROM {ta} WHERE {a} IS NOT NULL EXCEPT SELECT {b} FROM {tb})"
+    for cols in _TYPED_COLUMNS.values() for (ta, a) in cols for (tb, b) in cols if (ta, a) != (tb, b))

@@ -102,3 +102,22 @@ SELECT invoice_no, stock_code, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_d
 FROM (SELECT *, count(*) AS c FROM invoice_lines GROUP BY ALL)
 GROUP BY invoice_no, stock_code HAVING sum(c) > 1
 """
+
+# Rows after splitting every string column that holds a comma somewhere.
+NORMALIZE_1NF_REFERENCE_SQL = """
+WITH flags AS (
+  SELECT bool_or(contains(stock_code, ',')) AS s, bool_or(contains(description, ',')) AS d,
+         bool_or(contains(invoice_date, ',')) AS t, bool_or(contains(country, ',')) AS c
+  FROM invoice_lines)
+SELECT invoice_no, s_tok AS stock_code, d_tok AS description, quantity, t_tok AS invoice_date, unit_price,
+       customer_id, c_tok AS country
+FROM invoice_lines, flags,
+  unnest(CASE WHEN coalesce(flags.s, false) THEN coalesce(string_split(stock_code, ','), [NULL]) ELSE [stock_code] END) AS a(s_raw),
+  unnest(CASE WHEN coalesce(flags.d, false) THEN coalesce(string_split(description, ','), [NULL]) ELSE [description] END) AS b(d_raw),
+  unnest(CASE WHEN coalesce(flags.t, false) THEN coalesce(string_split(invoice_date, ','), [NULL]) ELSE [invoice_date] END) AS e(t_raw),
+  unnest(CASE WHEN coalesce(flags.c, false) THEN coalesce(string_split(country, ','), [NULL]) ELSE [country] END) AS f(c_raw),
+  LATERAL (SELECT CASE WHEN flags.s THEN trim(s_raw, ' ') ELSE s_raw END AS s_tok,
+                  CASE WHEN flags.d THEN trim(d_raw, ' ') ELSE d_raw END AS d_tok,
+                  CASE WHEN flags.t THEN trim(t_raw, ' ') ELSE t_raw END AS t_tok,
+                  CASE WHEN flags.c THEN trim(c_raw, ' ') ELSE c_raw END AS c_tok)
+"""

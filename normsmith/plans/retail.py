@@ -295,3 +295,147 @@ def export_fragments_embedded_db(spark: SparkSession, base_dir: str) -> DataFram
     url = "jdbc:derby:memory:normsmith_export;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     return export_fragments_jdbc(spark, base_dir, url, props)
+
+
+# DuckDB statements of the same results, computed from the flat table with
+# hand-written fragment column lists, used by the tests.
+_SPLIT_REFERENCE = """
+WITH split AS (
+  SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id,
+         trim(tok, ' ') AS country
+  FROM invoice_lines, unnest(coalesce(string_split(country, ','), [NULL])) AS u(tok))
+"""
+_TYPES = {"invoice_no": "BIGINT", "stock_code": "VARCHAR", "description": "VARCHAR",
+          "quantity": "BIGINT", "invoice_date": "VARCHAR", "unit_price": "DOUBLE",
+          "customer_id": "BIGINT", "country": "VARCHAR"}
+_ALL = list(_TYPES)
+
+
+def _tagged_reference(fragments_by_name: dict[str, list[str]]) -> str:
+    parts = []
+    for name, cols in fragments_by_name.items():
+        select = ", ".join(c if c in cols else f"NULL::{_TYPES[c]} AS {c}" for c in _ALL)
+        parts.append(f"SELECT '{name}' AS table_name, {select} "
+                     f"FROM (SELECT DISTINCT {', '.join(cols)} FROM split)")
+    return _SPLIT_REFERENCE + "\nUNION ALL\n".join(parts)
+
+
+BCNF_FRAGMENTS_REFERENCE_SQL = _tagged_reference({
+    "table_1": ["stock_code", "description", "unit_price"],
+    "table_2": ["customer_id", "country"],
+    "table_3": ["invoice_no", "invoice_date", "customer_id"],
+    "table_4": ["invoice_no", "stock_code", "quantity"],
+})
+
+SECOND_NF_FRAGMENTS_REFERENCE_SQL = _tagged_reference({
+    "table_1": ["stock_code", "description", "unit_price"],
+    "table_2": ["invoice_no", "invoice_date", "customer_id", "country"],
+    "table_3": ["invoice_no", "stock_code", "quantity"],
+})
+
+REJOIN_REFERENCE_SQL = _SPLIT_REFERENCE + """,
+t1 AS (SELECT DISTINCT stock_code, description, unit_price FROM split),
+t2 AS (SELECT DISTINCT customer_id, country FROM split),
+t3 AS (SELECT DISTINCT invoice_no, invoice_date, customer_id FROM split),
+t4 AS (SELECT DISTINCT invoice_no, stock_code, quantity FROM split)
+SELECT DISTINCT t4.invoice_no, t4.stock_code, t1.description, t4.quantity, t3.invoice_date,
+       t1.unit_price, t3.customer_id, t2.country
+FROM t4 JOIN t1 ON t4.stock_code IS NOT DISTINCT FROM t1.stock_code
+        JOIN t3 ON t4.invoice_no IS NOT DISTINCT FROM t3.invoice_no
+        JOIN t2 ON t3.customer_id IS NOT DISTINCT FROM t2.customer_id
+"""
+
+LOSSLESS_REFERENCE_SQL = _SPLIT_REFERENCE + """,
+t1 AS (SELECT DISTINCT stock_code, description, unit_price FROM split),
+t2 AS (SELECT DISTINCT customer_id, country FROM split),
+t3 AS (SELECT DISTINCT invoice_no, invoice_date, customer_id FROM split),
+t4 AS (SELECT DISTINCT invoice_no, stock_code, quantity FROM split),
+back AS (
+  SELECT DISTINCT t4.invoice_no, t4.stock_code, t1.description, t4.quantity, t3.invoice_date,
+         t1.unit_price, t3.customer_id, t2.country
+  FROM t4 JOIN t1 ON t4.stock_code IS NOT DISTINCT FROM t1.stock_code
+          JOIN t3 ON t4.invoice_no IS NOT DISTINCT FROM t3.invoice_no
+          JOIN t2 ON t3.customer_id IS NOT DISTINCT FROM t2.customer_id)
+SELECT (SELECT count(*) FROM (SELECT DISTINCT * FROM split))::BIGINT AS source_rows,
+       (SELECT count(*) FROM back)::BIGINT AS rejoined_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM split EXCEPT SELECT * FROM back))::BIGINT AS missing_rows,
+       (SELECT count(*) FROM (SELECT * FROM back EXCEPT SELECT DISTINCT * FROM split))::BIGINT AS spurious_rows
+"""
+
+
+def _measure_reference(fd_no: int, lhs: list[str], rhs: list[str], source: str = "split") -> str:
+    x, xy, y = ", ".join(lhs), ", ".join(lhs + rhs), ", ".join(rhs)
+    groups = f"(SELECT {x}, count(*) AS n, count(DISTINCT struct_pack({y})) AS ny FROM {source} GROUP BY ALL)"
+    return f"""
+SELECT {fd_no} AS fd_no, '{','.join(lhs)}' AS determinant, '{','.join(rhs)}' AS dependents,
+  (SELECT count(*) FROM {groups})::BIGINT AS n_groups,
+  ((SELECT count(*) FROM {source}) - (SELECT count(*) FROM (SELECT DISTINCT {xy} FROM {source})))::BIGINT
+    AS redundant_rows,
+  (SELECT count(*) FROM {groups} WHERE ny > 1)::BIGINT AS violating_groups,
+  (SELECT coalesce(sum(n), 0) FROM {groups} WHERE ny > 1)::BIGINT AS violating_rows"""
+
+
+_SPEC1 = [(1, ["stock_code"], ["description", "unit_price"]),
+          (2, ["customer_id"], ["country"]),
+          (3, ["invoice_no"], ["invoice_date", "customer_id"]),
+          (4, ["invoice_no", "stock_code"], ["quantity"])]
+
+VALIDATE_DECLARED_FDS_REFERENCE_SQL = _SPLIT_REFERENCE + "\nUNION ALL\n".join(
+    _measure_reference(n, l, r) for n, l, r in _SPEC1)
+
+G3_REFERENCE_SQL = _SPLIT_REFERENCE + "\nUNION ALL\n".join(f"""
+SELECT {n} AS fd_no, (SELECT count(*) FROM split)::BIGINT AS n_rows,
+       1.0 - (SELECT sum(top) FROM (SELECT max(c) AS top FROM
+               (SELECT {', '.join(l)}, {', '.join(r)}, count(*) AS c FROM split GROUP BY ALL)
+               GROUP BY {', '.join(l)})) / (SELECT count(*) FROM split) AS g3"""
+    for n, l, r in _SPEC1)
+
+CHECK_2NF_REFERENCE_SQL = _SPLIT_REFERENCE + "\nUNION ALL\n".join(
+    "SELECT 'invoice_lines' AS table_name, fd_no, determinant, dependents, n_groups, redundant_rows, "
+    f"violating_groups FROM ({_measure_reference(n, l, r)})" for n, l, r in _SPEC1 if n in (1, 3))
+
+CHECK_BCNF_REFERENCE_SQL = _SPLIT_REFERENCE + "\nUNION ALL\n".join(
+    "SELECT 'invoice_lines' AS table_name, fd_no, determinant, dependents, n_groups, redundant_rows, "
+    f"violating_groups FROM ({_measure_reference(n, l, r)})" for n, l, r in _SPEC1 if n in (1, 2, 3))
+
+CHECK_3NF_REFERENCE_SQL = _SPLIT_REFERENCE + """,
+second_nf_invoices AS (SELECT DISTINCT invoice_no, invoice_date, customer_id, country FROM split)
+SELECT 'table_2' AS table_name, fd_no, determinant, dependents, n_groups, redundant_rows, violating_groups
+FROM (""" + _measure_reference(2, ["customer_id"], ["country"], "second_nf_invoices") + ")"
+
+QUARANTINE_REFERENCE_SQL = _SPLIT_REFERENCE + """,
+v1 AS (SELECT stock_code FROM split GROUP BY ALL HAVING count(DISTINCT struct_pack(description, unit_price)) > 1),
+v2 AS (SELECT customer_id FROM split GROUP BY ALL HAVING count(DISTINCT struct_pack(country)) > 1),
+v3 AS (SELECT invoice_no FROM split GROUP BY ALL HAVING count(DISTINCT struct_pack(invoice_date, customer_id)) > 1),
+v4 AS (SELECT invoice_no, stock_code FROM split GROUP BY ALL HAVING count(DISTINCT struct_pack(quantity)) > 1)
+SELECT s.*, list_filter([
+  CASE WHEN EXISTS (SELECT 1 FROM v1 WHERE v1.stock_code IS NOT DISTINCT FROM s.stock_code) THEN 1 END,
+  CASE WHEN EXISTS (SELECT 1 FROM v2 WHERE v2.customer_id IS NOT DISTINCT FROM s.customer_id) THEN 2 END,
+  CASE WHEN EXISTS (SELECT 1 FROM v3 WHERE v3.invoice_no IS NOT DISTINCT FROM s.invoice_no) THEN 3 END,
+  CASE WHEN EXISTS (SELECT 1 FROM v4 WHERE v4.invoice_no IS NOT DISTINCT FROM s.invoice_no
+                                       AND v4.stock_code IS NOT DISTINCT FROM s.stock_code) THEN 4 END],
+  lambda x: x IS NOT NULL)::INT[] AS violated
+FROM split s
+"""
+
+SAVINGS_REFERENCE_SQL = _SPLIT_REFERENCE + """
+SELECT 'source' AS table_name, count(*)::BIGINT AS n_rows, 8 AS n_columns, (count(*) * 8)::BIGINT AS n_cells FROM split
+UNION ALL SELECT 'table_1', count(*), 3, count(*) * 3 FROM (SELECT DISTINCT stock_code, description, unit_price FROM split)
+UNION ALL SELECT 'table_2', count(*), 2, count(*) * 2 FROM (SELECT DISTINCT customer_id, country FROM split)
+UNION ALL SELECT 'table_3', count(*), 3, count(*) * 3 FROM (SELECT DISTINCT invoice_no, invoice_date, customer_id FROM split)
+UNION ALL SELECT 'table_4', count(*), 3, count(*) * 3 FROM (SELECT DISTINCT invoice_no, stock_code, quantity FROM split)
+"""
+
+VARCHAR_OVERFLOW_REFERENCE_SQL = _SPLIT_REFERENCE + """,
+v AS (
+  SELECT 'table_1' AS table_name, 'stock_code' AS column_name, stock_code AS v FROM split
+  UNION ALL SELECT 'table_1', 'description', description FROM split
+  UNION ALL SELECT 'table_2', 'country', country FROM split
+  UNION ALL SELECT 'table_3', 'invoice_date', invoice_date FROM split
+  UNION ALL SELECT 'table_4', 'stock_code', stock_code FROM split)
+SELECT table_name, column_name, count(DISTINCT v)::BIGINT AS n_values, max(length(v))::INT AS max_length
+FROM v WHERE length(v) > 255 GROUP BY table_name, column_name
+"""
+
+STREAM_MONITOR_REFERENCE_SQL = ("SELECT fd_no, violating_groups, violating_rows FROM ("
+                                + VALIDATE_DECLARED_FDS_REFERENCE_SQL + ")")

@@ -28,11 +28,19 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructTy
     return reader.parquet(base_dir)
 
 
+def _code_digest() -> str:
+    """Digest of the streaming job code: a changed job never resumes from
+    state written by an earlier version of itself."""
+    import normsmith.streaming.jobs as jobs_module
+    with open(jobs_module.__file__, "rb") as handle:
+        return hashlib.sha1(handle.read()).hexdigest()[:8]
+
+
 def run_location(spark: SparkSession, job: str, *sources: str) -> str:
     """A folder under the shared checkpoint root for one job over given
-    sources; the same job over the same sources resumes there."""
+    sources; the same job code over the same sources resumes there."""
     digest = hashlib.sha1("|".join(sources).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/normsmith_streams/{job}-{digest}"
+    return f"{checkpoint_root(spark)}/normsmith_streams/{job}-{digest}-{_code_digest()}"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

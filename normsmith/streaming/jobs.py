@@ -176,3 +176,23 @@ def stream_hourly_change_counts(spark: SparkSession, base_dir: str, location: st
     run_available(_start(counts, location, "update", batch_writer(location, lambda b: {"counts": b})))
     stored = read_batches(spark, location, "counts", "window_start timestamp, op string, n_changes bigint")
     return latest_versions(stored, ["window_start", "op"])
+
+
+# DuckDB statements of the final results, used by the tests.
+LINE_CHANGES_STATE_REFERENCE_SQL = """
+WITH ch AS (SELECT DISTINCT change_id, changed_at, upper(trim(op)) AS op, invoice_no, stock_code, quantity
+            FROM line_changes),
+valid AS (SELECT * FROM ch WHERE (op IN ('INSERT', 'UPDATE') AND quantity IS NOT NULL) OR op = 'DELETE'),
+last AS (SELECT invoice_no, stock_code, arg_max(struct_pack(op, quantity, changed_at, change_id),
+                                                struct_pack(changed_at, change_id)) AS d
+         FROM valid GROUP BY invoice_no, stock_code)
+SELECT invoice_no, stock_code, d.quantity, d.changed_at, d.change_id FROM last WHERE d.op <> 'DELETE'
+"""
+
+HOURLY_CHANGE_COUNTS_REFERENCE_SQL = """
+WITH ch AS (SELECT DISTINCT change_id, changed_at, op FROM line_changes)
+SELECT date_trunc('hour', changed_at) AS window_start,
+       CASE WHEN upper(trim(op)) IN ('INSERT', 'UPDATE', 'DELETE') THEN upper(trim(op)) ELSE 'INVALID' END AS op,
+       count(*)::BIGINT AS n_changes
+FROM ch GROUP BY ALL
+"""
