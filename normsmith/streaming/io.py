@@ -18,14 +18,20 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType | str,
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving under
-    ``base_dir`` (files named ``<name>.parquet``, or inside ``<name>/``), with
-    a fixed schema: no inference, so a malformed file cannot change types."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                 files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
+    """Stream the rows of table ``name`` with a fixed schema (no inference,
+    so a malformed file cannot change types).
+
+    By default the table is the file ``<base_dir>/<name>.parquet``; pass
+    ``source`` to stream a folder that new Parquet files of the table arrive
+    in.  ``files_per_trigger`` bounds how many new files one batch takes.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(base_dir)
+    if source is not None:
+        return reader.parquet(source)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def _code_digest() -> str:

@@ -43,12 +43,14 @@ def _start(df: DataFrame, location: str, mode: str, writer=None, fmt: str | None
 
 
 def stream_csv_ingest(spark: SparkSession, base_dir: str, location: str | None = None,
-                      available_now: bool = True) -> DataFrame:
+                      available_now: bool = True, source: str | None = None) -> DataFrame:
     """Typed rows of good export lines as files arrive; bad lines with their
     reason go to the ``rejected`` output.  Stateless per batch, so files are
-    taken a few at a time."""
-    location = location or run_location(spark, "csv_ingest", base_dir)
-    lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger=8)
+    taken a few at a time.  ``source`` names a folder new line files arrive
+    in (default: the ``csv_lines`` table under ``base_dir``)."""
+    location = location or run_location(spark, "csv_ingest", source or base_dir)
+    lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger=8,
+                         source=source)
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_export_lines(batch)
