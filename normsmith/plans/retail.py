@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from normsmith import fds as fdmath
 from normsmith.fds import ordered
 from normsmith.operators import dependencies as deps
-from normsmith.operators.decompose import (Decomposition, decompose, lossless_check, rejoin,
-                                           tag_tables)
+from normsmith.operators.decompose import (Decomposition, decompose, drop_dependents,
+                                           lossless_check, project_distinct, rejoin, tag_tables)
 from normsmith.operators.store import (export_jdbc, qualified, read_jdbc, read_tables,
                                        store_tables, varchar_overflow)
 from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, fragments, spec, split_table
@@ -439,3 +439,24 @@ FROM v WHERE length(v) > 255 GROUP BY table_name, column_name
 
 STREAM_MONITOR_REFERENCE_SQL = ("SELECT fd_no, violating_groups, violating_rows FROM ("
                                 + VALIDATE_DECLARED_FDS_REFERENCE_SQL + ")")
+
+
+def product_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct ``(stock_code, description, unit_price)`` of the lines: the
+    projection a split moves out for ``stock_code -> description,
+    unit_price``."""
+    return project_distinct(src.invoice_lines(spark, base_dir),
+                            ["stock_code", "description", "unit_price"])
+
+
+def lines_without_product_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines without the columns ``stock_code`` determines, duplicates
+    removed: what stays behind after the product projection moves out."""
+    return drop_dependents(src.invoice_lines(spark, base_dir), ["description", "unit_price"])
+
+
+PRODUCT_PROJECTION_REFERENCE_SQL = "SELECT DISTINCT stock_code, description, unit_price FROM invoice_lines"
+
+LINES_WITHOUT_PRODUCT_FACTS_REFERENCE_SQL = """
+SELECT DISTINCT invoice_no, stock_code, quantity, invoice_date, customer_id, country FROM invoice_lines
+"""

@@ -12,7 +12,8 @@ def csv_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFram
     and guesses types from it.  Without one, types are inferred.
     """
     reader = (spark.read.option("header", "true").option("quote", '"')
-              .option("escape", '"').option("multiLine", "false"))
+              .option("escape", '"').option("multiLine", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is not None:

@@ -88,3 +88,13 @@ def test_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_streams_reach_batch_result(spark, small_dir, scratch_dir, job, sql):
     assert_same(job(spark, small_dir, scratch_dir), duck(small_dir), sql)
+
+PROJECTIONS = [
+    (retail.product_projection, retail.PRODUCT_PROJECTION_REFERENCE_SQL),
+    (retail.lines_without_product_facts, retail.LINES_WITHOUT_PRODUCT_FACTS_REFERENCE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PROJECTIONS, ids=[c[0].__name__ for c in PROJECTIONS])
+def test_projections(spark, small_dir, job, sql):
+    assert_same(job(spark, small_dir), duck(small_dir), sql)
