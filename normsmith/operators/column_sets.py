@@ -11,12 +11,29 @@ map task through the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
 
 SET_ID = "set_id"
+# Sets expanded by one generator.  A generator over many sets compiles to a
+# method too large for the JVM's just-in-time compiler and runs interpreted,
+# several times slower, so larger lists are expanded in chunks and unioned
+# (each chunk scans only the columns it needs).
+SETS_PER_EXPANSION = 8
+
+
+def expand(df: DataFrame, n_sets: int, row_for_set) -> DataFrame:
+    """One output row per input row and set: ``row_for_set(i)`` gives the
+    struct for set ``i``; chunks of ``SETS_PER_EXPANSION`` are unioned."""
+    parts = []
+    for start in range(0, n_sets, SETS_PER_EXPANSION):
+        ids = range(start, min(start + SETS_PER_EXPANSION, n_sets))
+        parts.append(df.select(F.inline(F.array(*[row_for_set(i) for i in ids]))))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def key_name(col: str) -> str:
@@ -28,15 +45,16 @@ def tag_column_sets(df: DataFrame, sets, values=()) -> DataFrame:
     of any set (null unless ``c`` is in that row's set) and the ``values``
     columns unchanged."""
     columns = ordered(set().union(*[set(s) for s in sets]), df.columns) if sets else []
-    structs = []
-    for i, s in enumerate(sets):
+
+    def row_for_set(i: int) -> Column:
         fields = [F.lit(i).alias(SET_ID)]
         for c in columns:
-            value = F.col(c) if c in s else F.lit(None).cast(df.schema[c].dataType)
+            value = F.col(c) if c in sets[i] else F.lit(None).cast(df.schema[c].dataType)
             fields.append(value.alias(key_name(c)))
         fields += [F.col(v).alias(v) for v in values]
-        structs.append(F.struct(*fields))
-    return df.select(F.inline(F.array(*structs)))
+        return F.struct(*fields)
+
+    return expand(df, len(sets), row_for_set)
 
 
 def keep_only(sets, among) -> list[Column]:

@@ -19,38 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
-from normsmith.operators.column_sets import (SET_ID, key_name, set_label, tag_column_sets)
+from normsmith.operators.column_sets import (SET_ID, expand, key_name, set_label,
+                                             tag_column_sets)
 
 PAIR_SCHEMA = "determinant string, dependent string"
 
 
 def determined_columns(df: DataFrame, determinants, targets=None) -> DataFrame:
-    """``(set_id, dependent)`` for each determinant set and each target column
-    constant within every group of equal determinant values.
+    """``(set_id, dependent)`` for each determinant set X and each target
+    column c that X determines: rows equal on X are equal on c, nulls equal.
 
-    A column is constant in a group when it is null on every row, or on none
-    and its minimum equals its maximum; min, max and count all combine
-    map-side, so a dominant determinant value is cheap.
+    X determines c exactly when X and ``X ∪ {c}`` have equally many distinct
+    combinations, so one ``set_cardinalities`` pass answers every pair.
     """
     spark = df.sparkSession
-    sets = [ordered(s, df.columns) for s in determinants]
+    sets = [tuple(ordered(s, df.columns)) for s in determinants]
     targets = list(targets) if targets is not None else list(df.columns)
-    if not sets or not targets:
-        return spark.createDataFrame([], f"{SET_ID} int, dependent string")
-    key_cols = ordered(set().union(*[set(s) for s in sets]), df.columns)
-    tagged = tag_column_sets(df, sets, values=targets)
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(targets):
-        aggs += [F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}"), F.count(c).alias(f"ct{i}")]
-    groups = tagged.groupBy(SET_ID, *[key_name(c) for c in key_cols]).agg(*aggs)
-    const = [((F.col(f"ct{i}") == 0) | ((F.col(f"ct{i}") == F.col("__n"))
-                                        & F.col(f"mn{i}").eqNullSafe(F.col(f"mx{i}")))).alias(f"c{i}")
-             for i in range(len(targets))]
-    flags = groups.select(SET_ID, *const).groupBy(SET_ID).agg(
-        *[F.bool_and(f"c{i}").alias(f"c{i}") for i in range(len(targets))])
-    parts = ", ".join(f"'{c}', c{i}" for i, c in enumerate(targets))
-    return (flags.selectExpr(SET_ID, f"stack({len(targets)}, {parts}) as (dependent, holds)")
-            .filter("holds").select(SET_ID, "dependent"))
+    wanted = set(sets) | {tuple(ordered(set(s) | {c}, df.columns)) for s in sets for c in targets}
+    cards = set_cardinalities(df, sorted(wanted))
+    rows = [(i, c) for i, s in enumerate(sets) for c in targets
+            if cards[tuple(ordered(set(s) | {c}, df.columns))] == cards[s]]
+    return spark.createDataFrame(rows, f"{SET_ID} int, dependent string")
 
 
 def distinct_counts(df: DataFrame, sets) -> DataFrame:
@@ -62,6 +51,47 @@ def distinct_counts(df: DataFrame, sets) -> DataFrame:
             .groupBy(SET_ID).agg(F.count(F.lit(1)).alias("n_distinct")))
 
 
+def _hashable(df: DataFrame, col: str):
+    """A column ready for hashing: floating -0.0 becomes 0.0, as grouping
+    treats them as one value."""
+    kind = df.schema[col].dataType.typeName()
+    return F.col(col) + F.lit(0.0) if kind in ("double", "float") else F.col(col)
+
+
+def set_fingerprint(df: DataFrame, cols, salt: int = 0):
+    """A 128-bit fingerprint of a row's values on ``cols`` (two salted
+    64-bit xxhash values); null flags are hashed too, so a null is a value
+    of its own.  Two different value combinations share a fingerprint with
+    probability about 2^-128 per pair."""
+    values = [_hashable(df, c) for c in cols]
+    flags = [F.col(c).isNull() for c in cols]
+    return (F.xxhash64(F.lit(salt), *values, *flags),
+            F.xxhash64(F.lit(salt + 0x5BD1E995), *flags, *values))
+
+
+def set_cardinalities(df: DataFrame, sets) -> dict[tuple[str, ...], int]:
+    """Distinct value combinations of each column set (a null is a value),
+    in one pass.
+
+    Each row is emitted once per set as ``(set_id, fingerprint)`` — 20 bytes
+    whatever the columns hold — and de-duplicated by a partial and a final
+    aggregation; only one count per set reaches the driver.  Counts are exact
+    unless two combinations collide in 128 bits (odds near 2^-128 per pair).
+    """
+    sets = [tuple(ordered(s, df.columns)) for s in sets]
+    if not sets:
+        return {}
+
+    def row_for_set(i: int):
+        h1, h2 = set_fingerprint(df, sets[i])
+        return F.struct(F.lit(i).alias(SET_ID), h1.alias("h1"), h2.alias("h2"))
+
+    counts = (expand(df, len(sets), row_for_set).distinct()
+              .groupBy(SET_ID).agg(F.count(F.lit(1)).alias("n")).collect())
+    found = {sets[r[SET_ID]]: r["n"] for r in counts}
+    return {s: found.get(s, 0) for s in sets}
+
+
 def _closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
     rows = determined_columns(df, sets, targets).collect()
     out: dict[int, set[str]] = {i: set() for i in range(len(sets))}
@@ -85,9 +115,11 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
     """``key_columns, key_size``: minimal column sets of up to ``max_size``
     columns on which no two distinct rows agree (nulls equal).
 
-    Sizes are searched in turn; supersets of keys found are skipped.  Each
-    level is one pass counting distinct combinations per set, compared with
-    the number of distinct rows.
+    Sizes are searched in turn, skipping supersets of keys found.  A set is a
+    key when its distinct combinations number the distinct rows.  Counts come
+    from 128-bit fingerprints (``set_cardinalities``); a fingerprint collision
+    can only lower a count, so a count equal to the row count proves a key,
+    and sets within a hair of it are recounted exactly on their values.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -97,25 +129,45 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
         sets = [s for s in combinations(cols, size) if not any(set(k) <= set(s) for k in keys)]
         if not sets:
             continue
-        counts = {r[SET_ID]: r["n_distinct"] for r in distinct_counts(df, sets).collect()}
-        keys += [s for i, s in enumerate(sets) if counts.get(i, 0) == n_rows]
+        cards = set_cardinalities(df, sets)
+        close = [s for s in sets if n_rows - _collision_margin(n_rows) <= cards[s] < n_rows]
+        if close:
+            exact = {r[SET_ID]: r["n_distinct"] for r in distinct_counts(df, close).collect()}
+            cards.update({s: exact.get(i, 0) for i, s in enumerate(close)})
+        keys += [s for s in sets if cards[s] == n_rows]
     return spark.createDataFrame([(set_label(k), len(k)) for k in keys],
                                  "key_columns string, key_size int")
 
 
+def _collision_margin(n: int) -> int:
+    """How far below the row count a fingerprint count may fall by
+    collisions alone, with a wide safety factor: the expected number of
+    colliding pairs is about n^2 / 2^129."""
+    return 16 + int(1e-9 * n)
+
+
 def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     """``determinant, dependent``: every minimal dependency ``X -> A`` with
     ``|X| <= max_lhs`` that holds exactly.
 
-    Level 1 finds what single columns determine; a larger X is tried only for
-    targets none of its proper subsets determines, and never when a subset
-    already determines every column.
+    ``X -> A`` holds exactly when X and ``X ∪ {A}`` have the same number of
+    distinct combinations (nulls as values), so the search needs only set
+    cardinalities, computed a level at a time from 128-bit fingerprints.  A
+    larger X is tried only for targets none of its proper subsets
+    determines, and never when a subset already determines every column.
     """
     spark = df.sparkSession
     cols = df.columns
+    cards: dict[frozenset, int] = {}
+
+    def need(sets) -> None:
+        todo = [tuple(ordered(s, cols)) for s in {frozenset(s) for s in sets} if frozenset(s) not in cards]
+        for s, n in set_cardinalities(df, todo).items():
+            cards[frozenset(s)] = n
+
     found: dict[tuple[str, ...], set[str]] = {}
     for size in range(1, max_lhs + 1):
-        sets, wants = [], []
+        plans = []
         for s in combinations(cols, size):
             covered = set(s)
             for sub_size in range(1, size):
@@ -123,14 +175,10 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
                     covered |= found.get(sub, set())
             if covered >= set(cols):
                 continue
-            sets.append(s)
-            wants.append([c for c in cols if c not in covered])
-        if not sets:
-            break
-        targets = ordered(set().union(*[set(w) for w in wants]), cols)
-        closures = _closures(df, sets, targets)
-        for i, s in enumerate(sets):
-            found[s] = {c for c in closures[i] if c in wants[i]}
+            plans.append((s, [c for c in cols if c not in covered]))
+        need([s for s, _ in plans] + [set(s) | {a} for s, wants in plans for a in wants])
+        for s, wants in plans:
+            found[s] = {a for a in wants if cards[frozenset(s) | {a}] == cards[frozenset(s)]}
     rows = [(set_label(s), c) for s, deps in found.items() for c in cols if c in deps]
     return spark.createDataFrame(rows, PAIR_SCHEMA)
 
