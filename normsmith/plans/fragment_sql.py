@@ -55,12 +55,14 @@ WHERE NOT EXISTS (SELECT 1 FROM table_4 t4 WHERE t4.stock_code = t1.stock_code A
 """
 
 COUNTRY_MONTH_ROLLUP_SQL = f"""
-WITH joined AS (
-  SELECT t2.country, t4.quantity, t1.unit_price,
-         date_format({parsed_time_sql('t3.invoice_date')}, 'yyyy-MM') AS month
+WITH invoices AS (
+  SELECT invoice_no, customer_id, date_format({parsed_time_sql('invoice_date')}, 'yyyy-MM') AS month
+  FROM table_3),
+joined AS (
+  SELECT t2.country, t4.quantity, t1.unit_price, t3.month
   FROM table_4 t4
   JOIN table_1 t1 ON t4.stock_code <=> t1.stock_code
-  JOIN table_3 t3 ON t4.invoice_no <=> t3.invoice_no
+  JOIN invoices t3 ON t4.invoice_no <=> t3.invoice_no
   JOIN table_2 t2 ON t3.customer_id <=> t2.customer_id)
 SELECT CAST(grouping_id(country, month) - CASE WHEN grouping_id(country, month) = 3 THEN 1 ELSE 0 END AS INT) AS level,
        country, month, COUNT(*) AS n_lines,
@@ -97,9 +99,11 @@ FROM (
 """
 
 CODES_DROPPED_SQL = f"""
-WITH sold AS (
-  SELECT t4.stock_code, year({parsed_time_sql('t3.invoice_date')}) AS y
-  FROM table_4 t4 JOIN table_3 t3 ON t4.invoice_no = t3.invoice_no)
+WITH invoice_years AS (
+  SELECT invoice_no, year({parsed_time_sql('invoice_date')}) AS y FROM table_3),
+sold AS (
+  SELECT t4.stock_code, t3.y
+  FROM table_4 t4 JOIN invoice_years t3 ON t4.invoice_no = t3.invoice_no)
 SELECT stock_code FROM sold WHERE y = 2024
 EXCEPT
 SELECT stock_code FROM sold WHERE y = 2025
