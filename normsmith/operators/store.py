@@ -54,7 +54,8 @@ def _varchar_ddl(df: DataFrame, length: int) -> str:
 
 
 def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: int | None = None,
-                 all_text: bool = False) -> dict[str, str]:
+                 all_text: bool = False,
+                 buckets: dict[str, tuple[int, list[str]]] | None = None) -> dict[str, str]:
     """Write each fragment as a catalog table of ``database``, replacing an
     earlier version, empty fragments too.  Returns table name -> qualified name.
 
@@ -62,6 +63,10 @@ def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: in
     Spark refuses (fails the write on) longer values rather than cutting
     them; ``all_text`` stores every column as such text.  Each write is one
     parallel job; rerunning after a stop rewrites the same tables.
+
+    ``buckets`` maps a table to ``(n, columns)``: the table is stored in n
+    hash buckets on those columns (one file per bucket), so later joins and
+    aggregations on them between tables bucketed alike need no shuffle.
     """
     if not tables:
         return {}
@@ -73,7 +78,11 @@ def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: in
         if all_text:
             df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
         if varchar_length is None:
-            df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(target)
+            writer = df.write
+            if buckets and name in buckets:
+                n, cols = buckets[name]
+                writer = df.repartition(n, *cols).write.bucketBy(n, *cols).sortBy(*cols)
+            writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(target)
         else:
             spark.sql(f"DROP TABLE IF EXISTS {target}")
             spark.sql(f"CREATE TABLE {target} ({_varchar_ddl(df, varchar_length)}) "

@@ -42,11 +42,20 @@ def retail_bcnf(spark: SparkSession, base_dir: str, spec_id: int = RETAIL_SPEC)
     return fragments(spark, base_dir, spec_id, "bcnf")
 
 
+def invoice_buckets(spark: SparkSession, schemas: dict[str, tuple[str, ...]]) -> dict:
+    """Store every fragment holding ``invoice_no`` (the line and invoice
+    tables) in the same number of buckets on it, so the largest join of the
+    fragments, lines to invoices, reads co-located buckets instead of
+    shuffling both sides."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {name: (n, ["invoice_no"]) for name, cols in schemas.items() if "invoice_no" in cols}
+
+
 def store_retail_fragments(spark: SparkSession, base_dir: str, database: str,
                            spec_id: int = RETAIL_SPEC) -> dict[str, DataFrame]:
     """Decompose and write the BCNF fragments; returns them read back."""
     parts = retail_bcnf(spark, base_dir, spec_id)
-    store_tables(parts.tables, database)
+    store_tables(parts.tables, database, buckets=invoice_buckets(spark, parts.schemas))
     return read_tables(spark, database, parts.tables.keys())
 
 
@@ -74,7 +83,7 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
                         row["violating_rows"])
     if parts.lost:
         log.warning("dependencies no fragment holds: %s", parts.lost)
-    store_tables(parts.tables, database)
+    store_tables(parts.tables, database, buckets=invoice_buckets(spark, parts.schemas))
     stored = read_tables(spark, database, parts.tables.keys())
     store_tables({"lossless_report": lossless_check(split, stored)}, database)
     check = spark.table(qualified(database, "lossless_report")).first()
@@ -84,16 +93,18 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
     return tag_tables(stored, lines.columns)
 
 
-# Invoices and revenue per country over the four fragments.  Every join is
-# null-safe (<=>), so it is the natural join; a price is rounded to cents
-# before multiplying and a country without priced rows gets 0.
+# Invoices and revenue per country over the four fragments: the natural
+# join, nulls equal (<=>) where a column can be null; invoice_no is never
+# null, so its join is a plain equality that can use the tables' buckets.  A
+# price is rounded to cents before multiplying and a country without priced
+# rows gets 0.
 REVENUE_BY_COUNTRY_SQL = """
 SELECT t2.country,
        COUNT(DISTINCT t4.invoice_no) AS invoices,
        CAST(COALESCE(SUM(t4.quantity * CAST(t1.unit_price AS DECIMAL(18,2))), 0) AS DOUBLE) AS revenue
 FROM table_4 t4
+JOIN table_3 t3 ON t4.invoice_no = t3.invoice_no
 JOIN table_1 t1 ON t4.stock_code <=> t1.stock_code
-JOIN table_3 t3 ON t4.invoice_no <=> t3.invoice_no
 JOIN table_2 t2 ON t3.customer_id <=> t2.customer_id
 GROUP BY t2.country
 """
