@@ -132,14 +132,103 @@ def rejoin(tables: dict[str, DataFrame], columns) -> DataFrame:
     return joined.select(*[c for c in columns if c in joined.columns])
 
 
+def _join_tree(tables: dict[str, DataFrame]):
+    """The join order of ``rejoin`` as a tree: for each fragment after the
+    first, the single earlier fragment holding all columns it shares with
+    what is joined so far.  None when the fragments do not form such a
+    tree (then the join must be materialised to be counted)."""
+    items = list(tables.items())
+    order = [items[-1]]
+    pending = items[:-1]
+    parent: dict[str, tuple[str, list[str]]] = {}
+    while pending:
+        have = {c for _, t in order for c in t.columns}
+        idx = next((i for i, (_, t) in enumerate(pending) if have & set(t.columns)), None)
+        if idx is None:
+            return None
+        name, frag = pending.pop(idx)
+        shared = [c for c in frag.columns if c in have]
+        holder = next((n for n, t in order if set(shared) <= set(t.columns)), None)
+        if holder is None:
+            return None
+        parent[name] = (holder, shared)
+        order.append((name, frag))
+    return order, parent
+
+
+def rejoin_count(tables: dict[str, DataFrame]):
+    """Rows of the natural join of the fragments, counted without building
+    it (a column holding one value: ``n``), or None when the fragments do not
+    form a join tree.
+
+    Counting runs from the leaves up: a fragment's rows are weighted by the
+    product of its children's weights for the row's shared values, then
+    summed per value of the columns it shares with its parent.  Each step
+    is a grouped aggregation and an equi-join on a fragment's own keys, so
+    the work grows with the fragments, not with the (possibly much larger)
+    join.  Weights are decimals, so large products cannot overflow.
+    """
+    tree = _join_tree(tables)
+    if tree is None:
+        return None
+    order, parent = tree
+    children: dict[str, list[str]] = {}
+    for child, (holder, _) in parent.items():
+        children.setdefault(holder, []).append(child)
+    weights: dict[str, DataFrame] = {}
+    for name, frag in reversed(order):
+        rows = frag.withColumn("__w", F.lit(1).cast("decimal(38,0)"))
+        for i, child in enumerate(children.get(name, [])):
+            shared = parent[child][1]
+            w = weights[child].withColumnRenamed("__w", f"__c{i}").alias("c")
+            cond = reduce(lambda a, b: a & b, [_col("r", c).eqNullSafe(_col("c", c)) for c in shared])
+            rows = (rows.alias("r").join(w, cond, "inner")
+                    .select(*[_col("r", c) for c in rows.columns],
+                            (F.col("r.__w") * F.col(f"c.__c{i}")).cast("decimal(38,0)").alias("__w2"))
+                    .drop("__w").withColumnRenamed("__w2", "__w"))
+        if name in parent:
+            keys = parent[name][1]
+            weights[name] = rows.groupBy(*keys).agg(F.sum("__w").cast("decimal(38,0)").alias("__w"))
+        else:
+            return rows.agg(F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"))
+    return None
+
+
 def lossless_check(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row: ``source_rows, rejoined_rows, missing_rows, spurious_rows``.
 
-    Rows are compared as distinct rows with nulls equal.  Distinct source
-    rows and distinct rejoined rows are each grouped once on all columns and
-    matched with one full outer join, so every count comes from one pass.
+    Rows are compared as distinct rows with nulls equal.  A source row is in
+    the natural join exactly when each of its projections is in the matching
+    fragment, so missing rows are found with anti-joins of the distinct
+    source against each fragment; the join itself is only counted
+    (``rejoin_count``), never built, because a broken dependency can make it
+    many times larger than the source.  Every rejoined row that is not a
+    source row is spurious.
     """
     cols = source.columns
+    distinct_source = source.distinct()
+    counted = rejoin_count(tables)
+    if counted is None:
+        return _lossless_by_join(source, tables)
+    present = distinct_source
+    for name, frag in tables.items():
+        fcols = frag.columns
+        right = frag.select(*fcols).alias("f")
+        left = present.alias("s")
+        cond = reduce(lambda a, b: a & b, [_col("s", c).eqNullSafe(_col("f", c)) for c in fcols])
+        present = left.join(right, cond, "left_semi").select(*[_col("s", c) for c in cols])
+    total = distinct_source.agg(F.count(F.lit(1))).scalar()
+    kept = present.agg(F.count(F.lit(1))).scalar()
+    joined = counted.scalar()
+    return source.sparkSession.range(1).select(
+        total.alias("source_rows"), joined.alias("rejoined_rows"),
+        (total - kept).alias("missing_rows"), (joined - kept).alias("spurious_rows"))
+
+
+def _lossless_by_join(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``lossless_check`` by building the join, for fragments that do not
+    form a join tree."""
+    cols = source.columns
     src = source.distinct().withColumn("__in_source", F.lit(True)).alias("s")
     back = rejoin(tables, cols).withColumn("__in_join", F.lit(True)).alias("j")
     cond = reduce(lambda a, b: a & b, [_col("s", c).eqNullSafe(_col("j", c)) for c in cols])

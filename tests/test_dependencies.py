@@ -123,3 +123,18 @@ def test_discovery_matches_brute_force(spark):
         for a in cols:
             if a != x:
                 assert approx[(x, a)] == pytest.approx(brute_measures(rows, cols, FD.of(x, a))["g3"])
+
+
+def test_counted_check_matches_built_join_when_a_fragment_loses_rows(spark):
+    from normsmith.operators.decompose import _lossless_by_join, rejoin_count
+    rows = [(1, "a", "x", 10), (1, "a", "y", 11), (2, "b", "x", 12), (3, None, None, 13), (3, None, None, 13)]
+    df = spark.createDataFrame(rows, "k int, v string, w string, q int")
+    parts = decompose(df, [FD.of("k", "v"), FD.of("v", "w")], "bcnf")
+    tables = dict(parts.tables)
+    first = next(iter(tables))
+    tables[first] = tables[first].filter("k IS NULL OR k <> 2")
+    counted = lossless_check(df, tables).first().asDict()
+    built = _lossless_by_join(df, tables).first().asDict()
+    assert counted == built
+    assert counted["missing_rows"] > 0
+    assert rejoin_count(tables).first().n == rejoin(tables, df.columns).count()
