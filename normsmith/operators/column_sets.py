@@ -1,12 +1,14 @@
 """Evaluating many column sets in one pass over a table.
 
 Checking several dependencies or candidate keys one query at a time would
-scan the table once per set.  Instead each row is emitted once per set, with
-the columns outside that set blanked, and one aggregation grouped by
-``(set_id, blanked columns)`` serves every set — the same row expansion Spark
-uses for grouping sets.  Partial (map-side) aggregation runs right after the
-expansion, so a key holding a third of all rows still sends only one row per
-map task through the shuffle.
+scan the table once per set.  Instead each row is emitted once per set and
+one aggregation grouped by ``set_id`` and the set's values serves every set
+— the same row expansion Spark uses for grouping sets.  Partial (map-side)
+aggregation runs right after the expansion, so a key holding a third of all
+rows still sends only one row per map task through the shuffle.
+
+Values are usually replaced by a 128-bit fingerprint (``set_fingerprint``),
+so an expanded row is a few longs however long its text is.
 """
 
 from __future__ import annotations
@@ -57,15 +59,23 @@ def tag_column_sets(df: DataFrame, sets, values=()) -> DataFrame:
     return expand(df, len(sets), row_for_set)
 
 
-def keep_only(sets, among) -> list[Column]:
-    """Key columns re-blanked to each set's own columns, for a second
-    grouping level over rows that carry a wider set's columns."""
-    out = []
-    for c in among:
-        owners = [i for i, s in enumerate(sets) if c in s]
-        out.append(F.when(F.col(SET_ID).isin(owners), F.col(key_name(c))).alias(key_name(c)))
-    return out
-
-
 def set_label(columns) -> str:
     return ",".join(columns)
+
+
+def hashable(df: DataFrame, col: str):
+    """A column ready for hashing: floating -0.0 becomes 0.0, as grouping
+    treats them as one value."""
+    kind = df.schema[col].dataType.typeName()
+    return F.col(col) + F.lit(0.0) if kind in ("double", "float") else F.col(col)
+
+
+def set_fingerprint(df: DataFrame, cols, salt: int = 0):
+    """A 128-bit fingerprint of a row's values on ``cols`` (two salted
+    64-bit xxhash values); null flags are hashed too, so a null is a value
+    of its own.  Two different value combinations share a fingerprint with
+    probability about 2^-128 per pair."""
+    values = [hashable(df, c) for c in cols]
+    flags = [F.col(c).isNull() for c in cols]
+    return (F.xxhash64(F.lit(salt), *values, *flags),
+            F.xxhash64(F.lit(salt + 0x5BD1E995), *flags, *values))

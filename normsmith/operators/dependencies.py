@@ -9,19 +9,17 @@ other and strings compared exactly:
 * ``violating_rows``: rows inside those groups;
 * ``g3``: the smallest share of rows to delete for the dependency to hold.
 
-All dependencies are measured in one pass (see ``column_sets``).
+All dependencies are measured in one pass (see ``column_sets``), keyed by
+fingerprints of their values.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import FD, ordered
-from normsmith.operators.column_sets import (SET_ID, key_name, keep_only, set_label,
-                                             tag_column_sets)
+from normsmith.operators.column_sets import SET_ID, expand, set_fingerprint, set_label
 
 MEASURE_SCHEMA = (
     "fd_no int, determinant string, dependents string, n_groups bigint, "
@@ -38,26 +36,37 @@ def _fd_sets(df: DataFrame, fds) -> tuple[list[FD], list[list[str]], list[list[s
 
 
 def fact_counts(df: DataFrame, fds) -> DataFrame:
-    """Rows per distinct ``X ∪ Y`` value of each dependency: ``set_id``,
-    ``k__<c>`` columns and ``c``.  Also usable on a stream, where its state
-    is one count per fact."""
-    fds, _, full_sets = _fd_sets(df, fds)
-    full_cols = ordered(set().union(*[set(s) for s in full_sets]), df.columns)
-    return (tag_column_sets(df, full_sets)
-            .groupBy(SET_ID, *[key_name(c) for c in full_cols])
-            .agg(F.count(F.lit(1)).alias("c")))
+    """Rows per distinct ``(X, Y)`` fact of each dependency: ``set_id``,
+    fingerprints ``x1, x2`` of the X values and ``y1, y2`` of the Y values,
+    and ``c``.
+
+    Facts are keyed by 128-bit fingerprints (``set_fingerprint``) rather
+    than the values themselves, so a row costs the same to shuffle whatever
+    its text columns hold; two different facts share a fingerprint with odds
+    near 2^-128.  Also usable on a stream, where its state is one count per
+    fact.
+    """
+    fds, lhs_sets, _ = _fd_sets(df, fds)
+    rhs_sets = [ordered(fd.rhs, df.columns) for fd in fds]
+
+    def row_for_set(i: int):
+        x1, x2 = set_fingerprint(df, lhs_sets[i])
+        y1, y2 = set_fingerprint(df, rhs_sets[i], salt=1)
+        return F.struct(F.lit(i).alias(SET_ID), x1.alias("x1"), x2.alias("x2"),
+                        y1.alias("y1"), y2.alias("y2"))
+
+    return (expand(df, len(fds), row_for_set)
+            .groupBy(SET_ID, "x1", "x2", "y1", "y2").agg(F.count(F.lit(1)).alias("c")))
 
 
 def determinant_groups(df: DataFrame, fds, facts: DataFrame | None = None) -> DataFrame:
     """Per dependency and X value: ``n_y`` distinct Y values, ``rows`` and
     ``top`` (rows of the most common Y).  Columns: ``set_id`` (0-based
-    dependency index) and ``k__<c>`` for left-side columns.  ``facts`` may
-    pass precomputed ``fact_counts`` (for instance kept by a stream)."""
-    fds, lhs_sets, _ = _fd_sets(df, fds)
-    lhs_cols = ordered(set().union(*[set(s) for s in lhs_sets]), df.columns)
+    dependency index), the X fingerprint ``x1, x2`` and the counts.
+    ``facts`` may pass precomputed ``fact_counts`` (for instance kept by a
+    stream)."""
     facts = fact_counts(df, fds) if facts is None else facts
-    return (facts.select(SET_ID, *keep_only(lhs_sets, lhs_cols), "c")
-            .groupBy(SET_ID, *[key_name(c) for c in lhs_cols])
+    return (facts.groupBy(SET_ID, "x1", "x2")
             .agg(F.count(F.lit(1)).alias("n_y"), F.sum("c").alias("rows"),
                  F.max("c").alias("top")))
 
@@ -133,26 +142,24 @@ def tag_violations(df: DataFrame, fds, col: str = "violated") -> DataFrame:
     whose X group holding the row has more than one distinct Y (all rows of
     such a group alike; no winner is picked).
 
-    The violating X values come from one shared aggregation and are joined
-    back null-safely, one left join per dependency.  They are usually few, so
-    adaptive execution broadcasts them; when not, skew-join splitting keeps a
-    dominant X value from landing in one task.
+    The violating X groups come from one shared aggregation and are matched
+    back by X fingerprint, one left join per dependency.  They are usually
+    few, so adaptive execution broadcasts them; when not, skew-join splitting
+    keeps a dominant X value from landing in one task.
     """
     fds, lhs_sets, _ = _fd_sets(df, fds)
     groups = determinant_groups(df, fds).filter(F.col("n_y") > 1)
     out = df
-    flags = []
     for i, lhs in enumerate(lhs_sets):
+        x1, x2 = set_fingerprint(df, lhs)
+        out = out.withColumn(f"__x1_{i}", x1).withColumn(f"__x2_{i}", x2)
+    flags = []
+    for i in range(len(lhs_sets)):
         flag = f"__violates_{i}"
         bad = (groups.filter(F.col(SET_ID) == i)
-               .select(*[F.col(key_name(c)) for c in lhs])
-               .withColumn(flag, F.lit(True)).alias("b"))
-        have = out.columns
-        left = out.alias("a")
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{key_name(c)}`")) for c in lhs])
-        out = left.join(bad, cond, "left").select(*[F.col(f"a.`{c}`") for c in have],
-                                                  F.col(f"b.`{flag}`"))
+               .select(F.col("x1").alias(f"__x1_{i}"), F.col("x2").alias(f"__x2_{i}"))
+               .withColumn(flag, F.lit(True)))
+        out = out.join(bad, [f"__x1_{i}", f"__x2_{i}"], "left")
         flags.append(F.when(F.col(flag), F.lit(i + 1)))
     violated = (F.filter(F.array(*flags), lambda x: x.isNotNull())
                 if flags else F.array().cast("array<int>"))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
-from normsmith.operators.column_sets import (SET_ID, expand, key_name, set_label,
-                                             tag_column_sets)
+from normsmith.operators.column_sets import (SET_ID, expand, key_name, set_fingerprint,
+                                             set_label, tag_column_sets)
 
 PAIR_SCHEMA = "determinant string, dependent string"
 
@@ -51,24 +51,6 @@ def distinct_counts(df: DataFrame, sets) -> DataFrame:
             .groupBy(SET_ID).agg(F.count(F.lit(1)).alias("n_distinct")))
 
 
-def _hashable(df: DataFrame, col: str):
-    """A column ready for hashing: floating -0.0 becomes 0.0, as grouping
-    treats them as one value."""
-    kind = df.schema[col].dataType.typeName()
-    return F.col(col) + F.lit(0.0) if kind in ("double", "float") else F.col(col)
-
-
-def set_fingerprint(df: DataFrame, cols, salt: int = 0):
-    """A 128-bit fingerprint of a row's values on ``cols`` (two salted
-    64-bit xxhash values); null flags are hashed too, so a null is a value
-    of its own.  Two different value combinations share a fingerprint with
-    probability about 2^-128 per pair."""
-    values = [_hashable(df, c) for c in cols]
-    flags = [F.col(c).isNull() for c in cols]
-    return (F.xxhash64(F.lit(salt), *values, *flags),
-            F.xxhash64(F.lit(salt + 0x5BD1E995), *flags, *values))
-
-
 def set_cardinalities(df: DataFrame, sets) -> dict[tuple[str, ...], int]:
     """Distinct value combinations of each column set (a null is a value),
     in one pass.
@@ -188,25 +170,26 @@ def approximate_fd_discovery(df: DataFrame, max_error: float = 0.01) -> DataFram
     error (share of rows to delete for ``X -> A`` to hold) is at most
     ``max_error``.
 
-    Counts per value pair are computed once per unordered column pair and
-    read in both directions, so 28 groupings serve 56 candidates of an
-    8-column table.
+    Rows per value pair are counted once per unordered column pair, keyed by
+    128-bit fingerprints of each side, and read in both directions, so 28
+    groupings serve the 56 candidates of an 8-column table.
     """
     spark = df.sparkSession
     cols = df.columns
     pairs = [list(p) for p in combinations(cols, 2)]
-    counts = (tag_column_sets(df, pairs).groupBy(SET_ID, *[key_name(c) for c in cols])
-              .agg(F.count(F.lit(1)).alias("c")))
-
-    def side(direction: int):
-        fields = [F.lit(direction).alias("dir")]
-        for c in cols:
-            owners = [i for i, p in enumerate(pairs) if p[direction] == c]
-            fields.append(F.when(F.col(SET_ID).isin(owners), F.col(key_name(c))).alias(key_name(c)))
-        return F.struct(*fields)
-
-    directed = counts.select(SET_ID, "c", F.inline(F.array(side(0), side(1))))
-    tops = (directed.groupBy(SET_ID, "dir", *[key_name(c) for c in cols])
+
+    def row_for_pair(i: int):
+        a1, a2 = set_fingerprint(df, [pairs[i][0]])
+        b1, b2 = set_fingerprint(df, [pairs[i][1]])
+        return F.struct(F.lit(i).alias(SET_ID), a1.alias("a1"), a2.alias("a2"),
+                        b1.alias("b1"), b2.alias("b2"))
+
+    counts = (expand(df, len(pairs), row_for_pair)
+              .groupBy(SET_ID, "a1", "a2", "b1", "b2").agg(F.count(F.lit(1)).alias("c")))
+    directed = counts.select(SET_ID, "c", F.inline(F.array(
+        F.struct(F.lit(0).alias("dir"), F.col("a1").alias("k1"), F.col("a2").alias("k2")),
+        F.struct(F.lit(1).alias("dir"), F.col("b1").alias("k1"), F.col("b2").alias("k2")))))
+    tops = (directed.groupBy(SET_ID, "dir", "k1", "k2")
             .agg(F.max("c").alias("top"), F.sum("c").alias("rows"))
             .groupBy(SET_ID, "dir").agg(F.sum("top").alias("kept"), F.sum("rows").alias("n")))
     labels = spark.createDataFrame(
