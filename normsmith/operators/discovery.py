@@ -74,7 +74,9 @@ def set_cardinalities(df: DataFrame, sets) -> dict[tuple[str, ...], int]:
     return {s: found.get(s, 0) for s in sets}
 
 
-def _closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
+def closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
+    """For each set (by position), the columns it determines in the rows;
+    one small row per found pair reaches the driver."""
     rows = determined_columns(df, sets, targets).collect()
     out: dict[int, set[str]] = {i: set() for i in range(len(sets))}
     for r in rows:

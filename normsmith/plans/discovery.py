@@ -8,14 +8,12 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from normsmith import fds as fdmath
 from normsmith.fds import FD, ordered
 from normsmith.operators import discovery as disc
 from normsmith.operators.column_sets import set_label
 from normsmith.operators.decompose import decompose
-from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, spec
+from normsmith.plans.common import RETAIL_SPEC, spec, split_table
 from normsmith.sources import tables as src
 
 
@@ -40,7 +38,7 @@ def _key_part_dependencies(spark: SparkSession, base_dir: str, sets, key) -> Dat
     """``determinant, dependent`` for each set that is not unique (does not
     determine every column) and each non-key column it determines."""
     lines = src.invoice_lines(spark, base_dir)
-    found = disc._closures(lines, sets)
+    found = disc.closures(lines, sets)
     rows = []
     for i, s in enumerate(sets):
         if found[i] >= set(lines.columns):
@@ -93,7 +91,6 @@ def _discovered(split: DataFrame) -> list[FD]:
 
 
 def _split_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    from normsmith.plans.common import split_table
     return split_table(spark, base_dir, "invoice_lines")
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normsmith import fds as fdmath
-from normsmith.fds import ordered
 from normsmith.operators import dependencies as deps
 from normsmith.operators.decompose import (Decomposition, decompose, drop_dependents,
                                            lossless_check, project_distinct, rejoin, tag_tables)

@@ -1,6 +1,5 @@
 """First normal form: finding and splitting multi-valued cells."""
 
-from pyspark.sql import functions as F
 
 from normsmith.operators.atomic import check_1nf, multivalued_columns, multivalued_rows, normalize_1nf
 

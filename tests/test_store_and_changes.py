@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from normsmith.operators import mutate
-from normsmith.operators.store import replace_table, store_tables
+from normsmith.operators.store import store_tables
 
 
 def test_store_round_trip_and_rerun(spark):
