@@ -10,6 +10,8 @@ reads and pushes filters into the fragment plans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from normsmith.operators.store import quote
@@ -194,10 +196,15 @@ def sql_query_passthrough(spark: SparkSession, base_dir: str,
 
 
 def sql_statement_session(spark: SparkSession, base_dir: str,
-                          database: str = "retail_sql_statement") -> DataFrame:
+                          database_prefix: str = "retail_sql_statement") -> DataFrame:
     """Store the fragments, then run a session of user statements against
     them: create a table as select, a view over it, add a column, rename the
-    table, truncate and drop a scratch copy.  Returns the renamed table."""
+    table, truncate and drop a scratch copy.  Returns the renamed table.
+
+    Each call works in a database of its own (``<prefix>_<run id>``): tables
+    made by ``CREATE TABLE AS`` are owned by the catalog, and a catalog that
+    forgot an earlier session's tables refuses to reuse their folders."""
+    database = f"{database_prefix}_{uuid.uuid4().hex[:8]}"
     store_retail_fragments(spark, base_dir, database)
     db = quote(database)
     for text in [

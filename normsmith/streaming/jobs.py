@@ -47,7 +47,9 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, location: str | None =
     """Typed rows of good export lines as files arrive; bad lines with their
     reason go to the ``rejected`` output.  Stateless per batch, so files are
     taken a few at a time.  ``source`` names a folder new line files arrive
-    in (default: the ``csv_lines`` table under ``base_dir``)."""
+    in (default: the ``csv_lines`` table under ``base_dir``).  With
+    ``available_now=False`` the started query is returned and keeps
+    consuming new files until stopped."""
     location = location or run_location(spark, "csv_ingest", source or base_dir)
     lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger=8,
                          source=source)
