@@ -109,11 +109,17 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
     cols = df.columns
     n_rows = df.distinct().count()
     keys: list[tuple[str, ...]] = []
+    known: dict[frozenset, int] = {}
     for size in range(1, max_size + 1):
         sets = [s for s in combinations(cols, size) if not any(set(k) <= set(s) for k in keys)]
+        # A set has at most card(S - {c}) * card({c}) combinations; below the
+        # row count it cannot be a key, so it is not counted at all.
+        sets = [s for s in sets if size == 1 or min(
+            known.get(frozenset(s) - {c}, n_rows) * known.get(frozenset({c}), n_rows) for c in s) >= n_rows]
         if not sets:
             continue
         cards = set_cardinalities(df, sets)
+        known.update({frozenset(s): n for s, n in cards.items()})
         close = [s for s in sets if n_rows - _collision_margin(n_rows) <= cards[s] < n_rows]
         if close:
             exact = {r[SET_ID]: r["n_distinct"] for r in distinct_counts(df, close).collect()}
@@ -157,10 +163,16 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
             for sub_size in range(1, size):
                 for sub in combinations(s, sub_size):
                     covered |= found.get(sub, set())
-            if covered >= set(cols):
-                continue
-            plans.append((s, [c for c in cols if c not in covered]))
-        need([s for s, _ in plans] + [set(s) | {a} for s, wants in plans for a in wants])
+            if covered < set(cols):
+                plans.append((s, [c for c in cols if c not in covered]))
+        need([s for s, _ in plans])
+        # X ∪ {A} has at least as many combinations as any subset of it; when
+        # some {x, A} already outnumbers X, X -> A cannot hold and is not
+        # counted.
+        plans = [(s, [a for a in wants
+                      if all(cards.get(frozenset({x, a}), 0) <= cards[frozenset(s)] for x in s)])
+                 for s, wants in plans]
+        need([set(s) | {a} for s, wants in plans for a in wants])
         for s, wants in plans:
             found[s] = {a for a in wants if cards[frozenset(s) | {a}] == cards[frozenset(s)]}
     rows = [(set_label(s), c) for s, deps in found.items() for c in cols if c in deps]
