@@ -82,7 +82,7 @@ def approx_uniqueness(df: DataFrame, column_sets, lg_k: int = HLL_LG_K) -> DataF
 
 
 def fd_sketch_check(df: DataFrame, fds, tolerance: float = 0.02, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Judge each ``X -> Y`` from two HyperLogLog sketches: distinct X and
+    """Assess each ``X -> Y`` from two HyperLogLog sketches: distinct X and
     distinct ``X ∪ Y``.  When the dependency holds they are equal; each extra
     Y variant adds one.  ``excess`` is their relative difference and
     ``nearly_holds`` says it is within ``tolerance`` (which must exceed the
