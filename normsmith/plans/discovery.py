@@ -79,7 +79,7 @@ def inclusion_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def _discovered(split: DataFrame) -> list[FD]:
+def discovered_dependencies(split: DataFrame) -> list[FD]:
     """Minimal dependencies with one or two left columns that hold exactly in
     ``split``, grouped by left side, smaller left sides first."""
     found = disc.fd_discovery(split, 2).collect()
@@ -99,7 +99,7 @@ def bcnf_from_discovered_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     hold in them (found with up to two left columns), tagged by table.
     Because every dependency used holds exactly, the split is lossless."""
     split = _split_lines(spark, base_dir)
-    found = _discovered(split)
+    found = discovered_dependencies(split)
     return decompose(split, found, "bcnf").tagged()
 
 
@@ -107,7 +107,7 @@ def normalize_3nf_from_discovered(spark: SparkSession, base_dir: str) -> DataFra
     """3NF synthesis from a minimal cover of the dependencies that hold in
     the country-split lines; every found dependency stays inside a fragment."""
     split = _split_lines(spark, base_dir)
-    found = _discovered(split)
+    found = discovered_dependencies(split)
     return decompose(split, found, "3nf").tagged()
 
 
