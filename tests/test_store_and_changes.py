@@ -64,3 +64,12 @@ def test_last_change_wins_whatever_arrival_order(spark):
     assert out == {(1, "A"): 9, (2, "B"): 6, (3, "C"): 2}
     rejected = mutate.clean_changes(changes).filter("reason IS NOT NULL").count()
     assert rejected == 2
+
+
+def test_as_varchar_casts_and_refuses_long_text(spark):
+    from normsmith.operators.store import as_varchar
+    ok = as_varchar(spark.createDataFrame([(7, "abc", 2.5)], "n bigint, s string, p double"), 255)
+    assert ok.dtypes == [("n", "string"), ("s", "string"), ("p", "string")]
+    assert tuple(ok.first()) == ("7", "abc", "2.5")
+    with pytest.raises(Exception):
+        as_varchar(spark.createDataFrame([("y" * 300,)], "s string"), 255).collect()
