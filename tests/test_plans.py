@@ -23,3 +23,10 @@ def test_fragment_query_reads_only_needed_columns(spark, small_dir):
 def test_rejoin_uses_equi_joins(spark, small_dir):
     text = plan_text(retail.rejoin_flat(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_line_invoice_join_reads_buckets_without_shuffle(spark, small_dir):
+    df = retail.revenue_by_country_from_fragments(spark, small_dir, database="plan_buckets")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Bucketed: true") >= 2
+    assert "hashpartitioning(invoice_no" not in text
