@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from normsmith.session import checkpoint_root
@@ -32,17 +34,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def slices(texts: pd.Series, size: int) -> Iterator[list[str | None]]:
-    """Consecutive texts in lists of about ``size`` characters; a longer text
-    stands alone."""
-    part: list[str | None] = []
-    held = 0
-    for text in texts:
-        n = len(text) if text else 0
-        if part and held + n > size:
-            yield part
-            part, held = [], 0
-        part.append(text)
-        held += n
-    if part:
-        yield part
+def once(function):
+    """A column function that Spark evaluates once for each row, even if later
+    filters use its result: it must not be copied into them."""
+    return function.asNondeterministic()
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
+    """Consecutive texts in lists of about ``size`` bytes, so that few of them
+    are Python objects at a time; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    begin = 0
+    while begin < len(texts):
+        held = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, held + size, side="right")))
+        yield texts[begin:end].to_pylist()
+        begin = end

@@ -13,18 +13,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normsmith.llm.common import slices
+from normsmith.llm.common import once, slices
 
 UNDETERMINED = "und"
 CELLS = 1 << 16
 # Bytes that are no part of a word: all ASCII characters but letters.
 LETTER_BYTES = bytes(b if b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 else 32 for b in range(256))
 LETTER = re.compile(r"[^\W\d_]")
-STEP = 1 << 20
+STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -51,16 +52,18 @@ def _trigrams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def _gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for frame in frames:
-        for language, texts in frame.groupby("lang")["text"]:
+    for batch in batches:
+        for language in pc.unique(batch["lang"]).to_pylist():
             total = totals.setdefault(language, np.zeros(CELLS, dtype=np.int64))
-            for part in slices(texts, STEP):
+            own = batch["text"].filter(pc.equal(batch["lang"], language))
+            for part in slices(own, STEP):
                 total += np.bincount(_trigrams(_letters(part)[0])[1], minlength=CELLS)
     for language, total in totals.items():
         cells = np.flatnonzero(total)
-        yield pd.DataFrame({"lang": language, "cell": cells, "n": total[cells]})
+        yield pa.RecordBatch.from_pydict({"lang": [language] * len(cells), "cell": cells,
+                                          "n": total[cells]})
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -70,7 +73,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     65,536 counts per language, however large the corpus is.
     """
     counts = (labelled.select("text", "lang").where("lang is not null and text is not null")
-              .mapInPandas(_gram_counts, "lang string, cell long, n long")
+              .mapInArrow(_gram_counts, "lang string, cell long, n long")
               .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     table = np.full((CELLS, len(languages)), 0.5)
@@ -146,11 +149,13 @@ def _shares(p: np.ndarray, n: np.ndarray, rounds: int) -> np.ndarray:
     return best
 
 
-def _identify(texts: list[str | None], model: LanguageModel, rounds: int) -> pd.DataFrame:
-    letters, begins = _letters(texts)
-    out = pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+def _identify(texts: list[str | None], model: LanguageModel,
+              rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    languages = np.full(len(texts), UNDETERMINED, dtype=object)
+    scores = np.zeros(len(texts))
     if not model.languages:
-        return out
+        return languages, scores
+    letters, begins = _letters(texts)
     at, p = _word_likelihoods(letters, model.log_p)
     n = np.diff(np.searchsorted(at, begins))
     lettered = np.array([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
@@ -158,9 +163,9 @@ def _identify(texts: list[str | None], model: LanguageModel, rounds: int) -> pd.
     if len(known):
         rows = np.repeat((n > 0) & lettered, n)
         share = _shares(p[rows], n[known], rounds)
-        out.loc[known, "lang_pred"] = np.array(model.languages, dtype=object)[share.argmax(axis=1)]
-        out.loc[known, "score"] = np.clip(share.max(axis=1), 0, 1).astype(float)
-    return out
+        languages[known] = np.array(model.languages, dtype=object)[share.argmax(axis=1)]
+        scores[known] = np.clip(share.max(axis=1), 0, 1)
+    return languages, scores
 
 
 def language_of(model: LanguageModel, spark, text: Column, rounds: int = 6) -> Column:
@@ -171,12 +176,14 @@ def language_of(model: LanguageModel, spark, text: Column, rounds: int = 6) -> C
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
         found = [_identify(part, shared.value, rounds) for part in slices(texts, STEP)]
-        return pd.concat(found, ignore_index=True) if found else _identify([], shared.value, rounds)
+        languages, scores = (np.concatenate([[], *parts]) for parts in zip(([], []), *found))
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()),
+                                           pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return identify(text)
+    return once(identify)(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,18 +15,21 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normsmith.llm.common import slices, words_of
+from normsmith.llm.common import once, slices, words_of
 
-SHARD_CHARS = 1 << 22
+SHARD_BYTES = 1 << 21
 SAMPLE_EVERY = 8
 # The same words as words_of(), found in the text as written.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 HITS = ("struct<n_words: long, spans: array<struct<start: int, end: int>>, "
         "items: array<string>>")
+SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+HIT_TYPE = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(SPAN_TYPE)),
+                      ("items", pa.list_(pa.string()))])
 
 
 @dataclass(frozen=True)
@@ -136,15 +139,15 @@ class PhraseIndex:
         return place
 
 
-def _search_shard(texts: list[str | None], before: list, wanted: Phrases) -> list[tuple]:
-    """``n_words``, ``spans`` and ``items`` of each text, with those of ``before``."""
+def _search_shard(texts: list[str | None], old_spans: list, old_items: list,
+                  wanted: Phrases) -> list[dict]:
+    """The hits of each text, together with those of earlier searches."""
     words = [words_of(t) for t in texts]
     ends = np.cumsum([0] + [len(w) for w in words])
     found: list[tuple[list, set]] = [([], set()) for _ in texts]
-    for k, old in enumerate(before):
-        if old is not None and old["spans"] is not None:
-            found[k][0].extend((s["start"], s["end"]) for s in old["spans"])
-            found[k][1].update(old["items"])
+    for own, spans, items in zip(found, old_spans, old_items):
+        own[0].extend((s["start"], s["end"]) for s in spans or [])
+        own[1].update(items or [])
     if len(wanted.windows) and ends[-1]:
         number = np.fromiter((x for w in words for x in map(wanted.numbers.get, w, repeat(0))),
                              dtype=np.int64, count=int(ends[-1]))
@@ -173,7 +176,8 @@ def _search_shard(texts: list[str | None], before: list, wanted: Phrases) -> lis
                 merged[-1][1] = max(merged[-1][1], end)
             else:
                 merged.append([start, end])
-        out.append((len(own), [{"start": a, "end": b} for a, b in merged], sorted(items)))
+        out.append({"n_words": len(own), "items": sorted(items),
+                    "spans": [{"start": a, "end": b} for a, b in merged]})
     return out
 
 
@@ -202,20 +206,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10,
 
 
 def _searcher(wanted):
-    @F.pandas_udf(HITS)
-    def search(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
-        out, done = [], 0
-        for part in slices(texts, SHARD_CHARS):
-            old = [None if s is None else {"spans": s, "items": i} for s, i in
-                   zip(spans[done:done + len(part)], items[done:done + len(part)])]
-            out += _search_shard(part, old, wanted.value)
-            done += len(part)
-        return pd.DataFrame(out, columns=["n_words", "spans", "items"])
+    @F.arrow_udf(HITS)
+    def search(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts, SHARD_BYTES):
+            own = slice(len(out), len(out) + len(part))
+            out += _search_shard(part, spans[own].to_pylist(), items[own].to_pylist(), wanted.value)
+        return pa.array(out, HIT_TYPE)
 
-    return search
+    return once(search)
 
 
-def _without_words(text: str, spans) -> str:
+def _without_words(text: str | None, spans: list[dict] | None) -> str | None:
+    if not spans:
+        return text
     words = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
     for span in spans:
@@ -226,9 +230,9 @@ def _without_words(text: str, spans) -> str:
 
 def without_spans(text: Column, spans: Column) -> Column:
     """A text without the words of ``spans`` and what stands between them."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None or not len(s) else _without_words(t, s)
-                          for t, s in zip(texts, spans)], dtype=object)
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_without_words(t.as_py(), s.as_py()) for t, s in zip(texts, spans)],
+                        pa.string())
 
-    return cut(text, spans)
+    return once(cut)(text, spans)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normsmith.llm import bin_packing, language_mixture, line_runs, phrase_index, simhash_index
+from normsmith.llm import (bin_packing, chat_trees, language_mixture, license_scan, line_runs,
+                           norm_buckets, phrase_index, secret_scan, simhash_index)
 from normsmith.sources.tables import read_table
 
 
@@ -54,3 +55,48 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 words."""
     return bin_packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others,
+    on components scaled to whole numbers."""
+    vectors = read_table(spark, base_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+        .alias("vector"))
+    return norm_buckets.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the plain ones and
+    the spans of all."""
+    found = secret_scan.find_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    named = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    order = lambda s: F.struct(s["start"], F.array_position(kinds, F.replace(
+        s["kind"], F.lit("decoded_"), F.lit(""))), s["end"], s["kind"], named(s).alias("name"))
+    spans = F.sort_array(F.transform(F.concat("secrets", "hidden_secrets"), order))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
+                        F.sha2(F.array_join(F.transform("secrets", named), ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform(spans, lambda s: s["name"]), ",").alias("spans"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices of every document and how freely its text may be used."""
+    found = license_scan.find_licenses(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return (found.select("doc_id", "licenses.*")
+            .withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")}))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What training on the prefix trees of the conversations sees of each one:
+    its turns and the text under the loss mask, read back from the trees."""
+    read = chat_trees.read_trees(chat_trees.chat_trees(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
+                                                                 F.lit("\n"))), "")
+    trained = F.array_join("trained", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(turns, 256).alias("turns_sha256"),
+                       F.char_length(trained).cast("long").alias("loss_chars"),
+                       F.sha2(trained, 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))

@@ -16,13 +16,15 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normsmith.llm.common import checkpointed
+from normsmith.llm.common import checkpointed, once, slices
 
 SEED = 42
+STEP = 1 << 20
 # The two byte positions that a list leaves open, and masks of the others.
 OPEN_BYTES = list(combinations(range(8), 2))
 ALL_BITS = (1 << 64) - 1
@@ -51,12 +53,12 @@ def simhash(text: Column, words: int = 3) -> Column:
     shingles count each time. A text shorter than a shingle counts as one; a null
     text, or one without words, has fingerprint zero.
     """
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([_fingerprint(t, words) for t in texts], dtype=np.uint64)
-                         .astype(np.int64))
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        found = [_fingerprint(t, words) for part in slices(texts, STEP) for t in part]
+        return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
-    return fingerprints(text)
+    return once(fingerprints)(text)
 
 
 def _links(max_bits: int):
