@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normsmith.llm import (bin_packing, chat_trees, language_mixture, license_scan, line_runs,
-                           norm_buckets, phrase_index, secret_scan, simhash_index)
+                           norm_buckets, phrase_index, secret_scan, simhash_index, suffix_runs)
 from normsmith.sources.tables import read_table
 
 
@@ -100,3 +100,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.char_length(trained).cast("long").alias("loss_chars"),
                        F.sha2(trained, 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur twice."""
+    kept = suffix_runs.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
