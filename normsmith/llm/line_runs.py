@@ -101,6 +101,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
                          F.when(F.col("key").isNotNull(), F.xxhash64("key")).alias("h1"),
                          F.when(F.col("key").isNotNull(),
                                 F.xxhash64(F.lit(1), "key")).alias("h2")))
+        lines.write.parquet(f"{location}/lines-{k}")  # texts are read and split once
+        lines = spark.read.schema(lines.schema).parquet(f"{location}/lines-{k}")
         # Smallest holder in this batch; ids are null only in the last places.
         owners = (lines.where("h1 is not null").groupBy("h1", "h2")
                   .agg(F.min("doc_id").alias("owner"),
