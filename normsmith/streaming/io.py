@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from normsmith.session import checkpoint_root
+from normsmith.session import new_checkpoint_location
 
 BATCH_ID = "batch_id"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,31 +21,21 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructTy
     """Stream the rows of table ``name`` with a fixed schema (no inference,
     so a malformed file cannot change types).
 
-    By default the table is the file ``<base_dir>/<name>.parquet``; pass
-    ``source`` to stream a folder that new Parquet files of the table arrive
-    in.  ``files_per_trigger`` bounds how many new files one batch takes.
+    By default the table is ``<base_dir>/<name>.parquet``, one file or a folder
+    of files; pass ``source`` to stream a folder that new Parquet files of the
+    table arrive in.  ``files_per_trigger`` bounds how many new files one batch takes.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if source is not None:
-        return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    # A stream takes a single file only by a pattern; this one matches nothing else.
+    return reader.parquet(source or f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _code_digest() -> str:
-    """Digest of the streaming job code: a changed job never resumes from
-    state written by an earlier version of itself."""
-    import normsmith.streaming.jobs as jobs_module
-    with open(jobs_module.__file__, "rb") as handle:
-        return hashlib.sha1(handle.read()).hexdigest()[:8]
-
-
-def run_location(spark: SparkSession, job: str, *sources: str) -> str:
-    """A folder under the shared checkpoint root for one job over given
-    sources; the same job code over the same sources resumes there."""
-    digest = hashlib.sha1("|".join(sources).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/normsmith_streams/{job}-{digest}-{_code_digest()}"
+def run_location(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the shared checkpoint root for one run of a job. Only
+    a location that the caller names is ever resumed."""
+    return new_checkpoint_location(spark, f"streams/{job}")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -3,8 +3,8 @@
 Every job reads its table folder as a stream with a fixed schema, keeps a
 checkpoint under the shared checkpoint root and runs until what is available
 has been processed (``availableNow``); run without that trigger it keeps
-consuming new files.  ``location`` defaults to a folder derived from the job
-and its sources, so calling a job again resumes rather than starts over.
+consuming new files.  Pass the same ``location`` again to resume a job where it
+stopped; without one, every call starts afresh and reads all there is.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, location: str | None =
     in (default: the ``csv_lines`` table under ``base_dir``).  With
     ``available_now=False`` the started query is returned and keeps
     consuming new files until stopped."""
-    location = location or run_location(spark, "csv_ingest", source or base_dir)
+    location = location or run_location(spark, "csv_ingest")
     lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger=8,
                          source=source)
 
@@ -78,7 +78,7 @@ def stream_line_changes_state(spark: SparkSession, base_dir: str, location: str
     latest restatement and drops deleted lines.  Invalid changes are written
     by a second, stateless query to the ``rejected`` output.
     """
-    location = location or run_location(spark, "line_changes_state", base_dir)
+    location = location or run_location(spark, "line_changes_state")
     use_rocksdb_state(spark)
     changes = clean_changes(table_stream(spark, base_dir, "line_changes", LINE_CHANGES_SCHEMA))
     state = (changes.filter(F.col("reason").isNull())
@@ -116,7 +116,7 @@ def stream_fragments_append(spark: SparkSession, base_dir: str, location: str |
     to an append-only file sink, whose commit log makes every row land once
     even across restarts.
     """
-    location = location or run_location(spark, "fragments_append", base_dir)
+    location = location or run_location(spark, "fragments_append")
     use_rocksdb_state(spark)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     schemas = fragment_schemas(INVOICE_COLUMNS, fd_spec.fds, "bcnf")
@@ -141,7 +141,7 @@ def stream_fd_violation_monitor(spark: SparkSession, base_dir: str, location: st
     and the report reads the latest count of every fact and aggregates by
     determinant and dependency.
     """
-    location = location or run_location(spark, "fd_violation_monitor", base_dir)
+    location = location or run_location(spark, "fd_violation_monitor")
     use_rocksdb_state(spark)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     lines = _split_stream(spark, base_dir)
@@ -170,7 +170,7 @@ def stream_hourly_change_counts(spark: SparkSession, base_dir: str, location: st
     arrives, so the de-duplication and window states are kept (in RocksDB)
     rather than expired.
     """
-    location = location or run_location(spark, "hourly_change_counts", base_dir)
+    location = location or run_location(spark, "hourly_change_counts")
     use_rocksdb_state(spark)
     changes = table_stream(spark, base_dir, "line_changes", LINE_CHANGES_SCHEMA).dropDuplicates(["change_id"])
     op = F.upper(F.trim(F.col("op")))
