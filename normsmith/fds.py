@@ -9,6 +9,7 @@ row is touched.  Column lists are always kept in the table's column order.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from collections.abc import Iterator
 from itertools import combinations
 
 
@@ -86,20 +87,24 @@ def candidate_keys(columns, fds) -> list[tuple[str, ...]]:
     """
     columns = list(columns)
     on_right = {c for fd in fds for c in fd.rhs if c not in fd.lhs}
-    core = [c for c in columns if c not in on_right]
-    rest = [c for c in columns if c in on_right]
-    keys: list[tuple[str, ...]] = []
-    for size in range(0, len(rest) + 1):
-        for extra in combinations(rest, size):
-            cand = set(core) | set(extra)
-            if any(set(k) <= cand for k in keys):
-                continue
-            if is_superkey(cand, columns, fds):
-                keys.append(tuple(ordered(cand, columns)))
-    return keys
 
+    def shrink(attrs: set[str]) -> frozenset[str]:
+        for c in reversed(ordered(attrs & on_right, columns)):
+            if is_superkey(attrs - {c}, columns, fds):
+                attrs = attrs - {c}
+        return frozenset(attrs)
+
+    keys = [shrink(set(columns))]
+    for key in keys:  # grows: exchanging a right side for its left side leads to other keys
+        for fd in fds:
+            trial = set(fd.lhs) | (key - set(fd.rhs))
+            if trial <= set(columns) and not any(k <= trial for k in keys):
+                keys.append(shrink(trial))
+    place = lambda key: [i for i, c in enumerate(columns) if c in key and c in on_right]
+    return [tuple(ordered(k, columns)) for k in sorted(keys, key=lambda k: (len(k), place(k)))]
 
-def project_fds(fds, columns) -> list[FD]:
+
+def project_fds(fds, columns) -> Iterator[FD]:
     """Dependencies that hold on a fragment with ``columns``.
 
     Declared dependencies that lie inside the fragment come first, in
@@ -108,22 +113,23 @@ def project_fds(fds, columns) -> list[FD]:
     """
     cols = list(columns)
     inside = set(cols)
-    out: list[FD] = []
     seen: set[frozenset[str]] = set()
     for fd in fds:
         if set(fd.lhs) <= inside:
             rhs = [c for c in ordered(closure(fd.lhs, fds), cols) if c not in fd.lhs]
             if rhs:
-                out.append(FD(tuple(ordered(fd.lhs, cols)), tuple(rhs)))
+                yield FD(tuple(ordered(fd.lhs, cols)), tuple(rhs))
                 seen.add(frozenset(fd.lhs))
-    for size in range(1, len(cols)):
-        for lhs in combinations(cols, size):
+    if not any(c in closure(inside - {c}, fds) for c in cols):
+        return
+    left = [c for c in cols if any(c in fd.lhs for fd in fds)]
+    for size in range(1, len(left) + 1):
+        for lhs in combinations(left, size):
             if frozenset(lhs) in seen:
                 continue
             rhs = [c for c in ordered(closure(lhs, fds), cols) if c not in lhs]
             if rhs:
-                out.append(FD(tuple(lhs), tuple(rhs)))
-    return out
+                yield FD(tuple(lhs), tuple(rhs))
 
 
 def minimal_cover(fds, columns) -> list[FD]:
@@ -198,9 +204,10 @@ def second_nf_schemas(columns, fds) -> list[tuple[str, ...]]:
         if any(set(lhs) < set(k) for k in keys) and lhs not in parts:
             parts.append(lhs)
     for k in keys:
-        for size in range(1, len(k)):
-            for sub in combinations(k, size):
-                if sub not in parts:
+        left = [c for c in k if any(c in fd.lhs for fd in fds)]
+        for size in range(1, len(left) + 1):
+            for sub in combinations(left, size):
+                if sub not in parts and len(sub) < len(k):
                     parts.append(sub)
     frags: list[tuple[str, ...]] = []
     moved: set[str] = set()

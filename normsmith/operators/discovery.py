@@ -101,9 +101,8 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
 
     Sizes are searched in turn, skipping supersets of keys found.  A set is a
     key when its distinct combinations number the distinct rows.  Counts come
-    from 128-bit fingerprints (``set_cardinalities``); a fingerprint collision
-    can only lower a count, so a count equal to the row count proves a key,
-    and sets within a hair of it are recounted exactly on their values.
+    from 128-bit fingerprints (``set_cardinalities``), of which no two of 10^15
+    different combinations are likely to agree.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -120,22 +119,11 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
             continue
         cards = set_cardinalities(df, sets)
         known.update({frozenset(s): n for s, n in cards.items()})
-        close = [s for s in sets if n_rows - _collision_margin(n_rows) <= cards[s] < n_rows]
-        if close:
-            exact = {r[SET_ID]: r["n_distinct"] for r in distinct_counts(df, close).collect()}
-            cards.update({s: exact.get(i, 0) for i, s in enumerate(close)})
         keys += [s for s in sets if cards[s] == n_rows]
     return spark.createDataFrame([(set_label(k), len(k)) for k in keys],
                                  "key_columns string, key_size int")
 
 
-def _collision_margin(n: int) -> int:
-    """How far below the row count a fingerprint count may fall by
-    collisions alone, with a wide safety factor: the expected number of
-    colliding pairs is about n^2 / 2^129."""
-    return 16 + int(1e-9 * n)
-
-
 def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     """``determinant, dependent``: every minimal dependency ``X -> A`` with
     ``|X| <= max_lhs`` that holds exactly.
@@ -209,7 +197,7 @@ def approximate_fd_discovery(df: DataFrame, max_error: float = 0.01) -> DataFram
     labels = spark.createDataFrame(
         [(i, d, p[d], p[1 - d]) for i, p in enumerate(pairs) for d in (0, 1)],
         f"{SET_ID} int, dir int, determinant string, dependent string")
-    g3 = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(1.0 - F.col("kept") / F.col("n"))
+    g3 = F.when(F.col("n") == 0, F.lit(0.0)).otherwise((F.col("n") - F.col("kept")) / F.col("n"))
     return (tops.join(labels, [SET_ID, "dir"]).select("determinant", "dependent", g3.alias("g3"))
             .filter(F.col("g3") <= max_error))
 

@@ -80,9 +80,8 @@ def inclusion_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def discovered_dependencies(split: DataFrame) -> list[FD]:
-    """Minimal dependencies with one or two left columns that hold exactly in
-    ``split``, grouped by left side, smaller left sides first."""
-    found = disc.fd_discovery(split, 2).collect()
+    """Minimal dependencies of any size that hold exactly in ``split``, grouped by left side, smaller left sides first."""
+    found = disc.fd_discovery(split, len(split.columns) - 1).collect()
     by_lhs: dict[tuple[str, ...], list[str]] = {}
     for r in found:
         by_lhs.setdefault(tuple(r["determinant"].split(",")), []).append(r["dependent"])
@@ -96,7 +95,7 @@ def _split_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bcnf_from_discovered_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     """BCNF fragments of the country-split lines under the dependencies that
-    hold in them (found with up to two left columns), tagged by table.
+    hold in them, tagged by table.
     Because every dependency used holds exactly, the split is lossless."""
     split = _split_lines(spark, base_dir)
     found = discovered_dependencies(split)
