@@ -13,11 +13,25 @@ from pyspark.sql import functions as F
 
 from normsmith.fds import FD, FDSpec
 
-# Items are separated by commas that are not inside a {...} group.
-ITEM_SEPARATOR = r",(?![^{}]*\})"
+ITEM_END = "\x1f"
 STATUSES = ("ok", "malformed", "unknown_column", "trivial")
 
 
+def _items(text: Column) -> Column:
+    """The items of a spec text, which commas outside braces separate.
+
+    What a closing brace ends belongs together from the last opening brace on; a
+    brace that is never closed holds nothing together."""
+    groups = F.split(text, r"\}", -1)
+
+    def mark(group: Column, i: Column) -> Column:
+        inside = F.when(i < F.size(groups) - 1, F.substring_index(group, "{", -1)).otherwise("")
+        outside = F.substr(group, F.lit(1), F.char_length(group) - F.char_length(inside))
+        return F.concat(F.translate(outside, ",", ITEM_END), inside)
+
+    return F.split(F.array_join(F.transform(groups, mark), "}"), ITEM_END, -1)
+
+
 def _names(side: Column) -> Column:
     """Names of one side: braces dropped, cut at commas, trimmed, empty names
     dropped, repeats removed keeping first appearance."""
@@ -38,7 +52,7 @@ def parse_fd_specs(specs: DataFrame, columns_by_dataset: dict[str, list[str]]) -
                            for x in (F.lit(ds), F.array(*[F.lit(c) for c in cols]))])
     items = (specs.filter(F.col("fd_text").isNotNull() & (F.trim("fd_text") != ""))
              .select("spec_id", "dataset",
-                     F.posexplode(F.split("fd_text", ITEM_SEPARATOR, -1)).alias("pos", "item")))
+                     F.posexplode(_items(F.col("fd_text"))).alias("pos", "item")))
     arrow_count = F.size(F.split(F.col("item"), "->", -1)) - 1
     sides = F.split(F.col("item"), "->", -1)
     parsed = items.select(
