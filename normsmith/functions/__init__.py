@@ -1,12 +1 @@
-"""Column expressions built from Spark's built-in functions (JVM-side,
-inside whole-stage code generation); no Python UDFs."""
-
-from normsmith.functions.tokens import split_tokens, token_count
-from normsmith.functions.dates import parse_invoice_time
-from normsmith.functions.money import cents, line_revenue
-from normsmith.functions.keys import null_safe_on, same_rows_key
-
-__all__ = [
-    "split_tokens", "token_count", "parse_invoice_time", "cents", "line_revenue",
-    "null_safe_on", "same_rows_key",
-]
+"""Column expressions shared by the operators."""
