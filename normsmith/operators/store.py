@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ def qualified(database: str, table: str) -> str:
     return f"{quote(database)}.{quote(table)}"
 
 
+def folder_database(name: str, base_dir: str) -> str:
+    """The database that a job keeps for one input folder, so that jobs over
+    different folders never meet in a table."""
+    return f"{name}_{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def ensure_database(spark: SparkSession, database: str) -> str:
     """Create ``database`` if needed; returns its storage location."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
@@ -23,10 +30,9 @@ def ensure_database(spark: SparkSession, database: str) -> str:
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
-    """Where a stored table's files live: a fixed folder per table under the
-    database location, so a rerun replaces the same files even when the
-    catalog was rebuilt in between."""
-    return f"{ensure_database(spark, database)}/{table}"
+    """Where a new version of a stored table goes: a folder of its own, so that
+    frames which still read an earlier version can finish."""
+    return f"{ensure_database(spark, database)}/{table}/{uuid.uuid4().hex}"
 
 
 def as_varchar(df: DataFrame, length: int = 255) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normsmith.operators import mutate
-from normsmith.operators.store import qualified, replace_table, store_tables
+from normsmith.operators.store import folder_database, qualified, replace_table, store_tables
 from normsmith.sources import tables as src
 
 LINE_COLUMNS = ("invoice_no", "stock_code", "quantity")
@@ -33,24 +33,27 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(qualified(database, name))
 
 
-def insert_lines(spark: SparkSession, base_dir: str, database: str = "lines_insert") -> DataFrame:
+def insert_lines(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Append the rows valid INSERT changes add (only those not stored yet)."""
+    database = database or folder_database("lines_insert", base_dir)
     table = _fresh_base(spark, base_dir, database)
     mutate.insert_rows(spark, table, mutate.inserted_lines(src.line_changes(spark, base_dir)))
     return _read(spark, table)
 
 
 def update_line_quantities(spark: SparkSession, base_dir: str,
-                           database: str = "lines_update") -> DataFrame:
+                           database: str | None = None) -> DataFrame:
     """Stored lines with UPDATEs take the quantity of their last UPDATE."""
+    database = database or folder_database("lines_update", base_dir)
     table = _fresh_base(spark, base_dir, database)
     new_rows = mutate.updated_lines(_read(spark, table), src.line_changes(spark, base_dir))
     replace_table(spark, table, new_rows)
     return _read(spark, table)
 
 
-def delete_lines(spark: SparkSession, base_dir: str, database: str = "lines_delete") -> DataFrame:
+def delete_lines(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Stored lines whose address has any DELETE are removed."""
+    database = database or folder_database("lines_delete", base_dir)
     table = _fresh_base(spark, base_dir, database)
     new_rows = mutate.remaining_lines(_read(spark, table), src.line_changes(spark, base_dir))
     replace_table(spark, table, new_rows)
@@ -58,7 +61,7 @@ def delete_lines(spark: SparkSession, base_dir: str, database: str = "lines_dele
 
 
 def apply_line_changes(spark: SparkSession, base_dir: str,
-                       database: str = "lines_upsert") -> DataFrame:
+                       database: str | None = None) -> DataFrame:
     """Upsert the whole feed, last valid change per line winning.
 
     Invalid changes go to table ``rejected_changes`` with their reason.  The
@@ -66,6 +69,7 @@ def apply_line_changes(spark: SparkSession, base_dir: str,
     since the last change per address decides, applying the same feed again
     changes nothing (each change counts once).
     """
+    database = database or folder_database("lines_upsert", base_dir)
     table = _fresh_base(spark, base_dir, database)
     changes = src.line_changes(spark, base_dir)
     store_tables({"rejected_changes": mutate.clean_changes(changes)
@@ -75,9 +79,10 @@ def apply_line_changes(spark: SparkSession, base_dir: str,
 
 
 def orphan_references(spark: SparkSession, base_dir: str,
-                      database: str = "lines_orphans") -> DataFrame:
+                      database: str | None = None) -> DataFrame:
     """Lines after the changes whose product or invoice the flat table never
     had: ``missing`` is 'product', 'invoice' or 'both'."""
+    database = database or folder_database("lines_orphans", base_dir)
     lines = apply_line_changes(spark, base_dir, database)
     flat = src.invoice_lines(spark, base_dir)
     products = flat.select(F.col("stock_code").alias("p_code")).distinct().withColumn("p_hit", F.lit(True))

@@ -13,19 +13,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from normsmith.operators.store import quote
+from normsmith.operators.store import folder_database, quote
+from normsmith.session import new_checkpoint_location
 from normsmith.plans.retail import retail_bcnf, run_on_fragments, store_retail_fragments
 
 # Invoice date text as a timestamp: 'M/d/yyyy H:mm', else 'yyyy-MM-dd HH:mm:ss'.
 _PARSED_TIME = """coalesce(
-    CASE WHEN {c} RLIKE '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}$' THEN
+    CASE WHEN {c} RLIKE '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}\\\\z' THEN
       try_make_timestamp_ntz(int(regexp_extract({c}, '/([0-9]+) ', 1)),
                              int(regexp_extract({c}, '^([0-9]+)/', 1)),
                              int(regexp_extract({c}, '^[0-9]+/([0-9]+)/', 1)),
                              int(regexp_extract({c}, ' ([0-9]+):', 1)),
                              int(regexp_extract({c}, ':([0-9]+)$', 1)), 0) END,
-    CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' THEN
+    CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]\\\\z' THEN
       try_make_timestamp_ntz(int(substr({c}, 1, 4)), int(substr({c}, 6, 2)), int(substr({c}, 9, 2)),
                              int(substr({c}, 12, 2)), int(substr({c}, 15, 2)), int(substr({c}, 18, 2))) END)"""
 
@@ -60,33 +62,50 @@ COUNTRY_MONTH_ROLLUP_SQL = f"""
 WITH invoices AS (
   SELECT invoice_no, customer_id, date_format({parsed_time_sql('invoice_date')}, 'yyyy-MM') AS month
   FROM table_3),
-joined AS (
-  SELECT t2.country, t4.quantity, t1.unit_price, t3.month
+sums AS (  -- before countries join: a guest pairs with every country of a guest
+  SELECT t3.customer_id, t3.month, COUNT(*) AS n_lines,
+         SUM(t4.quantity * CAST(t1.unit_price AS DECIMAL(18,2))) AS revenue
   FROM table_4 t4
   JOIN table_1 t1 ON t4.stock_code <=> t1.stock_code
   JOIN invoices t3 ON t4.invoice_no <=> t3.invoice_no
-  JOIN table_2 t2 ON t3.customer_id <=> t2.customer_id)
+  GROUP BY t3.customer_id, t3.month),
+joined AS (
+  SELECT t2.country, s.month, s.n_lines, s.revenue
+  FROM sums s JOIN table_2 t2 ON s.customer_id <=> t2.customer_id)
 SELECT CAST(grouping_id(country, month) - CASE WHEN grouping_id(country, month) = 3 THEN 1 ELSE 0 END AS INT) AS level,
-       country, month, COUNT(*) AS n_lines,
-       CAST(COALESCE(SUM(quantity * CAST(unit_price AS DECIMAL(18,2))), 0) AS DOUBLE) AS revenue
+       country, month, SUM(n_lines) AS n_lines, CAST(COALESCE(SUM(revenue), 0) AS DOUBLE) AS revenue
 FROM joined
 GROUP BY ROLLUP(country, month)
 """
 
-CUSTOMER_INVOICE_GAPS_SQL = f"""
-WITH invoices AS (
-  SELECT customer_id, invoice_no, MIN({parsed_time_sql('invoice_date')}) AS invoice_time
-  FROM table_3 WHERE customer_id IS NOT NULL
-  GROUP BY customer_id, invoice_no),
-ordered AS (
-  SELECT customer_id, invoice_no, invoice_time,
-         CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY invoice_time, invoice_no) AS INT) AS seq,
-         LAG(invoice_no) OVER (PARTITION BY customer_id ORDER BY invoice_time, invoice_no) AS prev_invoice_no,
-         LAG(invoice_time) OVER (PARTITION BY customer_id ORDER BY invoice_time, invoice_no) AS prev_time
-  FROM invoices WHERE invoice_time IS NOT NULL)
-SELECT customer_id, invoice_no, invoice_time, seq, prev_invoice_no,
-       timestampdiff(MINUTE, prev_time, invoice_time) AS minutes_since_prev
-FROM ordered
+CUSTOMER_INVOICES_SQL = f"""
+SELECT customer_id, invoice_no, invoice_time
+FROM (SELECT customer_id, invoice_no, MIN({parsed_time_sql('invoice_date')}) AS invoice_time
+      FROM table_3 WHERE customer_id IS NOT NULL
+      GROUP BY customer_id, invoice_no)
+WHERE invoice_time IS NOT NULL
+"""
+
+# Invoices lie in ranges of customer and time, so a customer with many of them spans
+# several ranges. Each range is numbered by itself; what the earlier ranges of the same
+# customer hold comes from one row for each range.
+CUSTOMER_INVOICE_GAPS_SQL = """
+WITH numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY part, customer_id ORDER BY invoice_time, invoice_no) AS n,
+         LAG(struct(invoice_time, invoice_no))
+           OVER (PARTITION BY part, customer_id ORDER BY invoice_time, invoice_no) AS previous
+  FROM {invoices}),
+ranges AS (
+  SELECT part, customer_id, COUNT(*) AS n_invoices, MAX(struct(invoice_time, invoice_no)) AS last
+  FROM {invoices} GROUP BY part, customer_id),
+earlier AS (
+  SELECT part, customer_id, LAG(last) OVER (PARTITION BY customer_id ORDER BY part) AS last,
+         SUM(n_invoices) OVER (PARTITION BY customer_id ORDER BY part) - n_invoices AS n_before
+  FROM ranges)
+SELECT n.customer_id, n.invoice_no, n.invoice_time, CAST(n.n + e.n_before AS INT) AS seq,
+       coalesce(n.previous, e.last).invoice_no AS prev_invoice_no,
+       timestampdiff(MINUTE, coalesce(n.previous, e.last).invoice_time, n.invoice_time) AS minutes_since_prev
+FROM numbered n JOIN earlier e ON n.part = e.part AND n.customer_id = e.customer_id
 """
 
 TOP_PRODUCTS_SQL = """
@@ -139,8 +158,18 @@ def sql_aggregate_rollup_country_month(spark: SparkSession, base_dir: str) -> Da
     return _lazy(spark, base_dir, COUNTRY_MONTH_ROLLUP_SQL)
 
 
+def invoice_gaps(invoices: DataFrame) -> DataFrame:
+    """Every invoice (``customer_id, invoice_no, invoice_time``) with its number in
+    the customer's order of time and the gap since the one before."""
+    spark = invoices.sparkSession
+    path = new_checkpoint_location(spark, "customer_invoices")  # range numbers must not change
+    (invoices.repartitionByRange("customer_id", "invoice_time", "invoice_no")
+     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    return spark.sql(CUSTOMER_INVOICE_GAPS_SQL, invoices=spark.read.parquet(path))
+
+
 def sql_window_customer_invoice_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lazy(spark, base_dir, CUSTOMER_INVOICE_GAPS_SQL)
+    return invoice_gaps(_lazy(spark, base_dir, CUSTOMER_INVOICES_SQL))
 
 
 def sql_topk_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,27 +184,33 @@ def sql_scalars_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lazy(spark, base_dir, INVOICE_DATE_PARTS_SQL)
 
 
+def _in_database(spark: SparkSession, database: str | None, run) -> DataFrame:
+    """Run with another current database, then go back to the session's own."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database or before)
+    try:
+        return run()
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def sql_query(spark: SparkSession, text: str, database: str | None = None, args=None) -> DataFrame:
     """Run any query text a user types, with ``database`` as the default
     namespace for unqualified table names; ``args`` binds named parameters
     (``:name``), never pasted into the text.  Always returns a DataFrame;
     errors raise."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(text, args=args)
+    return _in_database(spark, database, lambda: spark.sql(text, args=args))
 
 
 def sql_statement(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
     """Run a non-query statement (CREATE TABLE AS, CREATE VIEW, ALTER TABLE
     ADD COLUMNS / RENAME TO, TRUNCATE, DROP, INSERT) and return Spark's
     result frame; errors raise."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(text)
+    return _in_database(spark, database, lambda: spark.sql(text))
 
 
-# A user's exploratory query over stored fragments: the products with most
-# units sold, their line count and distinct customers.
+# A user's exploratory query over stored fragments: the units sold of every
+# product, its line count and distinct customers.
 PASSTHROUGH_EXAMPLE_SQL = """
 SELECT t1.stock_code, t1.description, COUNT(*) AS n_lines, SUM(t4.quantity) AS units,
        COUNT(DISTINCT t3.customer_id) AS n_customers
@@ -183,20 +218,19 @@ FROM table_4 t4
 JOIN table_1 t1 ON t4.stock_code = t1.stock_code
 JOIN table_3 t3 ON t4.invoice_no = t3.invoice_no
 GROUP BY t1.stock_code, t1.description
-ORDER BY units DESC, t1.stock_code, t1.description
-LIMIT 20
 """
 
 
 def sql_query_passthrough(spark: SparkSession, base_dir: str,
-                          database: str = "retail_sql_query") -> DataFrame:
+                          database: str | None = None) -> DataFrame:
     """Store the fragments, then run a typed SELECT over them as stored."""
+    database = database or folder_database("retail_sql_query", base_dir)
     store_retail_fragments(spark, base_dir, database)
     return sql_query(spark, PASSTHROUGH_EXAMPLE_SQL, database)
 
 
 def sql_statement_session(spark: SparkSession, base_dir: str,
-                          database_prefix: str = "retail_sql_statement") -> DataFrame:
+                          database_prefix: str | None = None) -> DataFrame:
     """Store the fragments, then run a session of user statements against
     them: create a table as select, a view over it, add a column, rename the
     table, truncate and drop a scratch copy.  Returns the renamed table.
@@ -204,6 +238,7 @@ def sql_statement_session(spark: SparkSession, base_dir: str,
     Each call works in a database of its own (``<prefix>_<run id>``): tables
     made by ``CREATE TABLE AS`` are owned by the catalog, and a catalog that
     forgot an earlier session's tables refuses to reuse their folders."""
+    database_prefix = database_prefix or folder_database("retail_sql_statement", base_dir)
     database = f"{database_prefix}_{uuid.uuid4().hex[:8]}"
     store_retail_fragments(spark, base_dir, database)
     db = quote(database)

@@ -15,6 +15,8 @@ customers ``table_2``, invoices ``table_3`` and lines ``table_4``.
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from normsmith import fds as fdmath
 from normsmith.operators import dependencies as deps
 from normsmith.operators.decompose import (Decomposition, decompose, drop_dependents,
                                            lossless_check, project_distinct, rejoin, tag_tables)
-from normsmith.operators.store import (export_jdbc, qualified, read_jdbc, read_tables,
+from normsmith.operators.store import (folder_database, export_jdbc, qualified, read_jdbc, read_tables,
                                        store_tables, varchar_overflow)
 from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, fragments, spec, split_table
 from normsmith.sources import tables as src
@@ -58,7 +60,7 @@ def store_retail_fragments(spark: SparkSession, base_dir: str, database: str,
     return read_tables(spark, database, parts.tables.keys())
 
 
-def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str = "retail_bcnf",
+def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str | None = None,
                               spec_id: int = RETAIL_SPEC) -> DataFrame:
     """The whole job: check the spec's names (before reading rows), split
     countries, report violated dependencies (the split goes on), store the
@@ -69,6 +71,7 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
     ``database``; a rerun after a stop rewrites the same tables.  Returns every
     stored fragment row tagged with ``table_name``.
     """
+    database = database or folder_database("retail_bcnf", base_dir)
     dataset, fd_spec = spec(spark, base_dir, spec_id)
     lines = src.invoice_lines(spark, base_dir)
     parts = decompose(lines, fd_spec.fds, "bcnf", split_columns=RETAIL_SPLIT)
@@ -97,14 +100,19 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
 # null, so its join is a plain equality that can use the tables' buckets.  A
 # price is rounded to cents before multiplying and a country without priced
 # rows gets 0.
+# Lines are summed per invoice first, since a guest invoice pairs with every country
+# of a guest.
 REVENUE_BY_COUNTRY_SQL = """
-SELECT t2.country,
-       COUNT(DISTINCT t4.invoice_no) AS invoices,
-       CAST(COALESCE(SUM(t4.quantity * CAST(t1.unit_price AS DECIMAL(18,2))), 0) AS DOUBLE) AS revenue
-FROM table_4 t4
-JOIN table_3 t3 ON t4.invoice_no = t3.invoice_no
-JOIN table_1 t1 ON t4.stock_code <=> t1.stock_code
-JOIN table_2 t2 ON t3.customer_id <=> t2.customer_id
+WITH sums AS (
+  SELECT t3.customer_id, t4.invoice_no,
+         SUM(t4.quantity * CAST(t1.unit_price AS DECIMAL(18,2))) AS revenue
+  FROM table_4 t4
+  JOIN table_3 t3 ON t4.invoice_no = t3.invoice_no
+  JOIN table_1 t1 ON t4.stock_code <=> t1.stock_code
+  GROUP BY t3.customer_id, t4.invoice_no)
+SELECT t2.country, COUNT(DISTINCT s.invoice_no) AS invoices,
+       CAST(COALESCE(SUM(s.revenue), 0) AS DOUBLE) AS revenue
+FROM sums s JOIN table_2 t2 ON s.customer_id <=> t2.customer_id
 GROUP BY t2.country
 """
 
@@ -131,18 +139,25 @@ GROUP BY t2.country
 
 
 def run_on_fragments(spark: SparkSession, tables: dict[str, DataFrame], text: str) -> DataFrame:
-    """Run ``text`` with each fragment visible under its table name.  The
-    views are resolved when the query is analysed, so later re-registration
-    does not change the returned DataFrame."""
+    """Run ``text`` with each fragment visible under its table name.  The names
+    stand for views of this call alone, which are gone when it returns: stored
+    tables of the same names stay visible to other queries."""
+    call = uuid.uuid4().hex
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+        df.createTempView(f"{name}_{call}")
+        text = re.sub(rf"\b{re.escape(name)}\b", f"{name}_{call}", text)
+    try:
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(f"{name}_{call}")
 
 
 def revenue_by_country_from_fragments(spark: SparkSession, base_dir: str,
-                                      database: str = "retail_revenue") -> DataFrame:
+                                      database: str | None = None) -> DataFrame:
     """Invoices and revenue per country, answered from the stored BCNF
     fragments (written first), never from the flat table."""
+    database = database or folder_database("retail_revenue", base_dir)
     stored = store_retail_fragments(spark, base_dir, database)
     return run_on_fragments(spark, stored, REVENUE_BY_COUNTRY_SQL)
 
@@ -229,7 +244,7 @@ def check_3nf(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = fragments(spark, base_dir, RETAIL_SPEC, "2nf")
     out = None
     for name, cols in parts.schemas.items():
-        local = fdmath.project_fds(fds, cols)
+        local = list(fdmath.project_fds(fds, cols))
         keys = fdmath.candidate_keys(cols, local)
         prime = {c for k in keys for c in k}
         keep = [i + 1 for i, fd in enumerate(fds)
@@ -248,10 +263,11 @@ def check_3nf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_fd_violations(spark: SparkSession, base_dir: str,
-                             database: str = "retail_quarantine") -> DataFrame:
+                             database: str | None = None) -> DataFrame:
     """Tag every split line with the dependencies its determinant groups
     break; clean rows go to table ``clean_lines``, the others to
     ``quarantined_lines``.  Returns all tagged rows read back."""
+    database = database or folder_database("retail_quarantine", base_dir)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     tagged = deps.tag_violations(retail_split(spark, base_dir), fd_spec.fds)
     store_tables({"tagged_lines": tagged}, database)
