@@ -104,7 +104,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"),
                              F.col("print").bitwiseAND(F.lit(signed)).alias("bytes")))
-    return (prints.select("print").distinct()
+    # A fixed number of tasks: few bytes come in, but each fingerprint is listed 28 times.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (prints.select("print").distinct().repartition(tasks)
             .select("print", F.explode(F.array(*keys)).alias("key"))
             .groupBy("key").agg(F.collect_list("print").alias("members"))
             .where(F.size("members") > 1)
