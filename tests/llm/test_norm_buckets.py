@@ -36,7 +36,7 @@ def test_small_rows(spark):
     assert actual(spark.createDataFrame([], SCHEMA), 10) == []
 
 
-def test_every_way_of_pruning(spark, monkeypatch):
+def test_every_way_of_pruning():
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(8, 12)) * 100
     rows = [(k, [float(round(x)) for x in centres[k % 8] * (0.2 + k % 7) + rng.normal(size=12) * 3])

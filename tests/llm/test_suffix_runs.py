@@ -44,7 +44,7 @@ def made_rows():
     return rows
 
 
-def test_small_rows(documents, monkeypatch):
+def test_small_rows(documents):
     rows = made_rows()
     assert actual(documents(rows)) == expected(rows)
     assert actual(documents([])) == []
@@ -71,9 +71,8 @@ def test_anchors_depend_on_the_string_alone():
 
 def test_merge_of_runs():
     random.seed(9)
-    runs = [sorted({bytes(random.choices(b"ab", k=DEPTH - 9)) * 0 + bytes(random.choices(b"ab", k=4))
-                    + b"-" * (DEPTH - 8) + bytes(random.choices(b"ab", k=4)) for _ in range(60)})
-            for _ in range(7)]
+    part = lambda: bytes(random.choices(b"ab", k=4))
+    runs = [sorted({part() + b"-" * (DEPTH - 8) + part() for _ in range(60)}) for _ in range(7)]
     sources = []
     for k, run in enumerate(runs):
         shared, rest = suffix_runs._front_code(
