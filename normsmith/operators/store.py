@@ -102,21 +102,35 @@ def read_tables(spark: SparkSession, database: str, names) -> dict[str, DataFram
     return {n: spark.table(qualified(database, n)) for n in names}
 
 
+def stored_buckets(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """The number and columns of the hash buckets of ``table`` (``db.name``)."""
+    database, name = table.split(".", 1)
+    target = qualified(database, name)
+    columns = [c.name for c in spark.catalog.listColumns(target) if c.isBucket]
+    if not columns:
+        return None
+    described = spark.sql(f"DESCRIBE EXTENDED {target}").where("col_name = 'Num Buckets'")
+    return int(described.first()["data_type"]), columns
+
+
 def replace_table(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     """Replace the rows of ``table`` (``db.name``) by ``new_rows``, which may
     read it.
 
     File tables cannot be overwritten while being read and reject
-    UPDATE/DELETE/MERGE, so the rows are first written to a staging table
-    with a fresh name, then copied over the table and the staging table is
-    dropped.  Not atomic, and it assumes one writer per table; a rerun after
-    a stop recomputes the same rows.
+    UPDATE/DELETE/MERGE, so the rows are written once to a new folder, in the
+    table's own buckets, and the table is then pointed at that folder in one
+    catalog change.  A job that stops earlier leaves the table as it was.  It
+    assumes one writer per table.
     """
     database, name = table.split(".", 1)
-    staging = qualified(database, f"{name}__staging_{uuid.uuid4().hex[:10]}")
-    new_rows.write.mode("error").format("parquet").saveAsTable(staging)
-    store_tables({name: spark.table(staging)}, database)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    version = f"{name}__version_{uuid.uuid4().hex[:10]}"
+    buckets = stored_buckets(spark, table)
+    store_tables({version: new_rows}, database, buckets={version: buckets} if buckets else None)
+    path = spark.sql(f"DESCRIBE EXTENDED {qualified(database, version)}").where(
+        "col_name = 'Location'").first()["data_type"]
+    spark.sql(f"ALTER TABLE {qualified(database, name)} SET LOCATION '{path}'")
+    spark.sql(f"DROP TABLE {qualified(database, version)}")  # its files now belong to the table
 
 
 def varchar_overflow(tables: dict[str, DataFrame], length: int = 255) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The line table (``table_4``) holds distinct ``(invoice_no, stock_code,
 quantity)`` rows; a change addresses a line by ``(invoice_no, stock_code)``.
-Ops are trimmed and upper-cased; INSERT/UPDATE need a quantity.  Each job
-stores a fresh base table in its own database, applies its change through
-the store, and returns the table read back.
+Ops are trimmed and upper-cased; INSERT/UPDATE need a quantity.  A job changes
+the line table of the ``database`` that its caller names, as earlier jobs left
+it.  Without such a table it starts from the flat lines.  It returns the
+table read back.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from normsmith.operators import mutate
 from normsmith.operators.store import folder_database, qualified, replace_table, store_tables
+from normsmith.session import new_checkpoint_location
 from normsmith.sources import tables as src
 
 LINE_COLUMNS = ("invoice_no", "stock_code", "quantity")
@@ -23,8 +25,16 @@ def line_fragment(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.invoice_lines(spark, base_dir).select(*LINE_COLUMNS).distinct()
 
 
-def _fresh_base(spark: SparkSession, base_dir: str, database: str) -> str:
-    store_tables({"table_4": line_fragment(spark, base_dir)}, database)
+def _line_table(spark: SparkSession, base_dir: str, database: str | None, job: str) -> str:
+    """The table to change: that of ``database``, or a new one."""
+    if database and spark.catalog.tableExists(qualified(database, "table_4")):
+        return f"{database}.table_4"
+    database = database or folder_database(job, base_dir)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store_tables({"table_4": line_fragment(spark, base_dir)}, database,
+                 buckets={"table_4": (n, list(mutate.ADDRESS))})
+    for earlier in ("table_4__applied", "rejected_changes"):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, earlier)}")
     return f"{database}.table_4"
 
 
@@ -35,8 +45,7 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
 
 def insert_lines(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Append the rows valid INSERT changes add (only those not stored yet)."""
-    database = database or folder_database("lines_insert", base_dir)
-    table = _fresh_base(spark, base_dir, database)
+    table = _line_table(spark, base_dir, database, "lines_insert")
     mutate.insert_rows(spark, table, mutate.inserted_lines(src.line_changes(spark, base_dir)))
     return _read(spark, table)
 
@@ -44,8 +53,7 @@ def insert_lines(spark: SparkSession, base_dir: str, database: str | None = None
 def update_line_quantities(spark: SparkSession, base_dir: str,
                            database: str | None = None) -> DataFrame:
     """Stored lines with UPDATEs take the quantity of their last UPDATE."""
-    database = database or folder_database("lines_update", base_dir)
-    table = _fresh_base(spark, base_dir, database)
+    table = _line_table(spark, base_dir, database, "lines_update")
     new_rows = mutate.updated_lines(_read(spark, table), src.line_changes(spark, base_dir))
     replace_table(spark, table, new_rows)
     return _read(spark, table)
@@ -53,8 +61,7 @@ def update_line_quantities(spark: SparkSession, base_dir: str,
 
 def delete_lines(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Stored lines whose address has any DELETE are removed."""
-    database = database or folder_database("lines_delete", base_dir)
-    table = _fresh_base(spark, base_dir, database)
+    table = _line_table(spark, base_dir, database, "lines_delete")
     new_rows = mutate.remaining_lines(_read(spark, table), src.line_changes(spark, base_dir))
     replace_table(spark, table, new_rows)
     return _read(spark, table)
@@ -62,27 +69,36 @@ def delete_lines(spark: SparkSession, base_dir: str, database: str | None = None
 
 def apply_line_changes(spark: SparkSession, base_dir: str,
                        database: str | None = None) -> DataFrame:
-    """Upsert the whole feed, last valid change per line winning.
-
-    Invalid changes go to table ``rejected_changes`` with their reason.  The
-    new line table is computed from the base and the feed and swapped in;
-    since the last change per address decides, applying the same feed again
-    changes nothing (each change counts once).
-    """
-    database = database or folder_database("lines_upsert", base_dir)
-    table = _fresh_base(spark, base_dir, database)
-    changes = src.line_changes(spark, base_dir)
-    store_tables({"rejected_changes": mutate.clean_changes(changes)
-                  .filter(F.col("reason").isNotNull())}, database)
-    replace_table(spark, table, mutate.upsert_lines(_read(spark, table), changes))
+    """Upsert the whole feed, last valid change per line winning; each change
+    counts once (see ``mutate.apply_change_batch``)."""
+    table = _line_table(spark, base_dir, database, "lines_upsert")
+    mutate.apply_change_batch(spark, table, src.line_changes(spark, base_dir))
     return _read(spark, table)
 
 
+def apply_monthly_change_batches(spark: SparkSession, base_dir: str,
+                                 database: str | None = None) -> DataFrame:
+    """Apply the feed month by month (UTC), each batch to the table that the last
+    one left.  Per month with any change: ``month`` ('yyyy-MM'), the rows it
+    added and removed, and the rows of the table after it."""
+    table = _line_table(spark, base_dir, database, "lines_monthly")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86400).cast("int"))
+    feed = new_checkpoint_location(spark, "changes_by_month")
+    (src.line_changes(spark, base_dir).withColumn("month", F.date_format(day, "yyyy-MM"))
+     .write.partitionBy("month").parquet(feed))
+    changes = spark.read.schema("change_id long, changed_at timestamp, op string, invoice_no long, "
+                                "stock_code string, quantity long, month string").parquet(feed)
+    effects = []
+    for row in changes.select("month").distinct().orderBy("month").collect():
+        batch = changes.where(F.col("month") == row["month"]).drop("month")
+        effects.append({"month": row["month"], **mutate.apply_change_batch(spark, table, batch)})
+    return spark.createDataFrame(effects, "month string, n_added long, n_removed long, n_rows long")
+
+
 def orphan_references(spark: SparkSession, base_dir: str,
                       database: str | None = None) -> DataFrame:
     """Lines after the changes whose product or invoice the flat table never
     had: ``missing`` is 'product', 'invoice' or 'both'."""
-    database = database or folder_database("lines_orphans", base_dir)
     lines = apply_line_changes(spark, base_dir, database)
     flat = src.invoice_lines(spark, base_dir)
     products = flat.select(F.col("stock_code").alias("p_code")).distinct().withColumn("p_hit", F.lit(True))
@@ -146,3 +162,26 @@ LEFT JOIN (SELECT DISTINCT stock_code AS s FROM invoice_lines) p ON l.stock_code
 LEFT JOIN (SELECT DISTINCT invoice_no AS n FROM invoice_lines) i ON l.invoice_no = i.n
 WHERE p.s IS NULL OR i.n IS NULL
 """
+
+MONTHLY_BATCHES_REFERENCE_SQL = _CLEAN_CHANGES + """,
+months AS (SELECT DISTINCT date_trunc('month', changed_at AT TIME ZONE 'UTC') AS m FROM line_changes),
+upto AS (SELECT m, invoice_no, stock_code, arg_max(op, (changed_at, change_id)) AS op,
+                arg_max(quantity, (changed_at, change_id)) AS q
+         FROM months JOIN valid ON date_trunc('month', changed_at AT TIME ZONE 'UTC') <= m
+         GROUP BY m, invoice_no, stock_code),
+tables AS (
+  SELECT m, b.* FROM months, base b WHERE NOT EXISTS (
+    SELECT 1 FROM upto u WHERE u.m = months.m AND u.invoice_no = b.invoice_no AND u.stock_code = b.stock_code)
+  UNION SELECT m, invoice_no, stock_code, q FROM upto WHERE op <> 'DELETE'
+  UNION SELECT (SELECT min(m) FROM months) - INTERVAL 1 MONTH, * FROM base),
+steps AS (SELECT m, lag(m, 1, (SELECT min(m) FROM months) - INTERVAL 1 MONTH) OVER (ORDER BY m) AS before FROM months)
+SELECT strftime(s.m, '%Y-%m') AS month,
+       (SELECT count(*) FROM tables t WHERE t.m = s.m AND NOT EXISTS (
+          SELECT 1 FROM tables o WHERE o.m = s.before AND o.invoice_no = t.invoice_no
+             AND o.stock_code = t.stock_code AND o.quantity IS NOT DISTINCT FROM t.quantity)) AS n_added,
+       (SELECT count(*) FROM tables t WHERE t.m = s.before AND NOT EXISTS (
+          SELECT 1 FROM tables o WHERE o.m = s.m AND o.invoice_no = t.invoice_no
+             AND o.stock_code = t.stock_code AND o.quantity IS NOT DISTINCT FROM t.quantity)) AS n_removed,
+       (SELECT count(*) FROM tables t WHERE t.m = s.m) AS n_rows
+FROM steps s
+"""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from normsmith.operators import mutate
-from normsmith.operators.store import store_tables
+from normsmith.operators.store import store_tables, stored_buckets
 
 
 def test_store_round_trip_and_rerun(spark):
@@ -73,3 +73,26 @@ def test_as_varchar_casts_and_refuses_long_text(spark):
     assert tuple(ok.first()) == ("7", "abc", "2.5")
     with pytest.raises(Exception):
         as_varchar(spark.createDataFrame([("y" * 300,)], "s string"), 255).collect()
+
+
+def test_change_batches_apply_once_in_any_order(spark):
+    import datetime as dt
+    day = lambda n: dt.datetime(2026, 3, n, 12, 0)
+    lines = spark.createDataFrame([(k, "A", k) for k in range(20)],
+                                  "invoice_no long, stock_code string, quantity long")
+    store_tables({"lines": lines}, "batches_db", buckets={"lines": (3, ["invoice_no", "stock_code"])})
+    # Changes made up for the test.
+    schema = "change_id long, changed_at timestamp, op string, invoice_no long, stock_code string, quantity long"
+    first = spark.createDataFrame([(1, day(1), "UPDATE", 1, "A", 50), (2, day(1), "DELETE", 2, "A", None),
+                                   (3, day(1), "INSERT", 90, "B", 7), (4, day(1), "MERGE", 3, "A", 1)], schema)
+    second = spark.createDataFrame([(5, day(2), "DELETE", 1, "A", None), (6, day(2), "INSERT", 2, "A", 2),
+                                    (7, day(2), "UPDATE", 90, "B", 7)], schema)
+    run = lambda batch: mutate.apply_change_batch(spark, "batches_db.lines", batch)
+    assert run(first) == {"n_added": 2, "n_removed": 2, "n_rows": 20}
+    assert run(first) == {"n_added": 0, "n_removed": 0, "n_rows": 20}
+    assert run(second) == {"n_added": 1, "n_removed": 1, "n_rows": 20}
+    after = sorted(map(tuple, spark.table("batches_db.lines").collect()))
+    assert run(first) == {"n_added": 0, "n_removed": 0, "n_rows": 20}
+    assert sorted(map(tuple, spark.table("batches_db.lines").collect())) == after
+    assert [r.change_id for r in spark.table("batches_db.rejected_changes").collect()] == [4]
+    assert stored_buckets(spark, "batches_db.lines") == (3, ["invoice_no", "stock_code"])
