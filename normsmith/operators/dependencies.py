@@ -137,18 +137,24 @@ def key_violations(df: DataFrame, key) -> DataFrame:
             .filter(F.col("n_rows") > 1))
 
 
-def tag_violations(df: DataFrame, fds, col: str = "violated") -> DataFrame:
+def broken_groups(df: DataFrame, fds) -> DataFrame:
+    """The ``determinant_groups`` with more than one distinct Y."""
+    return determinant_groups(df, fds).filter(F.col("n_y") > 1)
+
+
+def tag_violations(df: DataFrame, fds, col: str = "violated", broken: DataFrame | None = None) -> DataFrame:
     """Every row with ``violated``: the ascending ``fd_no`` of each dependency
     whose X group holding the row has more than one distinct Y (all rows of
     such a group alike; no winner is picked).
 
-    The violating X groups come from one shared aggregation and are matched
-    back by X fingerprint, one left join per dependency.  They are usually
+    The violating X groups are matched back by X fingerprint, one left join
+    per dependency.  Pass them as ``broken``, stored, on large tables: otherwise
+    each join computes them again.  They are usually
     few, so adaptive execution broadcasts them; when not, skew-join splitting
     keeps a dominant X value from landing in one task.
     """
     fds, lhs_sets, _ = _fd_sets(df, fds)
-    groups = determinant_groups(df, fds).filter(F.col("n_y") > 1)
+    groups = broken_groups(df, fds) if broken is None else broken
     out = df
     for i, lhs in enumerate(lhs_sets):
         x1, x2 = set_fingerprint(df, lhs)

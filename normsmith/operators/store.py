@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -98,6 +98,23 @@ def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: in
     return out
 
 
+def store_divided(df: DataFrame, condition: Column, database: str, when_true: str,
+                  otherwise: str) -> DataFrame:
+    """Write ``df`` once as two tables of ``database``: the rows that meet
+    ``condition`` (never null) and the others.  Returns all of them read back."""
+    spark = df.sparkSession
+    path = table_location(spark, database, when_true)
+    df.withColumn("_meets", condition).write.partitionBy("_meets").parquet(path)
+    parts = []
+    for table, folder in ((when_true, "true"), (otherwise, "false")):
+        target = qualified(database, table)
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION '{path}/_meets={folder}'")
+        parts.append(spark.table(target))
+    return parts[0].unionByName(parts[1])
+
+
 def read_tables(spark: SparkSession, database: str, names) -> dict[str, DataFrame]:
     return {n: spark.table(qualified(database, n)) for n in names}
 

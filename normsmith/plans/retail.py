@@ -25,8 +25,10 @@ from normsmith import fds as fdmath
 from normsmith.operators import dependencies as deps
 from normsmith.operators.decompose import (Decomposition, decompose, drop_dependents,
                                            lossless_check, project_distinct, rejoin, tag_tables)
-from normsmith.operators.store import (folder_database, export_jdbc, qualified, read_jdbc, read_tables,
-                                       store_tables, varchar_overflow)
+from normsmith.operators.normalize import normalize
+from normsmith.operators.repair import majority_facts
+from normsmith.operators.store import (export_jdbc, folder_database, qualified, read_jdbc, read_tables,
+                                       store_divided, store_tables, varchar_overflow)
 from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, fragments, spec, split_table
 from normsmith.sources import tables as src
 
@@ -72,27 +74,17 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
     stored fragment row tagged with ``table_name``.
     """
     database = database or folder_database("retail_bcnf", base_dir)
-    dataset, fd_spec = spec(spark, base_dir, spec_id)
-    lines = src.invoice_lines(spark, base_dir)
-    parts = decompose(lines, fd_spec.fds, "bcnf", split_columns=RETAIL_SPLIT)
-    split = retail_split(spark, base_dir)
-    report = deps.validate_fds(split, fd_spec.fds)
-    store_tables({"fd_report": report}, database)
-    for row in spark.table(qualified(database, "fd_report")).collect():
-        if row["violating_groups"]:
-            log.warning("dependency %s -> %s broken in %d determinant groups (%d rows)",
-                        row["determinant"], row["dependents"], row["violating_groups"],
-                        row["violating_rows"])
-    if parts.lost:
-        log.warning("dependencies no fragment holds: %s", parts.lost)
-    store_tables(parts.tables, database, buckets=invoice_buckets(spark, parts.schemas))
-    stored = read_tables(spark, database, parts.tables.keys())
-    store_tables({"lossless_report": lossless_check(split, stored)}, database)
+    _, fd_spec = spec(spark, base_dir, spec_id)
+    tagged = normalize(src.invoice_lines(spark, base_dir), fd_spec.fds, fd_spec.key, "bcnf",
+                       database=database, split_columns=RETAIL_SPLIT,
+                       buckets=lambda schemas: invoice_buckets(spark, schemas))
+    stored = read_tables(spark, database, retail_bcnf(spark, base_dir, spec_id).schemas)
+    store_tables({"lossless_report": lossless_check(retail_split(spark, base_dir), stored)}, database)
     check = spark.table(qualified(database, "lossless_report")).first()
     if check["missing_rows"] or check["spurious_rows"]:
         log.warning("rejoin differs from the split table: %d missing, %d spurious rows",
                     check["missing_rows"], check["spurious_rows"])
-    return tag_tables(stored, lines.columns)
+    return tagged
 
 
 # Invoices and revenue per country over the four fragments: the natural
@@ -207,9 +199,11 @@ CHECK_COLUMNS = ["table_name", "fd_no", "determinant", "dependents", "n_groups",
 
 
 def _checked(df: DataFrame, table_name: str, fds, keep) -> DataFrame:
-    """Redundancy aggregate of the dependencies numbered in ``keep``."""
-    measured = deps.fd_measures(df, fds).filter(F.col("fd_no").isin(list(keep)))
-    return measured.select(F.lit(table_name).alias("table_name"), *CHECK_COLUMNS[1:])
+    """Redundancy aggregate of the dependencies numbered in ``keep``, ascending."""
+    measured = deps.fd_measures(df, [fds[i - 1] for i in keep])
+    number = F.get(F.array(*map(F.lit, keep)).cast("array<int>"), F.col("fd_no") - 1)
+    return measured.withColumn("fd_no", number).select(
+        F.lit(table_name).alias("table_name"), *CHECK_COLUMNS[1:])
 
 
 def check_2nf(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,12 +263,26 @@ def quarantine_fd_violations(spark: SparkSession, base_dir: str,
     ``quarantined_lines``.  Returns all tagged rows read back."""
     database = database or folder_database("retail_quarantine", base_dir)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
-    tagged = deps.tag_violations(retail_split(spark, base_dir), fd_spec.fds)
-    store_tables({"tagged_lines": tagged}, database)
-    stored = spark.table(qualified(database, "tagged_lines"))
-    store_tables({"clean_lines": stored.filter(F.size("violated") == 0).drop("violated"),
-                  "quarantined_lines": stored.filter(F.size("violated") > 0)}, database)
-    return stored
+    split = retail_split(spark, base_dir)
+    store_tables({"broken_groups": deps.broken_groups(split, fd_spec.fds)}, database)
+    tagged = deps.tag_violations(split, fd_spec.fds,
+                                 broken=spark.table(qualified(database, "broken_groups")))
+    return store_divided(tagged, F.size("violated") == 0, database, "clean_lines", "quarantined_lines")
+
+
+def repair_fragments_job(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """One table for each declared dependency, with its determinant as a true
+    key: of contradicting facts, the one on most lines stays.  The others go to
+    tables ``given_up_1``, ``given_up_2``, ... with their numbers of lines."""
+    database = database or folder_database("retail_repaired", base_dir)
+    _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
+    split = retail_split(spark, base_dir)
+    names = []
+    for i, fd in enumerate(fd_spec.fds, 1):
+        kept, given_up = majority_facts(split, fd)
+        store_tables({f"table_{i}": kept, f"given_up_{i}": given_up}, database)
+        names.append(f"table_{i}")
+    return tag_tables(read_tables(spark, database, names), [*split.columns, "n_kept", "n_given_up"])
 
 
 def normalization_savings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -486,3 +494,22 @@ PRODUCT_PROJECTION_REFERENCE_SQL = "SELECT DISTINCT stock_code, description, uni
 LINES_WITHOUT_PRODUCT_FACTS_REFERENCE_SQL = """
 SELECT DISTINCT invoice_no, stock_code, quantity, invoice_date, customer_id, country FROM invoice_lines
 """
+
+
+def _majority_reference(n: int, lhs: list[str], rhs: list[str]) -> str:
+    x, order = ", ".join(lhs), ", ".join(f"{c} NULLS FIRST" for c in rhs)
+    columns = ", ".join(c if c in lhs + rhs else f"NULL::{t} AS {c}" for c, t in _TYPES.items())
+    known = " AND ".join(f"{c} IS NOT NULL" for c in lhs)
+    return f"""SELECT 'table_{n}' AS table_name, {columns}, c AS n_kept, (total - c)::BIGINT AS n_given_up
+FROM (SELECT *, sum(c) OVER (PARTITION BY {x}) AS total,
+             row_number() OVER (PARTITION BY {x} ORDER BY c DESC, {order}) AS place
+      FROM (SELECT {x}, {', '.join(rhs)}, count(*) AS c FROM split WHERE {known} GROUP BY ALL))
+WHERE place = 1"""
+
+
+REPAIRED_FRAGMENTS_REFERENCE_SQL = _SPLIT_REFERENCE + " UNION ALL ".join([
+    _majority_reference(1, ["stock_code"], ["description", "unit_price"]),
+    _majority_reference(2, ["customer_id"], ["country"]),
+    _majority_reference(3, ["invoice_no"], ["invoice_date", "customer_id"]),
+    _majority_reference(4, ["invoice_no", "stock_code"], ["quantity"]),
+])

@@ -43,6 +43,7 @@ CASES = [
     (changes.insert_lines, changes.INSERT_LINES_REFERENCE_SQL),
     (changes.update_line_quantities, changes.UPDATE_LINE_QUANTITIES_REFERENCE_SQL),
     (changes.delete_lines, changes.DELETE_LINES_REFERENCE_SQL),
+    (retail.repair_fragments_job, retail.REPAIRED_FRAGMENTS_REFERENCE_SQL),
     (changes.apply_line_changes, changes.APPLY_LINE_CHANGES_REFERENCE_SQL),
     (changes.apply_monthly_change_batches, changes.MONTHLY_BATCHES_REFERENCE_SQL),
     (changes.orphan_references, changes.ORPHAN_REFERENCES_REFERENCE_SQL),
@@ -77,7 +78,7 @@ ODD = [c for c in CASES if c[0] in (
     retail.validate_declared_fds, retail.quarantine_fd_violations, profiling.table_profile,
     profiling.dedupe_exact_rows, profiling.declared_key_violations, profiling.normalize_1nf,
     discovery.fd_discovery, discovery.candidate_keys, changes.apply_line_changes,
-    changes.apply_monthly_change_batches,
+    changes.apply_monthly_change_batches, retail.repair_fragments_job, retail.quarantine_fd_violations,
     fragment_sql.sql_aggregate_rollup_country_month, fragment_sql.sql_window_customer_invoice_gaps,
     enrollments.validate_enrollment_fds)]
 
