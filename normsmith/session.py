@@ -48,9 +48,8 @@ def build_session(master: str | None = None, app_name: str = "normsmith",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a folder under the
-    catalog warehouse is used and registered, since the warehouse is the
-    storage every executor already reaches.
+    A local session that names none gets a folder under its warehouse.  On a
+    cluster that may be one machine's own disk, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -58,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
