@@ -28,13 +28,13 @@ SET_ID = "set_id"
 SETS_PER_EXPANSION = 8
 
 
-def expand(df: DataFrame, n_sets: int, row_for_set) -> DataFrame:
-    """One output row per input row and set: ``row_for_set(i)`` gives the
-    struct for set ``i``; chunks of ``SETS_PER_EXPANSION`` are unioned."""
+def expand(df: DataFrame, n_sets: int, row_for_set, values=()) -> DataFrame:
+    """One output row per input row and set: the ``values`` columns and what
+    ``row_for_set(i)`` gives as the struct for set ``i``; chunks of ``SETS_PER_EXPANSION`` are unioned."""
     parts = []
     for start in range(0, n_sets, SETS_PER_EXPANSION):
         ids = range(start, min(start + SETS_PER_EXPANSION, n_sets))
-        parts.append(df.select(F.inline(F.array(*[row_for_set(i) for i in ids]))))
+        parts.append(df.select(*values, F.inline(F.array(*[row_for_set(i) for i in ids]))))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -13,13 +13,14 @@ only small per-set flags come back to the driver between levels.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
-from normsmith.operators.column_sets import (SET_ID, expand, key_name, set_fingerprint,
+from normsmith.operators.column_sets import (SET_ID, expand, hashable, key_name, set_fingerprint,
                                              set_label, tag_column_sets)
 
 PAIR_SCHEMA = "determinant string, dependent string"
@@ -74,6 +75,39 @@ def set_cardinalities(df: DataFrame, sets) -> dict[tuple[str, ...], int]:
     return {s: found.get(s, 0) for s in sets}
 
 
+def broken_columns(df: DataFrame, sets, sizes: dict[str, int],
+                   share: int = 64) -> dict[tuple[str, ...], set[str]]:
+    """For each column set, columns that it surely does not determine.
+
+    Looks at all rows of one value in ``share`` of the set's most varied column
+    (``sizes`` holds the distinct values of each column), so groups of rows equal on
+    the set stay whole. A column with two values in such a group is broken; others may
+    still be broken elsewhere. Most wrong candidates fall here at a small part of the
+    cost of an exact count.
+    """
+    cols = df.columns
+    sets = [tuple(ordered(s, cols)) for s in sets]
+    values = {c: f"v__{i}" for i, c in enumerate(cols)}
+    hashes = df.select(*[F.xxhash64(hashable(df, c), F.col(c).isNull()).alias(v)
+                         for c, v in values.items()])
+    parts = []
+    for c, v in values.items():
+        own = [i for i, s in enumerate(sets) if c == max(s, key=sizes.get)]
+        if own:
+            row = lambda k: F.struct(F.lit(own[k]).alias(SET_ID),
+                                     *[F.xxhash64(F.lit(salt), *[values[x] for x in sets[own[k]]])
+                                       .alias(f"h{salt}") for salt in (1, 2)])
+            parts.append(expand(hashes.where(F.pmod(v, F.lit(share)) == 0), len(own), row,
+                                list(values.values())))
+    broken = {s: set() for s in sets}
+    if parts:
+        groups = (reduce(DataFrame.unionByName, parts).groupBy(SET_ID, "h1", "h2")
+                  .agg(*[(F.min(v) < F.max(v)).alias(v) for v in values.values()]))
+        for r in groups.groupBy(SET_ID).agg(*[F.max(v).alias(v) for v in values.values()]).collect():
+            broken[sets[r[SET_ID]]] = {c for c, v in values.items() if r[v]}
+    return broken
+
+
 def closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
     """For each set (by position), the columns it determines in the rows;
     one small row per found pair reaches the driver."""
@@ -99,27 +133,23 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
     """``key_columns, key_size``: minimal column sets of up to ``max_size``
     columns on which no two distinct rows agree (nulls equal).
 
-    Sizes are searched in turn, skipping supersets of keys found.  A set is a
-    key when its distinct combinations number the distinct rows.  Counts come
-    from 128-bit fingerprints (``set_cardinalities``), of which no two of 10^15
-    different combinations are likely to agree.
+    Sizes are searched in turn, skipping supersets of keys found and sets that
+    ``broken_columns`` refutes.  A set is a key when its distinct combinations
+    number the distinct rows.  Counts come from 128-bit fingerprints
+    (``set_cardinalities``), of which no two of 10^15 different combinations are
+    likely to agree.
     """
     spark = df.sparkSession
-    cols = df.columns
-    n_rows = df.distinct().count()
+    cols = tuple(df.columns)
+    cards = set_cardinalities(df, [cols, *[(c,) for c in cols]])
+    n_rows = cards[cols]
+    sizes = {c: cards[(c,)] for c in cols}
     keys: list[tuple[str, ...]] = []
-    known: dict[frozenset, int] = {}
     for size in range(1, max_size + 1):
         sets = [s for s in combinations(cols, size) if not any(set(k) <= set(s) for k in keys)]
-        # A set has at most card(S - {c}) * card({c}) combinations; below the
-        # row count it cannot be a key, so it is not counted at all.
-        sets = [s for s in sets if size == 1 or min(
-            known.get(frozenset(s) - {c}, n_rows) * known.get(frozenset({c}), n_rows) for c in s) >= n_rows]
-        if not sets:
-            continue
-        cards = set_cardinalities(df, sets)
-        known.update({frozenset(s): n for s, n in cards.items()})
-        keys += [s for s in sets if cards[s] == n_rows]
+        broken = broken_columns(df, sets, sizes)
+        cards = set_cardinalities(df, [s for s in sets if not broken[s]])
+        keys += [s for s, n in cards.items() if n == n_rows]
     return spark.createDataFrame([(set_label(k), len(k)) for k in keys],
                                  "key_columns string, key_size int")
 
@@ -132,7 +162,7 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     distinct combinations (nulls as values), so the search needs only set
     cardinalities, computed a level at a time from 128-bit fingerprints.  A
     larger X is tried only for targets none of its proper subsets
-    determines, and never when a subset already determines every column.
+    determines, and only for those that ``broken_columns`` does not refute.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -143,6 +173,8 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
         for s, n in set_cardinalities(df, todo).items():
             cards[frozenset(s)] = n
 
+    need([(c,) for c in cols])
+    sizes = {c: cards[frozenset({c})] for c in cols}
     found: dict[tuple[str, ...], set[str]] = {}
     for size in range(1, max_lhs + 1):
         plans = []
@@ -153,6 +185,9 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
                     covered |= found.get(sub, set())
             if covered < set(cols):
                 plans.append((s, [c for c in cols if c not in covered]))
+        broken = broken_columns(df, [s for s, _ in plans], sizes)
+        plans = [(s, [a for a in wants if a not in broken[s]]) for s, wants in plans]
+        plans = [(s, wants) for s, wants in plans if wants]
         need([s for s, _ in plans])
         # X ∪ {A} has at least as many combinations as any subset of it; when
         # some {x, A} already outnumbers X, X -> A cannot hold and is not

@@ -22,3 +22,18 @@ def test_discovered_splits_are_lossless(spark, small_dir, form):
     assert (report.missing_rows, report.spurious_rows) == (0, 0)
     if form == "3nf":
         assert lost_dependencies(minimal_cover(fds, split.columns), list(parts.schemas.values())) == []
+
+
+def test_broken_columns_are_never_determined(spark):
+    from normsmith.operators.discovery import broken_columns, set_cardinalities
+    df = spark.range(3000).selectExpr("id % 50 as a", "id % 7 as b", "id % 50 div 2 as c",
+                                      "if(id % 3 = 0, null, id % 11) as d")
+    sizes = {c: df.select(c).distinct().count() for c in df.columns}
+    sets = [("a",), ("b",), ("a", "b"), ("b", "d"), ("c", "d")]
+    found = broken_columns(df, sets, sizes, share=4)
+    assert "c" not in found[("a",)] | found[("a", "b")] and "b" in found[("a",)]
+    for s, columns in found.items():
+        for c in columns:
+            both = tuple(x for x in df.columns if x in (*s, c))
+            cards = set_cardinalities(df, [s, both])
+            assert cards[both] > cards[s]
