@@ -59,10 +59,13 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others,
-    on components scaled to whole numbers."""
+    on components scaled to whole numbers. Vectors with a null, a NaN or an infinity
+    take no part."""
+    # Whole numbers have no NaN or infinity, so these are sorted out before scaling.
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     vectors = read_table(spark, base_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-        .alias("vector"))
+        "vec_id", F.when(finite, scaled).alias("vector"))
     return norm_buckets.top_products(vectors, F.col("vec_id") % 50 == 0)
 
 

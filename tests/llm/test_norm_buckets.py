@@ -55,3 +55,16 @@ def test_given_tables(spark, small_dir, odd_dir):
             x if x is None or not math.isfinite(x) else float(math.floor(256 * x)) for x in r.embedding])
             for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
         assert sorted(map(tuple, vector_neighbours(spark, folder).collect())) == expected(rows, 50)
+
+
+def test_vectors_that_are_not_finite_take_no_part(spark, scratch_dir):
+    rows = [(k, [k / 4, 1.0 - k, 0.5]) for k in range(1, 12)] + [(50, [1.0, -2.0, 3.0])]
+    bad = [[float("inf"), 0.0, 0.0], [0.0, float("-inf"), 0.0], [float("nan"), 900.0, 900.0],
+           [None, -900.0, 900.0]]
+    rows += [(20 + k, v) for k, v in enumerate(bad)] + [(100 + 50 * k, v) for k, v in enumerate(bad)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(
+        f"{scratch_dir}/embeddings.parquet")
+    scaled = [(k, [x if x is None or not math.isfinite(x) else float(math.floor(256 * x)) for x in v])
+              for k, v in rows]
+    found = sorted(map(tuple, vector_neighbours(spark, scratch_dir).collect()))
+    assert found == expected(scaled, 50) and len(found) == 5
