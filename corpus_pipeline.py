@@ -32,11 +32,17 @@ def first_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. A
-    document without an id stays only if none of its group has one."""
-    first = (simhash_index.near_duplicates(docs, words=3, max_bits=2)
-             .where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """Exactly one row of each group of near duplicates: the document with the
+    smallest id, or one without an id if none of the group has one. Repeated rows
+    are duplicates like any other."""
+    location = new_checkpoint_location(spark, "distinct_documents")
+    # Ids may repeat or be missing; a row is known by a number stored with it.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(location)
+    rows = spark.read.parquet(location)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = (simhash_index.near_duplicates(rows.select(key.alias("doc_id"), "text"), words=3, max_bits=2)
+             .where("doc_id = component_id").select("doc_id._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
