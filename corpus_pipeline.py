@@ -17,8 +17,11 @@ from normsmith.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognised language; missing language labels are filled in.
-    Texts that are empty or have no letters are rejected."""
+    Texts that are empty or have no letters are rejected. If no document has a label
+    to learn from, the others stay without one."""
     model = language_mixture.learn_languages(docs)
+    if not model.languages:  # letters as language_mixture.LETTER has them
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
     found = language_mixture.identify_languages(docs, model)
     return (found.where(F.col("lang_pred") != language_mixture.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
