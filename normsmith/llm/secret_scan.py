@@ -13,7 +13,8 @@ import base64
 import binascii
 import re
 import zlib
-from urllib.parse import unquote_to_bytes
+from bisect import bisect_left, bisect_right
+from urllib.parse import unquote, unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,6 +60,36 @@ def _readable(data: bytes) -> str | None:
     return text if text and text.translate(BREAKS).isprintable() else None
 
 
+def _without_unicode_escapes(text: str) -> str:
+    plain = UNICODE.sub(lambda x: chr(int(x[1], 16)), text)
+    return plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _unescaped(text: str):
+    """The whole text without its escapes, layer by layer, as a name may stand
+    outside the word that holds the escape. With each layer comes a function that
+    gives the span in ``text`` of a part that reaches beyond one such word."""
+    words = [m.span() for m in UNBROKEN.finditer(text) if URL.search(m[0]) or UNICODE.search(m[0])]
+    inner = [text[a:b] for a, b in words]
+    while any(URL.search(x) or UNICODE.search(x) for x in inner):
+        inner = [_without_unicode_escapes(unquote(x)) for x in inner]
+        parts, begins, ends, at, size = [], [], [], 0, 0
+        for (a, b), word in zip(words, inner):
+            parts += [text[at:a], word]
+            begins.append(size + a - at)
+            ends.append(begins[-1] + len(word))
+            at, size = b, ends[-1]
+
+        def place(start: int, end: int) -> tuple[int, int] | None:
+            first, last = bisect_right(ends, start), bisect_left(begins, end) - 1
+            if first > last or (begins[first] <= start and end <= ends[first]):
+                return None
+            return (words[first][0] - max(0, begins[first] - start),
+                    words[last][1] + max(0, end - ends[last]))
+
+        yield "".join([*parts, text[at:]]), place
+
+
 def _unfolded(text: str):
     """Span and decoded text of every encoded part."""
     if "%" in text or "\\u" in text:
@@ -66,8 +97,16 @@ def _unfolded(text: str):
             if URL.search(m[0]):
                 yield m.span(), _readable(unquote_to_bytes(m[0]))
             if UNICODE.search(m[0]):
-                plain = UNICODE.sub(lambda x: chr(int(x[1], 16)), m[0])
-                yield m.span(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+                yield m.span(), _without_unicode_escapes(m[0])
+        for layer, place in _unescaped(text):
+            for start, end, _ in secrets(layer):
+                if span := place(start, end):
+                    yield span, layer[start:end]
+    yield from _decoded(text)
+
+
+def _decoded(text: str):
+    """Span and decoded text of every base64 part."""
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
@@ -80,7 +119,8 @@ def _unfolded(text: str):
 
 def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """The secrets in plain sight, and those under layers of encoding, whose kind
-    is prefixed with ``decoded_`` and whose span is that of the encoded part."""
+    is prefixed with ``decoded_`` and whose span is that of the encoded part, with
+    the plain text around it that belongs to the secret."""
     text = text or ""
     plain = secrets(text)
     hidden = set()
