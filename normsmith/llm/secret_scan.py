@@ -14,6 +14,7 @@ import binascii
 import re
 import zlib
 from bisect import bisect_left, bisect_right
+from itertools import chain
 from urllib.parse import unquote, unquote_to_bytes
 
 import pyarrow as pa
@@ -33,6 +34,10 @@ UNBROKEN = re.compile(r"[^\s\"'<>]+")
 URL = re.compile(r"%[0-9A-Fa-f]{2}")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines of nothing but base64 after one that ends with it.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
+                     r"(?:[\t\x20]*+(?:\r\n?|\n)[\t\x20]*+[A-Za-z0-9+/_-]++(?=={0,2}[\t\x20]*+(?:[\r\n]|\Z)))++={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 BREAKS = dict.fromkeys(map(ord, "\t\n\r"), " ")
 # One encoded part may unfold to so many characters; larger ones are damaged or hostile.
 MOST_UNFOLDED = 1 << 24
@@ -102,17 +107,39 @@ def _unfolded(text: str):
             for start, end, _ in secrets(layer):
                 if span := place(start, end):
                     yield span, layer[start:end]
+            for (start, end), inner in _decoded(layer):
+                if span := place(start, end):
+                    yield span, inner
     yield from _decoded(text)
 
 
+def _wrapped(text: str):
+    """Span and joined lines of base64 that is wrapped: lines of one width and a
+    shorter last one. The first may also begin within a line of text."""
+    for m in WRAPPED.finditer(text):
+        lines = [(m.start() + x.start(), m.start() + x.end()) for x in LINE.finditer(m[0])]
+        width = [b - a for a, b in lines]
+        k = 0
+        while k < len(lines):
+            end = k + 1
+            while end < len(lines) and width[end] == width[k]:
+                end += 1
+            last = end + (end < len(lines) and width[end] < width[k])
+            for first in {k, max(0, k - 1)} if width[k] >= 16 else ():
+                if last - first > 1:
+                    yield ((lines[first][0], lines[last - 1][1]),
+                           "".join(text[a:b] for a, b in lines[first:last]))
+            k = end
+
+
 def _decoded(text: str):
-    """Span and decoded text of every base64 part."""
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
+    """Span and decoded text of every base64 part: each line, and wrapped lines as one."""
+    for span, part in chain(((m.span(), m[0]) for m in BASE64.finditer(text)), _wrapped(text)):
+        body = part.rstrip("=").replace("-", "+").replace("_", "/")
+        if len(body) % 4 == 1:  # no base64 ends so; the last letter is of the text around it
+            body = body[:-1]
         try:
-            yield m.span(), _readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+            yield span, _readable(base64.b64decode(body + "=" * (-len(body) % 4)))
         except binascii.Error:
             continue
 
