@@ -15,7 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from itertools import chain
-from urllib.parse import unquote, unquote_to_bytes
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,6 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
                      r"(?:[\t\x20]*+(?:\r\n?|\n)[\t\x20]*+[A-Za-z0-9+/_-]++(?=={0,2}[\t\x20]*+(?:[\r\n]|\Z)))++={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
-BREAKS = dict.fromkeys(map(ord, "\t\n\r"), " ")
 # One encoded part may unfold to so many characters; larger ones are damaged or hostile.
 MOST_UNFOLDED = 1 << 24
 
@@ -51,18 +50,15 @@ def secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
-def _readable(data: bytes) -> str | None:
-    """Decoded bytes as text, unpacked first if they are compressed."""
+def _readable(data: bytes) -> str:
+    """Decoded bytes as text, unpacked first if they are compressed. Secrets are
+    ASCII, so bytes that are no text do not hide them."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompressobj(47).decompress(data, MOST_UNFOLDED)
         except zlib.error:
             pass
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and text.translate(BREAKS).isprintable() else None
+    return data.decode("utf-8", "replace")
 
 
 def _without_unicode_escapes(text: str) -> str:
@@ -100,7 +96,7 @@ def _unfolded(text: str):
     if "%" in text or "\\u" in text:
         for m in UNBROKEN.finditer(text):
             if URL.search(m[0]):
-                yield m.span(), _readable(unquote_to_bytes(m[0]))
+                yield m.span(), unquote(m[0])
             if UNICODE.search(m[0]):
                 yield m.span(), _without_unicode_escapes(m[0])
         for layer, place in _unescaped(text):
