@@ -14,6 +14,7 @@ import binascii
 import re
 import zlib
 from bisect import bisect_left, bisect_right
+from hashlib import blake2b
 from itertools import chain
 from urllib.parse import unquote
 
@@ -38,8 +39,10 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
                      r"(?:[\t\x20]*+(?:\r\n?|\n)[\t\x20]*+[A-Za-z0-9+/_-]++(?=={0,2}[\t\x20]*+(?:[\r\n]|\Z)))++={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
-# One encoded part may unfold to so many characters; larger ones are damaged or hostile.
-MOST_UNFOLDED = 1 << 24
+# Compressed data are unpacked and scanned in pieces of about so many bytes.
+PIECE = 1 << 20
+# Up to the last byte that stands in no secret, escape or base64.
+WHOLE = re.compile(rb"(?s:.*)[^A-Za-z0-9+/_.=%\\:\"'\s-]")
 
 
 def secrets(text: str) -> list[tuple[int, int, str]]:
@@ -50,15 +53,34 @@ def secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
-def _readable(data: bytes) -> str:
-    """Decoded bytes as text, unpacked first if they are compressed. Secrets are
-    ASCII, so bytes that are no text do not hide them."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unpacked(data: bytes):
+    """Pieces of what compressed data hold, all members in turn; other data as they are."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        stream, rest = zlib.decompressobj(47), data
         try:
-            data = zlib.decompressobj(47).decompress(data, MOST_UNFOLDED)
+            while part := stream.decompress(rest, PIECE):
+                yield part
+                rest = stream.unconsumed_tail
         except zlib.error:
-            pass
-    return data.decode("utf-8", "replace")
+            break
+        if not stream.eof:
+            break
+        data = stream.unused_data.lstrip(b"\0")
+    if data:
+        yield data
+
+
+def _readable(data: bytes):
+    """Decoded bytes as texts, unpacked first if they are compressed. Secrets are
+    ASCII, so bytes that are no text do not hide them. Large data give several texts,
+    parted where no secret or encoded part can be cut."""
+    held = []
+    for part in _unpacked(data):
+        if held and (whole := WHOLE.match(held[-1])):
+            yield b"".join([*held[:-1], whole[0]]).decode("utf-8", "replace")
+            held = [held[-1][whole.end():]]
+        held.append(part)
+    yield b"".join(held).decode("utf-8", "replace")
 
 
 def _without_unicode_escapes(text: str) -> str:
@@ -103,9 +125,7 @@ def _unfolded(text: str):
             for start, end, _ in secrets(layer):
                 if span := place(start, end):
                     yield span, layer[start:end]
-            for (start, end), inner in _decoded(layer):
-                if span := place(start, end):
-                    yield span, inner
+            yield from _decoded(layer, place)
     yield from _decoded(text)
 
 
@@ -128,16 +148,21 @@ def _wrapped(text: str):
             k = end
 
 
-def _decoded(text: str):
-    """Span and decoded text of every base64 part: each line, and wrapped lines as one."""
+def _decoded(text: str, place=lambda start, end: (start, end)):
+    """Span and decoded texts of every base64 part that has a place: each line, and
+    wrapped lines as one."""
     for span, part in chain(((m.span(), m[0]) for m in BASE64.finditer(text)), _wrapped(text)):
+        if not (span := place(*span)):
+            continue
         body = part.rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:  # no base64 ends so; the last letter is of the text around it
             body = body[:-1]
         try:
-            yield span, _readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+            data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
+        for inner in _readable(data):
+            yield span, inner
 
 
 def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
@@ -148,14 +173,20 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int,
     plain = secrets(text)
     hidden = set()
     seen = set()
-    work = [(inner, span) for span, inner in _unfolded(text) if inner]
+    work = [(None, _unfolded(text))]  # one open piece of each layer, so few are held at a time
     while work:
-        piece, span = work.pop()
-        if (piece, span) in seen:
+        outer, parts = work[-1]
+        span, piece = next(parts, (None, None))
+        if piece is None:
+            work.pop()
+            continue
+        span = outer or span
+        key = (blake2b(piece.encode("utf-8", "surrogatepass"), digest_size=16).digest(), span)
+        if key in seen:
             continue
-        seen.add((piece, span))
+        seen.add(key)
         hidden |= {(*span, f"decoded_{kind}") for _, _, kind in secrets(piece)}
-        work += [(inner, span) for _, inner in _unfolded(piece) if inner]
+        work.append((span, _unfolded(piece)))
     order = lambda x: (x[0], KINDS.index(x[2].removeprefix("decoded_")), x[1])
     return plain, sorted(hidden, key=order)
 
