@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normsmith.llm import (bin_packing, chat_trees, language_mixture, license_scan, line_runs,
-                           norm_buckets, phrase_index, secret_scan, simhash_index, suffix_runs)
+from normsmith.llm import (bin_packing, chat_trees, filter_audit, language_mixture, license_scan,
+                           line_runs, norm_buckets, phrase_index, secret_scan, simhash_index,
+                           suffix_runs, whitening, zip_archives)
+from normsmith.session import new_checkpoint_location
 from normsmith.sources.tables import read_table
 
 
@@ -109,3 +111,40 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document without strings of 400 bytes that occur twice."""
     kept = suffix_runs.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in every order."""
+    flags = filter_audit.quality_flags(read_table(spark, base_dir, "documents"),
+                                       read_table(spark, base_dir, "labels"))
+    return filter_audit.audit_filters(flags, "ABCDE", ["good", "toxic"])
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the eight directions in which the vectors vary most, on
+    components scaled to whole numbers. ``deviation`` is its squared distance from the
+    mean, times the square of the number of vectors, which keeps it whole."""
+    scaled = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = (read_table(spark, base_dir, "embeddings").where(whitening.is_finite("embedding"))
+               .select("vec_id", scaled.alias("vector")))
+    model = whitening.fit_whitening(vectors)
+    done = whitening.whiten(vectors, model)
+    apart = F.zip_with("vector", F.array(*map(F.lit, model.sums)).cast("array<long>"),
+                       lambda x, total: (x * model.n - total) * (x * model.n - total))
+    explained = F.array(*[F.lit(float(e / model.total_variance)) for e in model.variances])
+    return (done.where("whitened IS NOT NULL")
+            .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
+                    F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened", explained.cast("array<double>")[F.col("place")].alias("explained"),
+                    F.lit(whitening.identity_error(done)).alias("identity_error")))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as its record in newly written archives describes it."""
+    archives = zip_archives.write_archives(read_table(spark, base_dir, "pages"),
+                                           new_checkpoint_location(spark, "archives"))
+    id = lambda name: F.nullif(F.replace(name, F.lit("urn:page:"), F.lit("")), F.lit("")).cast("long")
+    return zip_archives.read_archives(spark, archives, with_payload=False).select(
+        id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        id(F.col("refers_to")).alias("refers_to"))
