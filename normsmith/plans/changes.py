@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normsmith.operators import mutate
-from normsmith.operators.store import folder_database, qualified, replace_table, store_tables
+from normsmith.operators.decompose import tag_tables
+from normsmith.operators.parts import affected_rows, replace_parts, store_in_parts
+from normsmith.operators.store import folder_database, qualified, read_tables, store_tables
+from normsmith.plans.fragment_sql import sql_statement
+from normsmith.plans.retail import retail_bcnf
 from normsmith.session import new_checkpoint_location
 from normsmith.sources import tables as src
 
@@ -30,9 +34,7 @@ def _line_table(spark: SparkSession, base_dir: str, database: str | None, job: s
     if database and spark.catalog.tableExists(qualified(database, "table_4")):
         return f"{database}.table_4"
     database = database or folder_database(job, base_dir)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store_tables({"table_4": line_fragment(spark, base_dir)}, database,
-                 buckets={"table_4": (n, list(mutate.ADDRESS))})
+    store_in_parts(line_fragment(spark, base_dir), f"{database}.table_4", mutate.ADDRESS)
     for earlier in ("table_4__applied", "rejected_changes"):
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, earlier)}")
     return f"{database}.table_4"
@@ -54,16 +56,18 @@ def update_line_quantities(spark: SparkSession, base_dir: str,
                            database: str | None = None) -> DataFrame:
     """Stored lines with UPDATEs take the quantity of their last UPDATE."""
     table = _line_table(spark, base_dir, database, "lines_update")
-    new_rows = mutate.updated_lines(_read(spark, table), src.line_changes(spark, base_dir))
-    replace_table(spark, table, new_rows)
+    changes = src.line_changes(spark, base_dir)
+    rows, parts = affected_rows(spark, table, changes)
+    replace_parts(spark, table, parts, mutate.updated_lines(rows, changes))
     return _read(spark, table)
 
 
 def delete_lines(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Stored lines whose address has any DELETE are removed."""
     table = _line_table(spark, base_dir, database, "lines_delete")
-    new_rows = mutate.remaining_lines(_read(spark, table), src.line_changes(spark, base_dir))
-    replace_table(spark, table, new_rows)
+    changes = src.line_changes(spark, base_dir)
+    rows, parts = affected_rows(spark, table, changes)
+    replace_parts(spark, table, parts, mutate.remaining_lines(rows, changes))
     return _read(spark, table)
 
 
@@ -95,6 +99,38 @@ def apply_monthly_change_batches(spark: SparkSession, base_dir: str,
     return spark.createDataFrame(effects, "month string, n_added long, n_removed long, n_rows long")
 
 
+# A user's corrections of the stored fragments. Table ``deciding_changes`` has the last valid
+# change of every line.
+CORRECTIONS = [
+    "UPDATE table_1 SET unit_price = 0 WHERE unit_price IS NULL",
+    "DELETE FROM table_2 WHERE country NOT IN ('Netherlands', 'Norway')",
+    """MERGE INTO table_4 USING deciding_changes c
+       ON table_4.invoice_no = c.invoice_no AND table_4.stock_code = c.stock_code
+       WHEN MATCHED AND c.op = 'DELETE' THEN DELETE
+       WHEN MATCHED THEN UPDATE SET quantity = c.quantity
+       WHEN NOT MATCHED AND c.op <> 'DELETE' THEN
+         INSERT (invoice_no, stock_code, quantity) VALUES (c.invoice_no, c.stock_code, c.quantity)""",
+]
+
+
+def sql_changes_job(spark: SparkSession, base_dir: str, statements=tuple(CORRECTIONS),
+                    database: str | None = None) -> DataFrame:
+    """Store the fragments of the flat lines, carry out the UPDATE, DELETE and MERGE
+    statements that a user types, each stored before the next, and return all rows of
+    the fragments, tagged. The fragments of a ``database`` that the caller names are
+    changed as they are. A faulty statement raises its error and changes nothing."""
+    fragments = retail_bcnf(spark, base_dir)
+    if not (database and all(spark.catalog.tableExists(qualified(database, t)) for t in fragments.tables)):
+        database = database or folder_database("retail_sql_changes", base_dir)
+        store_tables({t: df for t, df in fragments.tables.items() if t != "table_4"}, database)
+        store_in_parts(fragments.tables["table_4"], f"{database}.table_4", mutate.ADDRESS)
+    valid = mutate.clean_changes(src.line_changes(spark, base_dir)).where("reason IS NULL")
+    store_tables({"deciding_changes": mutate.last_change_per_address(valid)}, database)
+    for text in statements:
+        sql_statement(spark, text, database)
+    return tag_tables(read_tables(spark, database, fragments.tables), fragments.columns)
+
+
 def orphan_references(spark: SparkSession, base_dir: str,
                       database: str | None = None) -> DataFrame:
     """Lines after the changes whose product or invoice the flat table never
@@ -185,3 +221,26 @@ SELECT strftime(s.m, '%Y-%m') AS month,
        (SELECT count(*) FROM tables t WHERE t.m = s.m) AS n_rows
 FROM steps s
 """
+
+# The fragments after ``CORRECTIONS``; rows of ``table_4`` that become equal stay apart.
+SQL_CHANGES_REFERENCE_SQL = _CLEAN_CHANGES + """,
+last AS (SELECT invoice_no, stock_code, arg_max(op, (changed_at, change_id)) AS op,
+                arg_max(quantity, (changed_at, change_id)) AS q
+         FROM valid GROUP BY invoice_no, stock_code),
+split AS (SELECT * EXCLUDE (country), trim(tok, ' ') AS country
+          FROM invoice_lines, unnest(coalesce(string_split(country, ','), [NULL])) AS u(tok)),
+lines AS (
+  SELECT b.invoice_no, b.stock_code, CASE WHEN l.op IS NULL THEN b.quantity ELSE l.q END AS quantity
+  FROM base b LEFT JOIN last l ON b.invoice_no = l.invoice_no AND b.stock_code = l.stock_code
+  WHERE l.op IS NULL OR l.op <> 'DELETE'
+  UNION ALL
+  SELECT invoice_no, stock_code, q FROM last l WHERE op <> 'DELETE' AND NOT EXISTS (
+    SELECT 1 FROM base b WHERE b.invoice_no = l.invoice_no AND b.stock_code = l.stock_code))
+SELECT table_name, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+FROM (SELECT 'table_1' AS table_name, stock_code, description, coalesce(unit_price, 0) AS unit_price
+      FROM (SELECT DISTINCT stock_code, description, unit_price FROM split)
+      UNION ALL BY NAME SELECT DISTINCT 'table_2' AS table_name, customer_id, country FROM split
+                        WHERE country IN ('Netherlands', 'Norway') OR country IS NULL
+      UNION ALL BY NAME SELECT DISTINCT 'table_3' AS table_name, invoice_no, invoice_date, customer_id FROM split
+      UNION ALL BY NAME SELECT 'table_4' AS table_name, * FROM lines)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normsmith.operators.store import folder_database, quote
+from normsmith.operators.typed_changes import change_by_text
 from normsmith.session import new_checkpoint_location
 from normsmith.plans.retail import retail_bcnf, run_on_fragments, store_retail_fragments
 
@@ -203,10 +204,15 @@ def sql_query(spark: SparkSession, text: str, database: str | None = None, args=
 
 
 def sql_statement(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
-    """Run a non-query statement (CREATE TABLE AS, CREATE VIEW, ALTER TABLE
-    ADD COLUMNS / RENAME TO, TRUNCATE, DROP, INSERT) and return Spark's
-    result frame; errors raise."""
-    return _in_database(spark, database, lambda: spark.sql(text))
+    """Run a non-query statement and return Spark's result frame; errors raise.
+
+    ``UPDATE``, ``DELETE``, ``MERGE`` and ``INSERT`` change stored tables and are
+    written when the call returns (see ``typed_changes``). Others, such as CREATE TABLE
+    AS, CREATE VIEW, ALTER TABLE, TRUNCATE and DROP, are Spark's own."""
+    def run() -> DataFrame:
+        return spark.range(0).select() if change_by_text(spark, text) else spark.sql(text)
+
+    return _in_database(spark, database, run)
 
 
 # A user's exploratory query over stored fragments: the units sold of every

@@ -47,6 +47,7 @@ CASES = [
     (changes.apply_line_changes, changes.APPLY_LINE_CHANGES_REFERENCE_SQL),
     (changes.apply_monthly_change_batches, changes.MONTHLY_BATCHES_REFERENCE_SQL),
     (changes.orphan_references, changes.ORPHAN_REFERENCES_REFERENCE_SQL),
+    (changes.sql_changes_job, changes.SQL_CHANGES_REFERENCE_SQL),
     (fragment_sql.sql_filter_products, fragment_sql.PRODUCT_FILTER_REFERENCE_SQL),
     (fragment_sql.sql_join_customer_spend, fragment_sql.CUSTOMER_SPEND_REFERENCE_SQL),
     (fragment_sql.sql_subquery_unsold_products, fragment_sql.UNSOLD_PRODUCTS_REFERENCE_SQL),
