@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from normsmith import fds as fdmath
 from normsmith.fds import FD
 from normsmith.functions.tokens import split_tokens
+from normsmith.operators.store import quote
 
 FORMS = ("2nf", "3nf", "bcnf")
 
@@ -132,66 +133,55 @@ def rejoin(tables: dict[str, DataFrame], columns) -> DataFrame:
     return joined.select(*[c for c in columns if c in joined.columns])
 
 
-def _join_tree(tables: dict[str, DataFrame]):
-    """The join order of ``rejoin`` as a tree: for each fragment after the
-    first, the single earlier fragment holding all columns it shares with
-    what is joined so far.  None when the fragments do not form such a
-    tree (then the join must be materialised to be counted)."""
-    items = list(tables.items())
-    order = [items[-1]]
-    pending = items[:-1]
-    parent: dict[str, tuple[str, list[str]]] = {}
-    while pending:
-        have = {c for _, t in order for c in t.columns}
-        idx = next((i for i, (_, t) in enumerate(pending) if have & set(t.columns)), None)
-        if idx is None:
-            return None
-        name, frag = pending.pop(idx)
-        shared = [c for c in frag.columns if c in have]
-        holder = next((n for n, t in order if set(shared) <= set(t.columns)), None)
-        if holder is None:
-            return None
-        parent[name] = (holder, shared)
-        order.append((name, frag))
-    return order, parent
+def _same(left: str, right: str, columns):
+    return reduce(lambda a, b: a & b, [_col(left, c).eqNullSafe(_col(right, c)) for c in columns])
+
+
+def _weighted_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Natural join of two frames with weights ``__w``, which are multiplied."""
+    shared = [c for c in left.columns if c in right.columns and c != "__w"]
+    extra = [c for c in right.columns if c not in left.columns]
+    return left.alias("l").join(right.alias("r"), _same("l", "r", shared)).select(
+        *[_col("l", c) for c in left.columns if c != "__w"], *[_col("r", c) for c in extra],
+        (F.col("l.__w") * F.col("r.__w")).cast("decimal(38,0)").alias("__w"))
+
+
+def _join_size(left: DataFrame, right: DataFrame) -> int:
+    """The number of rows that ``_weighted_join`` would give, from counts per shared value."""
+    shared = [quote(c) for c in left.columns if c in right.columns and c != "__w"]
+    counts = [t.groupBy(*shared).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("__w")) for t in (left, right)]
+    return _weighted_join(*counts).agg(F.sum("__w")).first()[0] or 0
 
 
 def rejoin_count(tables: dict[str, DataFrame]):
-    """Rows of the natural join of the fragments, counted without building
-    it (a column holding one value: ``n``), or None when the fragments do not
-    form a join tree.
-
-    Counting runs from the leaves up: a fragment's rows are weighted by the
-    product of its children's weights for the row's shared values, then
-    summed per value of the columns it shares with its parent.  Each step
-    is a grouped aggregation and an equi-join on a fragment's own keys, so
-    the work grows with the fragments, not with the (possibly much larger)
-    join.  Weights are decimals, so large products cannot overflow.
+    """Rows of the natural join of the fragments, counted without building it (a column
+    holding one value: ``n``), or None when some fragments share no column with the rest.
+
+    A column that no other fragment has is dropped and its rows are counted in a weight.
+    A fragment whose remaining columns all lie in another one passes its weights on to it.
+    Each step is a grouped aggregation or an equi-join on a fragment's own columns, so the
+    work grows with the fragments, not with the (possibly much larger) join. Fragments that refer
+    to each other in a circle have no such order: then the two whose join is smallest
+    become one, which breaks the circle. Weights are decimals, so large products cannot overflow.
     """
-    tree = _join_tree(tables)
-    if tree is None:
-        return None
-    order, parent = tree
-    children: dict[str, list[str]] = {}
-    for child, (holder, _) in parent.items():
-        children.setdefault(holder, []).append(child)
-    weights: dict[str, DataFrame] = {}
-    for name, frag in reversed(order):
-        rows = frag.withColumn("__w", F.lit(1).cast("decimal(38,0)"))
-        for i, child in enumerate(children.get(name, [])):
-            shared = parent[child][1]
-            w = weights[child].withColumnRenamed("__w", f"__c{i}").alias("c")
-            cond = reduce(lambda a, b: a & b, [_col("r", c).eqNullSafe(_col("c", c)) for c in shared])
-            rows = (rows.alias("r").join(w, cond, "inner")
-                    .select(*[_col("r", c) for c in rows.columns],
-                            (F.col("r.__w") * F.col(f"c.__c{i}")).cast("decimal(38,0)").alias("__w2"))
-                    .drop("__w").withColumnRenamed("__w2", "__w"))
-        if name in parent:
-            keys = parent[name][1]
-            weights[name] = rows.groupBy(*keys).agg(F.sum("__w").cast("decimal(38,0)").alias("__w"))
-        else:
-            return rows.agg(F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"))
-    return None
+    left = [t.withColumn("__w", F.lit(1).cast("decimal(38,0)")) for t in tables.values()]
+    columns = lambda t: set(t.columns) - {"__w"}
+    while len(left) > 1:
+        for i, t in enumerate(left):
+            others = set().union(*[columns(o) for o in left if o is not t])
+            shared = [c for c in t.columns if c in others]
+            if not shared:
+                return None
+            if len(shared) < len(columns(t)):
+                left[i] = t.groupBy(*map(quote, shared)).agg(F.sum("__w").cast("decimal(38,0)").alias("__w"))
+        pair = next(((i, j) for i, t in enumerate(left) for j, o in enumerate(left)
+                     if i != j and columns(t) <= columns(o)), None)
+        if pair is None:
+            pairs = [(i, j) for i, t in enumerate(left) for j, o in enumerate(left[:i]) if columns(t) & columns(o)]
+            pair = min(pairs, key=lambda p: _join_size(left[p[0]], left[p[1]]))
+        joined = _weighted_join(left[pair[1]], left[pair[0]])
+        left = [t for k, t in enumerate(left) if k not in pair] + [joined]
+    return left[0].agg(F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def lossless_check(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -209,7 +199,7 @@ def lossless_check(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     distinct_source = source.distinct()
     counted = rejoin_count(tables)
     if counted is None:
-        return _lossless_by_join(source, tables)
+        raise ValueError("fragments share no column with the rest; no lossless join exists")
     present = distinct_source
     for name, frag in tables.items():
         fcols = frag.columns
@@ -223,20 +213,3 @@ def lossless_check(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return source.sparkSession.range(1).select(
         total.alias("source_rows"), joined.alias("rejoined_rows"),
         (total - kept).alias("missing_rows"), (joined - kept).alias("spurious_rows"))
-
-
-def _lossless_by_join(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """``lossless_check`` by building the join, for fragments that do not
-    form a join tree."""
-    cols = source.columns
-    src = source.distinct().withColumn("__in_source", F.lit(True)).alias("s")
-    back = rejoin(tables, cols).withColumn("__in_join", F.lit(True)).alias("j")
-    cond = reduce(lambda a, b: a & b, [_col("s", c).eqNullSafe(_col("j", c)) for c in cols])
-    both = src.join(back, cond, "full_outer")
-    s, j = F.col("__in_source").isNotNull(), F.col("__in_join").isNotNull()
-    return both.agg(
-        F.count_if(s).alias("source_rows"),
-        F.count_if(j).alias("rejoined_rows"),
-        F.count_if(s & ~j).alias("missing_rows"),
-        F.count_if(j & ~s).alias("spurious_rows"),
-    )

@@ -35,16 +35,14 @@ def _fd_sets(df: DataFrame, fds) -> tuple[list[FD], list[list[str]], list[list[s
     return fds, lhs_sets, full_sets
 
 
-def fact_counts(df: DataFrame, fds) -> DataFrame:
-    """Rows per distinct ``(X, Y)`` fact of each dependency: ``set_id``,
-    fingerprints ``x1, x2`` of the X values and ``y1, y2`` of the Y values,
-    and ``c``.
+def fact_rows(df: DataFrame, fds, values=()) -> DataFrame:
+    """One row per row and dependency: ``set_id`` (0-based), fingerprints ``x1, x2`` of the X
+    values and ``y1, y2`` of the Y values, and the ``values`` columns unchanged.
 
-    Facts are keyed by 128-bit fingerprints (``set_fingerprint``) rather
+    Facts are known by 128-bit fingerprints (``set_fingerprint``) rather
     than the values themselves, so a row costs the same to shuffle whatever
     its text columns hold; two different facts share a fingerprint with odds
-    near 2^-128.  Also usable on a stream, where its state is one count per
-    fact.
+    near 2^-128.
     """
     fds, lhs_sets, _ = _fd_sets(df, fds)
     rhs_sets = [ordered(fd.rhs, df.columns) for fd in fds]
@@ -55,8 +53,13 @@ def fact_counts(df: DataFrame, fds) -> DataFrame:
         return F.struct(F.lit(i).alias(SET_ID), x1.alias("x1"), x2.alias("x2"),
                         y1.alias("y1"), y2.alias("y2"))
 
-    return (expand(df, len(fds), row_for_set)
-            .groupBy(SET_ID, "x1", "x2", "y1", "y2").agg(F.count(F.lit(1)).alias("c")))
+    return expand(df, len(fds), row_for_set, values)
+
+
+def fact_counts(df: DataFrame, fds) -> DataFrame:
+    """``fact_rows`` counted: rows ``c`` per distinct fact. Also usable on a stream,
+    where its state is one count per fact."""
+    return fact_rows(df, fds).groupBy(SET_ID, "x1", "x2", "y1", "y2").agg(F.count(F.lit(1)).alias("c"))
 
 
 def determinant_groups(df: DataFrame, fds, facts: DataFrame | None = None) -> DataFrame:

@@ -115,6 +115,24 @@ def store_divided(df: DataFrame, condition: Column, database: str, when_true: st
     return parts[0].unionByName(parts[1])
 
 
+def replace_groups(spark: SparkSession, table: str, rows: DataFrame, group: str) -> None:
+    """Add ``rows`` to ``table`` (``db.name``), which is divided by the column ``group``, its
+    last. Groups that ``rows`` has are replaced; no other group is read or written."""
+    database, name = table.split(".", 1)
+    target = qualified(database, name)
+    if not spark.catalog.tableExists(target):
+        (rows.write.partitionBy(group).format("parquet")
+         .option("path", table_location(spark, database, name)).saveAsTable(target))
+    else:
+        setting = "spark.sql.sources.partitionOverwriteMode"  # tables take it from the session only
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "dynamic")
+        try:
+            rows.write.insertInto(target, overwrite=True)
+        finally:
+            spark.conf.set(setting, before)
+
+
 def read_tables(spark: SparkSession, database: str, names) -> dict[str, DataFrame]:
     return {n: spark.table(qualified(database, n)) for n in names}
 

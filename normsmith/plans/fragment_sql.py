@@ -185,6 +185,68 @@ def sql_scalars_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lazy(spark, base_dir, INVOICE_DATE_PARTS_SQL)
 
 
+# What each customer's invoices of a month hold: invoice numbers (kind 1) and products
+# (kind 2), each once. Products are known by a number.
+CUSTOMER_FACTS_SQL = """
+SELECT DISTINCT t3.customer_id, date_format({time}, 'yyyy-MM') AS month, f.kind, f.id
+FROM table_3 t3 JOIN table_4 t4 ON t3.invoice_no = t4.invoice_no
+JOIN codes c ON t4.stock_code <=> c.stock_code
+LATERAL VIEW explode(array(named_struct('kind', 1, 'id', t3.invoice_no),
+                           named_struct('kind', 2, 'id', IF(c.stock_code IS NULL, NULL, c.id)))) x AS f
+""".format(time=parsed_time_sql("t3.invoice_date"))
+
+# Facts of guests are many and each counts in every guest country, so they become bitmaps first.
+COUNTRY_BITMAPS_SQL = """
+WITH named AS (
+  SELECT t2.country, f.month, f.kind, f.id FROM facts f JOIN table_2 t2 ON f.customer_id = t2.customer_id
+  UNION ALL
+  SELECT t2.country, m.month, 3, m.customer_id
+  FROM (SELECT DISTINCT customer_id, month FROM facts WHERE customer_id IS NOT NULL) m
+  JOIN table_2 t2 ON m.customer_id = t2.customer_id),
+guests AS (
+  SELECT customer_id, month, kind, bitmap_bucket_number(id) AS bucket,
+         bitmap_construct_agg(bitmap_bit_position(id)) AS bits
+  FROM facts WHERE customer_id IS NULL GROUP BY customer_id, month, kind, bitmap_bucket_number(id))
+SELECT country, month, kind, bitmap_bucket_number(id) AS bucket, bitmap_construct_agg(bitmap_bit_position(id)) AS bits
+FROM named GROUP BY country, month, kind, bitmap_bucket_number(id)
+UNION ALL
+SELECT t2.country, g.month, g.kind, g.bucket, g.bits
+FROM guests g JOIN table_2 t2 ON g.customer_id <=> t2.customer_id
+"""
+
+# Bitmaps of a level are merged into those of the next, so every level counts exactly.
+DISTINCT_COUNTS_SQL = """
+WITH months AS (SELECT country, month, kind, bucket, bitmap_or_agg(bits) AS bits
+                FROM bitmaps GROUP BY country, month, kind, bucket),
+countries AS (SELECT country, kind, bucket, bitmap_or_agg(bits) AS bits FROM months GROUP BY country, kind, bucket),
+total AS (SELECT kind, bucket, bitmap_or_agg(bits) AS bits FROM countries GROUP BY kind, bucket),
+levels AS (SELECT 0 AS level, country, month, kind, bits FROM months
+           UNION ALL SELECT 1, country, NULL, kind, bits FROM countries
+           UNION ALL SELECT 2, NULL, NULL, kind, bits FROM total
+           UNION ALL SELECT 2, NULL, NULL, 0, NULL)
+SELECT level, country, month,
+       coalesce(sum(bitmap_count(bits)) FILTER (WHERE kind = 1), 0) AS n_invoices,
+       coalesce(sum(bitmap_count(bits)) FILTER (WHERE kind = 3), 0) AS n_customers,
+       coalesce(sum(bitmap_count(bits)) FILTER (WHERE kind = 2), 0) AS n_products
+FROM levels GROUP BY level, country, month
+"""
+
+
+def sql_distinct_counts_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct invoices, customers and products of the joined fragments per country and
+    month (level 0), per country (1) and in total (2), exact on every level."""
+    tables = retail_bcnf(spark, base_dir).tables
+    path = new_checkpoint_location(spark, "distinct_counts")
+    (tables["table_1"].select("stock_code").distinct().withColumn("id", F.monotonically_increasing_id() + 1)
+     .write.parquet(f"{path}/codes"))  # stored, so that a product keeps its number
+    facts = run_on_fragments(spark, {**tables, "codes": spark.read.parquet(f"{path}/codes")}, CUSTOMER_FACTS_SQL)
+    facts.write.parquet(f"{path}/facts")
+    bitmaps = run_on_fragments(spark, {"table_2": tables["table_2"], "facts": spark.read.parquet(f"{path}/facts")},
+                               COUNTRY_BITMAPS_SQL)
+    bitmaps.write.parquet(f"{path}/bitmaps")
+    return run_on_fragments(spark, {"bitmaps": spark.read.parquet(f"{path}/bitmaps")}, DISTINCT_COUNTS_SQL)
+
+
 def _in_database(spark: SparkSession, database: str | None, run) -> DataFrame:
     """Run with another current database, then go back to the session's own."""
     before = spark.catalog.currentDatabase()
@@ -342,3 +404,16 @@ SELECT DISTINCT t4.stock_code FROM t4 JOIN t3 USING (invoice_no) WHERE year(t3.t
 INVOICE_DATE_PARTS_REFERENCE_SQL = _FRAGMENTS_REFERENCE + """
 SELECT DISTINCT invoice_date, ts AS invoice_time, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour FROM t3
 """
+
+DISTINCT_COUNTS_REFERENCE_SQL = _FRAGMENTS_REFERENCE + """,
+j AS (SELECT t2.country, strftime(t3.ts, '%Y-%m') AS month, t4.invoice_no, t3.customer_id, t4.stock_code
+      FROM t4 JOIN t3 ON t4.invoice_no IS NOT DISTINCT FROM t3.invoice_no
+              JOIN t2 ON t3.customer_id IS NOT DISTINCT FROM t2.customer_id)
+SELECT 0 AS level, country, month, count(DISTINCT invoice_no) AS n_invoices,
+       count(DISTINCT customer_id) AS n_customers, count(DISTINCT stock_code) AS n_products
+FROM j GROUP BY country, month
+UNION ALL SELECT 1, country, NULL, count(DISTINCT invoice_no), count(DISTINCT customer_id), count(DISTINCT stock_code)
+FROM j GROUP BY country
+UNION ALL SELECT 2, NULL, NULL, count(DISTINCT invoice_no), count(DISTINCT customer_id), count(DISTINCT stock_code)
+FROM j
+"""

@@ -125,16 +125,30 @@ def test_discovery_matches_brute_force(spark):
                 assert approx[(x, a)] == pytest.approx(brute_measures(rows, cols, FD.of(x, a))["g3"])
 
 
+def built_check(df, tables):
+    """The lossless check by building the join."""
+    source, joined = set(map(tuple, df.collect())), set(map(tuple, rejoin(tables, df.columns).collect()))
+    return (len(source), len(joined), len(source - joined), len(joined - source))
+
+
 def test_counted_check_matches_built_join_when_a_fragment_loses_rows(spark):
-    from normsmith.operators.decompose import _lossless_by_join, rejoin_count
     rows = [(1, "a", "x", 10), (1, "a", "y", 11), (2, "b", "x", 12), (3, None, None, 13), (3, None, None, 13)]
     df = spark.createDataFrame(rows, "k int, v string, w string, q int")
     parts = decompose(df, [FD.of("k", "v"), FD.of("v", "w")], "bcnf")
     tables = dict(parts.tables)
     first = next(iter(tables))
     tables[first] = tables[first].filter("k IS NULL OR k <> 2")
-    counted = lossless_check(df, tables).first().asDict()
-    built = _lossless_by_join(df, tables).first().asDict()
-    assert counted == built
-    assert counted["missing_rows"] > 0
-    assert rejoin_count(tables).first().n == rejoin(tables, df.columns).count()
+    assert tuple(lossless_check(df, tables).first()) == built_check(df, tables)
+    assert built_check(df, tables)[2] > 0
+
+
+@pytest.mark.parametrize("split", [
+    ["a b", "b c", "c a d"], ["a b", "b c", "c d", "d a"], ["a b c", "b c d", "a d", "e a"],
+    ["a b e", "b c e", "a c"], ["a b c d e", "a b"]])
+def test_circular_splits(spark, split):
+    rng = random.Random(len(split[0]))
+    rows = [tuple(rng.choice([None, 1, 2, 3]) for _ in "abcde") for _ in range(25)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int").select(
+        *sorted(set("".join(split)) - {" "}))
+    tables = {f"t{i}": df.select(*columns.split()).distinct() for i, columns in enumerate(split)}
+    assert tuple(lossless_check(df, tables).first()) == built_check(df, tables)
