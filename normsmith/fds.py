@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from collections.abc import Iterator
-from itertools import combinations
 
 
 @dataclass(frozen=True)
@@ -104,12 +103,43 @@ def candidate_keys(columns, fds) -> list[tuple[str, ...]]:
     return [tuple(ordered(k, columns)) for k in sorted(keys, key=lambda k: (len(k), place(k)))]
 
 
+def smallest_part(attrs, goal, columns, fds) -> tuple[str, ...]:
+    """``attrs`` without every column, later ones first, that it doesn't need to
+    determine ``goal``."""
+    kept = ordered(attrs, columns)
+    for c in reversed(list(kept)):
+        rest = [x for x in kept if x != c]
+        if set(goal) <= closure(rest, fds):
+            kept = rest
+    return tuple(kept)
+
+
+def in_some_key(part, columns, fds) -> bool:
+    """Whether a candidate key holds all columns of ``part``, found without listing the keys.
+
+    A superkey that needs each column of ``part`` can be reduced to such a key. If other
+    columns determine one of them, every such superkey lacks some of those others."""
+    part, seen = set(part), set()
+
+    def search(attrs: frozenset[str]) -> bool:
+        if attrs in seen or not is_superkey(attrs, columns, fds):
+            return False
+        seen.add(attrs)
+        for c in ordered(part, columns):
+            if c in closure(attrs - {c}, fds):
+                cause = set(smallest_part(attrs - {c}, [c], columns, fds))
+                return any(search(attrs - {x}) for x in ordered(cause - part, columns))
+        return True
+
+    return search(frozenset(columns))
+
+
 def project_fds(fds, columns) -> Iterator[FD]:
     """Dependencies that hold on a fragment with ``columns``.
 
     Declared dependencies that lie inside the fragment come first, in
-    declared order; then every other subset whose closure adds fragment
-    columns (implied dependencies a fragment can still break).
+    declared order; then every other smallest subset that determines a fragment
+    column (implied dependencies a fragment can still break), by size and column order.
     """
     cols = list(columns)
     inside = set(cols)
@@ -120,16 +150,23 @@ def project_fds(fds, columns) -> Iterator[FD]:
             if rhs:
                 yield FD(tuple(ordered(fd.lhs, cols)), tuple(rhs))
                 seen.add(frozenset(fd.lhs))
-    if not any(c in closure(inside - {c}, fds) for c in cols):
-        return
-    left = [c for c in cols if any(c in fd.lhs for fd in fds)]
-    for size in range(1, len(left) + 1):
-        for lhs in combinations(left, size):
-            if frozenset(lhs) in seen:
-                continue
-            rhs = [c for c in ordered(closure(lhs, fds), cols) if c not in lhs]
-            if rhs:
-                yield FD(tuple(lhs), tuple(rhs))
+    implied = {lhs for c in cols for lhs in _determinants(c, cols, fds)}
+    place = {c: i for i, c in enumerate(cols)}
+    for lhs in sorted(implied, key=lambda lhs: (len(lhs), [place[c] for c in lhs])):
+        if frozenset(lhs) not in seen:
+            yield FD(lhs, tuple(c for c in ordered(closure(lhs, fds), cols) if c not in lhs))
+
+
+def _determinants(column: str, columns, fds) -> set[tuple[str, ...]]:
+    """Every smallest set of other ``columns`` that determines ``column``."""
+    found: set[tuple[str, ...]] = set()
+    trials, seen = [frozenset(columns) - {column}], set()
+    for attrs in trials:  # grows: another set must lack a column of each that was found
+        if attrs not in seen and column in closure(attrs, fds):
+            found.add(part := smallest_part(attrs, [column], columns, fds))
+            trials += [attrs - {c} for c in part]
+        seen.add(attrs)
+    return found
 
 
 def minimal_cover(fds, columns) -> list[FD]:
@@ -187,32 +224,38 @@ def bcnf_schemas(columns, fds) -> list[tuple[str, ...]]:
     return out
 
 
+def is_part_of_key(attrs, columns, fds) -> bool:
+    """Whether ``attrs`` is a proper part of some candidate key."""
+    return not is_superkey(attrs, columns, fds) and in_some_key(attrs, columns, fds)
+
+
 def second_nf_schemas(columns, fds) -> list[tuple[str, ...]]:
     """Move everything each part of a key determines into its own fragment.
 
-    Parts are the declared left sides that are proper subsets of a candidate
-    key, in declared order, then other such subsets by size.  Each fragment
-    holds the part and the non-prime columns of its closure; the key table,
-    holding every column not moved, comes last.
+    Parts are the declared left sides that are proper parts of a candidate key, in
+    declared order, then the smallest parts of a key that determine further columns. Each
+    fragment holds the part and those columns outside all keys that it determines and no
+    smaller part does; the key table, holding every column not moved, comes last.
     """
     columns = list(columns)
-    keys = candidate_keys(columns, fds)
-    prime = {c for k in keys for c in k}
+    key = smallest_part(columns, columns, columns, fds)
+    others = [c for c in columns if not in_some_key([c], columns, fds)]
     parts: list[tuple[str, ...]] = []
     for fd in fds:
         lhs = tuple(ordered(fd.lhs, columns))
-        if any(set(lhs) < set(k) for k in keys) and lhs not in parts:
+        if lhs not in parts and is_part_of_key(lhs, columns, fds):
             parts.append(lhs)
-    for k in keys:
-        left = [c for c in k if any(c in fd.lhs for fd in fds)]
-        for size in range(1, len(left) + 1):
-            for sub in combinations(left, size):
-                if sub not in parts and len(sub) < len(k):
-                    parts.append(sub)
+    for c in others:
+        part = smallest_part(key, [c], columns, fds)
+        if len(part) < len(key) and not any(c in closure(p, fds) for p in parts):
+            parts.append(part)
     frags: list[tuple[str, ...]] = []
     moved: set[str] = set()
-    for part in parts:
-        dep = [c for c in ordered(closure(part, fds), columns) if c not in prime]
+    for i, part in enumerate(parts):
+        found = closure(part, fds)
+        elsewhere = set().union(*[closure(p, fds) for k, p in enumerate(parts)
+                                  if set(p) < set(part) or k < i and closure(p, fds) == found])
+        dep = [c for c in others if c in found and c not in elsewhere]
         if dep:
             frags.append(tuple(ordered(set(part) | set(dep), columns)))
             moved |= set(dep)
@@ -230,9 +273,8 @@ def third_nf_schemas(columns, fds) -> list[tuple[str, ...]]:
     for fd in cover:
         groups.setdefault(fd.lhs, []).extend(fd.rhs)
     frags = [tuple(ordered(set(lhs) | set(rhs), columns)) for lhs, rhs in groups.items()]
-    keys = candidate_keys(columns, fds)
-    if not any(set(k) <= set(f) for k in keys for f in frags):
-        frags.append(keys[0])
+    if not any(is_superkey(f, columns, fds) for f in frags):
+        frags.append(smallest_part(columns, columns, columns, fds))
     kept = []
     for f in frags:
         if not any(set(f) < set(g) for g in frags) and f not in kept:

@@ -212,10 +212,8 @@ def check_2nf(spark: SparkSession, base_dir: str) -> DataFrame:
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     split = retail_split(spark, base_dir)
     fds = [fd.nontrivial() for fd in fd_spec.fds]
-    keys = fdmath.candidate_keys(split.columns, fds)
-    prime = {c for k in keys for c in k}
-    keep = [i + 1 for i, fd in enumerate(fds)
-            if any(set(fd.lhs) < set(k) for k in keys) and any(c not in prime for c in fd.rhs)]
+    keep = [i + 1 for i, fd in enumerate(fds) if fdmath.is_part_of_key(fd.lhs, split.columns, fds)
+            and any(not fdmath.in_some_key([c], split.columns, fds) for c in fd.rhs)]
     return _checked(split, "invoice_lines", fds, keep)
 
 
@@ -238,13 +236,10 @@ def check_3nf(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = fragments(spark, base_dir, RETAIL_SPEC, "2nf")
     out = None
     for name, cols in parts.schemas.items():
-        local = list(fdmath.project_fds(fds, cols))
-        keys = fdmath.candidate_keys(cols, local)
-        prime = {c for k in keys for c in k}
         keep = [i + 1 for i, fd in enumerate(fds)
                 if fd.rhs and set(fd.columns()) <= set(cols)
                 and not set(cols) <= fdmath.closure(fd.lhs, fds)
-                and any(c not in prime for c in fd.rhs)]
+                and any(not fdmath.in_some_key([c], cols, fds) for c in fd.rhs)]
         if not keep:
             continue
         part = _checked(parts.tables[name], name, fds, keep)

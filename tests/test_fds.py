@@ -1,8 +1,11 @@
 """Choosing fragment columns from declared dependencies (no Spark)."""
 
+import random
+import time
+
 import pytest
 
-from normsmith.fds import (FD, bcnf_schemas, candidate_keys, check_names, closure,
+from normsmith.fds import (FD, bcnf_schemas, candidate_keys, check_names, closure, in_some_key,
                            lost_dependencies, minimal_cover, second_nf_schemas, third_nf_schemas)
 
 RETAIL = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
@@ -80,3 +83,34 @@ def test_unknown_column_is_refused_early():
 def test_minimal_cover_drops_redundant_dependency():
     fds = [FD.of("a", "b"), FD.of("b", "c"), FD.of("a", "c")]
     assert minimal_cover(fds, ["a", "b", "c"]) == [FD(("a",), ("b",)), FD(("b",), ("c",))]
+
+
+def test_second_nf_repeats_no_fact_of_a_smaller_part():
+    fds = [FD.of("a", "x"), FD.of("b", "y")]
+    assert second_nf_schemas(list("abcxy"), fds) == [("a", "x"), ("b", "y"), ("a", "b", "c")]
+    fds = [FD.of("a", "m"), FD.of(["m", "b"], "z")]  # a, b determine z only by way of m
+    assert second_nf_schemas(list("abcmz"), fds) == [("a", "m"), ("a", "b", "z"), ("a", "b", "c")]
+
+
+def test_membership_in_keys_equals_the_list_of_keys():
+    rng = random.Random(1)
+    for _ in range(300):
+        columns = list("abcdef")
+        fds = [FD.of(rng.sample(columns, rng.randint(1, 2)), rng.sample(columns, rng.randint(1, 2)))
+               for _ in range(rng.randint(1, 6))]
+        keys = candidate_keys(columns, fds)
+        for _ in range(6):
+            part = rng.sample(columns, rng.randint(1, 3))
+            assert in_some_key(part, columns, fds) == any(set(part) <= set(k) for k in keys)
+
+
+@pytest.mark.parametrize("form", [second_nf_schemas, third_nf_schemas, bcnf_schemas])
+def test_wide_tables_plan_at_once(form):
+    pairs = [FD.of(f"{x}{k}", f"{y}{k}") for k in range(14) for x, y in ("cn", "nc")]
+    key = [f"k{i}" for i in range(20)]
+    wide = [FD.of(k, f"x{i}") for i, k in enumerate(key)] + [FD.of(key, [f"y{i}" for i in range(20)])]
+    for fds in (pairs, wide):
+        columns = list(dict.fromkeys(c for fd in fds for c in fd.columns()))
+        began = time.monotonic()
+        assert {c for f in form(columns, fds) for c in f} == set(columns)
+        assert time.monotonic() - began < 1
