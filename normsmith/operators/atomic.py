@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normsmith.functions.names import quote
 from normsmith.functions.tokens import split_tokens
 
 
@@ -15,7 +16,7 @@ def string_columns(df: DataFrame) -> list[str]:
 
 
 def _has_sep(col: str, sep: str):
-    return F.coalesce(F.col(col).contains(sep), F.lit(False))
+    return F.coalesce(F.col(quote(col)).contains(sep), F.lit(False))
 
 
 def multivalued_rows(df: DataFrame, columns=None, sep: str = ",") -> DataFrame:
@@ -39,7 +40,7 @@ def check_1nf(df: DataFrame, columns=None, sep: str = ",") -> DataFrame:
     for i, c in enumerate(columns):
         hit = _has_sep(c, sep)
         aggs.append(F.count_if(hit).alias(f"n{i}"))
-        aggs.append(F.min(F.when(hit, F.col(c))).alias(f"e{i}"))
+        aggs.append(F.min(F.when(hit, F.col(quote(c)))).alias(f"e{i}"))
     if not aggs:
         return df.sparkSession.createDataFrame(
             [], "column_name string, violating_rows bigint, example string")
@@ -73,4 +74,4 @@ def normalize_1nf(df: DataFrame, columns=None, sep: str = ",", trim: bool = True
     out = df
     for c in columns:
         out = out.withColumn(c, F.explode_outer(split_tokens(c, sep, trim)))
-    return out.select(*df.columns)
+    return out.select(*map(quote, df.columns))

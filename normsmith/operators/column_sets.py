@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
+from normsmith.functions.names import quote
 
 SET_ID = "set_id"
 # Sets expanded by one generator.  A generator over many sets compiles to a
@@ -51,9 +52,9 @@ def tag_column_sets(df: DataFrame, sets, values=()) -> DataFrame:
     def row_for_set(i: int) -> Column:
         fields = [F.lit(i).alias(SET_ID)]
         for c in columns:
-            value = F.col(c) if c in sets[i] else F.lit(None).cast(df.schema[c].dataType)
+            value = F.col(quote(c)) if c in sets[i] else F.lit(None).cast(df.schema[c].dataType)
             fields.append(value.alias(key_name(c)))
-        fields += [F.col(v).alias(v) for v in values]
+        fields += [F.col(quote(v)).alias(v) for v in values]
         return F.struct(*fields)
 
     return expand(df, len(sets), row_for_set)
@@ -67,7 +68,7 @@ def hashable(df: DataFrame, col: str):
     """A column ready for hashing: floating -0.0 becomes 0.0, as grouping
     treats them as one value."""
     kind = df.schema[col].dataType.typeName()
-    return F.col(col) + F.lit(0.0) if kind in ("double", "float") else F.col(col)
+    return F.col(quote(col)) + F.lit(0.0) if kind in ("double", "float") else F.col(quote(col))
 
 
 def set_fingerprint(df: DataFrame, cols, salt: int = 0):
@@ -76,6 +77,6 @@ def set_fingerprint(df: DataFrame, cols, salt: int = 0):
     of its own.  Two different value combinations share a fingerprint with
     probability about 2^-128 per pair."""
     values = [hashable(df, c) for c in cols]
-    flags = [F.col(c).isNull() for c in cols]
+    flags = [F.col(quote(c)).isNull() for c in cols]
     return (F.xxhash64(F.lit(salt), *values, *flags),
             F.xxhash64(F.lit(salt + 0x5BD1E995), *flags, *values))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from normsmith import fds as fdmath
 from normsmith.fds import FD
+from normsmith.functions.names import quote
 from normsmith.functions.tokens import split_tokens
-from normsmith.operators.store import quote
 
 FORMS = ("2nf", "3nf", "bcnf")
 
@@ -39,7 +39,7 @@ class Decomposition:
 
 def project_distinct(df: DataFrame, cols) -> DataFrame:
     """Distinct rows of ``cols``, nulls equal."""
-    return df.select(*cols).distinct()
+    return df.select(*map(quote, cols)).distinct()
 
 
 def drop_dependents(df: DataFrame, cols) -> DataFrame:
@@ -68,7 +68,7 @@ def fragment(df: DataFrame, cols, split_columns=(), sep: str = ",", trim: bool =
     from the unsplit rows: it neither reads nor splits those columns.
     """
     cols = list(cols)
-    out = df.select(*cols)
+    out = df.select(*map(quote, cols))
     for c in cols:
         if c in split_columns:
             out = out.withColumn(c, F.explode_outer(split_tokens(c, sep, trim)))
@@ -98,9 +98,9 @@ def _col(alias: str, name: str):
 def tag_tables(tables: dict[str, DataFrame], columns) -> DataFrame:
     """All fragment rows in one frame: ``table_name`` then ``columns``, with
     the columns a fragment lacks set to null."""
-    parts = [t.select(F.lit(name).alias("table_name"), *t.columns) for name, t in tables.items()]
+    parts = [t.select(F.lit(name).alias("table_name"), *map(quote, t.columns)) for name, t in tables.items()]
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return combined.select("table_name", *[c for c in columns])
+    return combined.select("table_name", *map(quote, columns))
 
 
 def rejoin(tables: dict[str, DataFrame], columns) -> DataFrame:
@@ -130,7 +130,7 @@ def rejoin(tables: dict[str, DataFrame], columns) -> DataFrame:
         cond = reduce(lambda a, b: a & b, [_col("l", c).eqNullSafe(_col("r", c)) for c in shared])
         joined = left.join(other, cond, "inner").select(
             *[_col("l", c) for c in have], *[_col("r", c) for c in extra])
-    return joined.select(*[c for c in columns if c in joined.columns])
+    return joined.select(*[quote(c) for c in columns if c in joined.columns])
 
 
 def _same(left: str, right: str, columns):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import FD, ordered
+from normsmith.functions.names import quote
 from normsmith.operators.column_sets import SET_ID, expand, set_fingerprint, set_label
 
 MEASURE_SCHEMA = (
@@ -124,8 +125,8 @@ def fd_violations(df: DataFrame, lhs, rhs) -> DataFrame:
     their shuffle, so a dominant determinant value is not a hot task."""
     lhs = [lhs] if isinstance(lhs, str) else list(lhs)
     rhs = [rhs] if isinstance(rhs, str) else [c for c in rhs if c not in lhs]
-    facts = df.groupBy(*lhs, *rhs).agg(F.count(F.lit(1)).alias("c"))
-    return (facts.groupBy(*lhs)
+    facts = df.groupBy(*map(quote, lhs + rhs)).agg(F.count(F.lit(1)).alias("c"))
+    return (facts.groupBy(*map(quote, lhs))
             .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("c").alias("n_rows"))
             .filter(F.col("n_variants") > 1))
 
@@ -134,8 +135,8 @@ def key_violations(df: DataFrame, key) -> DataFrame:
     """Key values held by more than one row: key columns, ``n_rows`` and
     ``n_distinct_rows`` (distinct over all columns, nulls equal)."""
     key = list(key)
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return (copies.groupBy(*key)
+    copies = df.groupBy(*map(quote, df.columns)).agg(F.count(F.lit(1)).alias("c"))
+    return (copies.groupBy(*map(quote, key))
             .agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
             .filter(F.col("n_rows") > 1))
 
@@ -172,4 +173,4 @@ def tag_violations(df: DataFrame, fds, col: str = "violated", broken: DataFrame
         flags.append(F.when(F.col(flag), F.lit(i + 1)))
     violated = (F.filter(F.array(*flags), lambda x: x.isNotNull())
                 if flags else F.array().cast("array<int>"))
-    return out.select(*df.columns, violated.cast("array<int>").alias(col))
+    return out.select(*map(quote, df.columns), violated.cast("array<int>").alias(col))

@@ -8,9 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+from normsmith.functions.names import quote
 
 
 def qualified(database: str, table: str) -> str:
@@ -43,7 +41,7 @@ def as_varchar(df: DataFrame, length: int = 255) -> DataFrame:
     """
     cols = []
     for c in df.columns:
-        text = F.col(c).cast("string")
+        text = F.col(quote(c)).cast("string")
         cols.append(F.when(F.length(text) > length,
                            F.raise_error(F.concat(F.lit(f"value of {c} longer than {length}: "),
                                                   F.substring(text, 1, 40))))
@@ -82,12 +80,12 @@ def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: in
         target = qualified(database, name)
         path = table_location(spark, database, name)
         if all_text:
-            df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+            df = df.select(*[F.col(quote(c)).cast("string").alias(c) for c in df.columns])
         if varchar_length is None:
             writer = df.write
             if buckets and name in buckets:
                 n, cols = buckets[name]
-                writer = df.repartition(n, *cols).write.bucketBy(n, *cols).sortBy(*cols)
+                writer = df.repartition(n, *map(quote, cols)).write.bucketBy(n, *cols).sortBy(*cols)
             writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(target)
         else:
             spark.sql(f"DROP TABLE IF EXISTS {target}")

@@ -27,9 +27,11 @@ from normsmith.operators.decompose import (Decomposition, decompose, drop_depend
                                            lossless_check, project_distinct, rejoin, tag_tables)
 from normsmith.operators.normalize import normalize
 from normsmith.operators.repair import majority_facts
+from normsmith.operators.spelling import unify_spellings
 from normsmith.operators.store import (export_jdbc, folder_database, qualified, read_jdbc, read_tables,
                                        store_divided, store_tables, varchar_overflow)
 from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, fragments, spec, split_table
+from normsmith.session import new_checkpoint_location
 from normsmith.sources import tables as src
 
 log = logging.getLogger("normsmith")
@@ -77,7 +79,7 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
     _, fd_spec = spec(spark, base_dir, spec_id)
     tagged = normalize(src.invoice_lines(spark, base_dir), fd_spec.fds, fd_spec.key, "bcnf",
                        database=database, split_columns=RETAIL_SPLIT,
-                       buckets=lambda schemas: invoice_buckets(spark, schemas))
+                       buckets=lambda schemas: invoice_buckets(spark, schemas), stored=True)
     stored = read_tables(spark, database, retail_bcnf(spark, base_dir, spec_id).schemas)
     store_tables({"lossless_report": lossless_check(retail_split(spark, base_dir), stored)}, database)
     check = spark.table(qualified(database, "lossless_report")).first()
@@ -87,6 +89,52 @@ def normalize_retail_bcnf_job(spark: SparkSession, base_dir: str, database: str
     return tagged
 
 
+def unify_spellings_job(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Unify the spellings of products and countries, then split the lines and store
+    the fragments. Returns every stored row, tagged.
+
+    Table ``replaced_spellings`` of ``database`` has what was replaced, and
+    ``spelling_report`` the violating groups of each dependency before and after it.
+    """
+    database = database or folder_database("retail_spellings", base_dir)
+    _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
+    lines = retail_split(spark, base_dir)
+    unified, replaced = unify_spellings(lines, ["stock_code", "description", "country"])
+    path = new_checkpoint_location(spark, "unified_lines")
+    unified.write.parquet(path)
+    unified = spark.read.parquet(path)
+    before, after = (deps.validate_fds(df, fd_spec.fds).select(
+        "fd_no", "determinant", "dependents", F.col("violating_groups").alias(name))
+        for df, name in ((lines, "groups_before"), (unified, "groups_after")))
+    store_tables({"replaced_spellings": replaced,
+                  "spelling_report": before.join(after, ["fd_no", "determinant", "dependents"])}, database)
+    return normalize(unified, fd_spec.fds, fd_spec.key, "bcnf", database=database, stored=True,
+                     buckets=lambda schemas: invoice_buckets(spark, schemas))
+
+
+# The split lines with one spelling for each value. Cleaned texts are compared in lower case.
+UNIFIED_FRAGMENTS_REFERENCE_SQL = """
+WITH split AS (SELECT * EXCLUDE (country), trim(tok, ' ') AS country
+               FROM invoice_lines, unnest(coalesce(string_split(country, ','), [NULL])) AS u(tok)),
+clean AS (SELECT * REPLACE (regexp_replace(trim(stock_code, ' '), ' +', ' ', 'g') AS stock_code,
+                            regexp_replace(trim(description, ' '), ' +', ' ', 'g') AS description,
+                            regexp_replace(trim(country, ' '), ' +', ' ', 'g') AS country) FROM split),
+codes AS (SELECT lower(stock_code) AS k, stock_code AS v FROM clean WHERE stock_code IS NOT NULL GROUP BY stock_code
+          QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1),
+names AS (SELECT lower(description) AS k, description AS v FROM clean WHERE description IS NOT NULL GROUP BY description
+          QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1),
+lands AS (SELECT lower(country) AS k, country AS v FROM clean WHERE country IS NOT NULL GROUP BY country
+          QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1),
+unified AS (SELECT c.* REPLACE (codes.v AS stock_code, names.v AS description, lands.v AS country)
+            FROM clean c LEFT JOIN codes ON codes.k = lower(stock_code)
+            LEFT JOIN names ON names.k = lower(description) LEFT JOIN lands ON lands.k = lower(country))
+SELECT table_name, invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+FROM (SELECT DISTINCT 'table_1' AS table_name, stock_code, description, unit_price FROM unified
+      UNION ALL BY NAME SELECT DISTINCT 'table_2' AS table_name, customer_id, country FROM unified
+      UNION ALL BY NAME SELECT DISTINCT 'table_3' AS table_name, invoice_no, invoice_date, customer_id FROM unified
+      UNION ALL BY NAME SELECT DISTINCT 'table_4' AS table_name, invoice_no, stock_code, quantity FROM unified)
+"""
+
 # Invoices and revenue per country over the four fragments: the natural
 # join, nulls equal (<=>) where a column can be null; invoice_no is never
 # null, so its join is a plain equality that can use the tables' buckets.  A

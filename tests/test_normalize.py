@@ -1,9 +1,10 @@
 """Normalizing an invented table in one call, and settling its contradictions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from normsmith.fds import FD
-from normsmith.operators.normalize import BrokenDependencies, normalize
+from normsmith.operators.normalize import BrokenDependencies, normalize, normalize_csv
 from normsmith.operators.repair import majority_facts
 
 FDS = [FD.of("city", "country"), FD.of("person", ["name", "city"])]
@@ -50,3 +51,24 @@ def test_most_common_fact_stays(spark):
     kept, given_up = majority_facts(spark.createDataFrame(rows, "k string, v long"), FD.of("k", "v"))
     assert sorted(map(tuple, kept.collect())) == [("a", 2, 2, 1), ("b", None, 1, 1)]
     assert sorted(map(tuple, given_up.collect()), key=repr) == [("a", 1, 1), ("b", 5, 1), (None, 7, 2)]
+
+
+def test_fragments_come_from_the_same_rows(spark):
+    """A sample gives other rows each time it is computed."""
+    source = spark.range(5000).select((F.rand() * 1000).cast("int").alias("k"), F.rand().alias("v"))
+    normalize(source.withColumn("w", F.col("k") * 2), [FD.of("k", "w")], ["v"], database="sampled_db")
+    left, right = spark.table("sampled_db.table_1"), spark.table("sampled_db.table_2")
+    assert left.join(right, "k", "left_anti").count() == right.join(left, "k", "left_anti").count() == 0
+
+
+def test_csv_with_line_breaks_and_dotted_names(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w", newline="") as file:  # made up for the test
+        file.write('unit.price,_id,it\'s,list.\n1.5,1,"two\nlines ""q""","a, b"\n'
+                   '1.5,2,"two\nlines ""q""",NA\n,3, padded ,c\n')
+    tagged = normalize_csv(spark, scratch_dir, "`unit.price` double, _id long, `it's` string, `list.` string",
+                           [FD.of("_id", ["unit.price", "it's"])], missing=("", "NA"), key=["_id", "list."],
+                           split_columns=["list."], database="csv_db")
+    rows = lambda table: sorted(map(tuple, spark.table(f"csv_db.{table}").collect()), key=lambda r: str(r[:2]))
+    assert rows("table_1") == [(1.5, 1, 'two\nlines "q"'), (1.5, 2, 'two\nlines "q"'), (None, 3, " padded ")]
+    assert rows("table_2") == [(1, "a"), (1, "b"), (2, None), (3, "c")]
+    assert tagged.columns == ["table_name", "unit.price", "_id", "it's", "list."]

@@ -48,6 +48,7 @@ CASES = [
     (changes.apply_monthly_change_batches, changes.MONTHLY_BATCHES_REFERENCE_SQL),
     (changes.orphan_references, changes.ORPHAN_REFERENCES_REFERENCE_SQL),
     (changes.sql_changes_job, changes.SQL_CHANGES_REFERENCE_SQL),
+    (retail.unify_spellings_job, retail.UNIFIED_FRAGMENTS_REFERENCE_SQL),
     (enrollments.check_cyclic_split, enrollments.CYCLIC_SPLIT_REFERENCE_SQL),
     (fragment_sql.sql_distinct_counts_rollup, fragment_sql.DISTINCT_COUNTS_REFERENCE_SQL),
     (fragment_sql.sql_filter_products, fragment_sql.PRODUCT_FILTER_REFERENCE_SQL),
@@ -84,7 +85,7 @@ ODD = [c for c in CASES if c[0] in (
     changes.apply_monthly_change_batches, retail.repair_fragments_job, retail.quarantine_fd_violations,
     fragment_sql.sql_aggregate_rollup_country_month, fragment_sql.sql_window_customer_invoice_gaps,
     enrollments.validate_enrollment_fds, enrollments.check_cyclic_split, changes.sql_changes_job,
-    fragment_sql.sql_distinct_counts_rollup)]
+    fragment_sql.sql_distinct_counts_rollup, retail.unify_spellings_job)]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
