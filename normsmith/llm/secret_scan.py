@@ -41,6 +41,12 @@ WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 # Compressed data are unpacked and scanned in pieces of about so many bytes.
 PIECE = 1 << 20
+# An unbroken run longer than this is scanned in pieces that overlap.
+LONGEST, OVERLAP = 16 << 20, 1 << 16
+# Escapes of escapes: after a percent sign or a backslash and u, what gives another of them.
+NESTED = {"%": re.compile("25|5[Cc]u"), "\\u": re.compile("0025|005[Cc]u")}
+DEEP = re.compile(r"(%|\\u)(?:25|5[Cc]u|0025|005[Cc]u){9,}")
+LAYERS = 8
 # Up to the last byte that stands in no secret, escape or base64.
 WHOLE = re.compile(rb"(?s:.*)[^A-Za-z0-9+/_.=%\\:\"'\s-]")
 
@@ -80,6 +86,10 @@ def _readable(data: bytes):
             yield b"".join([*held[:-1], whole[0]]).decode("utf-8", "replace")
             held = [held[-1][whole.end():]]
         held.append(part)
+        if sum(map(len, held)) > LONGEST:
+            data = b"".join(held)
+            yield data.decode("utf-8", "replace")
+            held = [data[-OVERLAP:]]
     yield b"".join(held).decode("utf-8", "replace")
 
 
@@ -88,14 +98,32 @@ def _without_unicode_escapes(text: str) -> str:
     return plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _shortened(word: str) -> str:
+    """``word`` with at most ``LAYERS`` escapes of escapes in a row. Undoing one of more gives
+    only a shorter row, so nothing is missed, and a long row costs no more than a short one."""
+    def shorten(row: re.Match) -> str:
+        state, at, places = row[1], row.end(1) - row.start(), []
+        while step := NESTED[state].match(row[0], at):
+            at, state = step.end(), "%" if step[0].endswith("25") else "\\u"
+            places.append((at, state))
+        if len(places) <= LAYERS:
+            return row[0]
+        begin, state = places[-LAYERS - 1]
+        return state + row[0][begin:]
+
+    return DEEP.sub(shorten, word)
+
+
 def _unescaped(text: str):
-    """The whole text without its escapes, layer by layer, as a name may stand
-    outside the word that holds the escape. With each layer comes a function that
-    gives the span in ``text`` of a part that reaches beyond one such word."""
+    """The text without its escapes, layer by layer. For each layer: the words that
+    changed, with their spans in ``text``; then the whole text, as a name may stand outside the
+    word that holds the escape, and a function that gives the span in ``text`` of a part that
+    reaches beyond one such word."""
     words = [m.span() for m in UNBROKEN.finditer(text) if URL.search(m[0]) or UNICODE.search(m[0])]
-    inner = [text[a:b] for a, b in words]
-    while any(URL.search(x) or UNICODE.search(x) for x in inner):
-        inner = [_without_unicode_escapes(unquote(x)) for x in inner]
+    inner = [_shortened(text[a:b]) for a, b in words]
+    while any(escaped := [bool(URL.search(x) or UNICODE.search(x)) for x in inner]):
+        inner = [_shortened(_without_unicode_escapes(unquote(x))) if e else x for x, e in zip(inner, escaped)]
+        changed = [(span, x) for span, x, e in zip(words, inner, escaped) if e]
         parts, begins, ends, at, size = [], [], [], 0, 0
         for (a, b), word in zip(words, inner):
             parts += [text[at:a], word]
@@ -110,21 +138,20 @@ def _unescaped(text: str):
             return (words[first][0] - max(0, begins[first] - start),
                     words[last][1] + max(0, end - ends[last]))
 
-        yield "".join([*parts, text[at:]]), place
+        yield changed, "".join([*parts, text[at:]]), place
 
 
 def _unfolded(text: str):
-    """Span and decoded text of every encoded part."""
+    """Span and text of every part that was encoded, and whether it may hold escapes of its
+    own. Those of escaped words are all undone here, each layer once."""
     if "%" in text or "\\u" in text:
-        for m in UNBROKEN.finditer(text):
-            if URL.search(m[0]):
-                yield m.span(), unquote(m[0])
-            if UNICODE.search(m[0]):
-                yield m.span(), _without_unicode_escapes(m[0])
-        for layer, place in _unescaped(text):
+        for changed, layer, place in _unescaped(text):
+            for span, word in changed:
+                yield span, word, False
+                yield from _decoded(word, lambda start, end: span)
             for start, end, _ in secrets(layer):
                 if span := place(start, end):
-                    yield span, layer[start:end]
+                    yield span, layer[start:end], False
             yield from _decoded(layer, place)
     yield from _decoded(text)
 
@@ -162,7 +189,7 @@ def _decoded(text: str, place=lambda start, end: (start, end)):
         except binascii.Error:
             continue
         for inner in _readable(data):
-            yield span, inner
+            yield span, inner, True
 
 
 def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
@@ -176,7 +203,7 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int,
     work = [(None, _unfolded(text))]  # one open piece of each layer, so few are held at a time
     while work:
         outer, parts = work[-1]
-        span, piece = next(parts, (None, None))
+        span, piece, encoded = next(parts, (None, None, None))
         if piece is None:
             work.pop()
             continue
@@ -186,7 +213,8 @@ def scan(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int,
             continue
         seen.add(key)
         hidden |= {(*span, f"decoded_{kind}") for _, _, kind in secrets(piece)}
-        work.append((span, _unfolded(piece)))
+        if encoded:
+            work.append((span, _unfolded(piece)))
     order = lambda x: (x[0], KINDS.index(x[2].removeprefix("decoded_")), x[1])
     return plain, sorted(hidden, key=order)
 
