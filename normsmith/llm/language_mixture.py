@@ -8,13 +8,13 @@ penalised likelihood decides how many languages the document really has.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 CELLS = 1 << 16
 # Bytes that are no part of a word: all ASCII characters but letters.
 LETTER_BYTES = bytes(b if b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 else 32 for b in range(256))
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 STEP = 1 << 18
 
 

@@ -15,11 +15,11 @@ def test_small_rows(documents):
     docs = documents([(1, "they walked with friends"), (2, "sie gingen durch die stadt"),
                       (3, None), (4, ""), (5, "12 34 !!"), (None, "THE WEATHER"),
                       (6, ENGLISH + " " + GERMAN + " " + GERMAN), (7, "x" * 3_000_000),
-                      (8, (ENGLISH + " ") * 30_000), (9, "٣٤")])
+                      (8, (ENGLISH + " ") * 30_000), (9, "٣٤"), (10, "½ Ⅷ ²")])
     found = {r.doc_id: r for r in identify_languages(docs.withColumn("score", F.lit("old")), model)
              .collect()}
-    assert [found[k].lang_pred for k in (1, 2, 3, 4, 5, 9, None, 8)] == [
-        "en", "de", "und", "und", "und", "und", "en", "en"]
+    assert [found[k].lang_pred for k in (1, 2, 3, 4, 5, 9, 10, None, 8)] == [
+        "en", "de", "und", "und", "und", "und", "und", "en", "en"]
     assert found[6].lang_pred == "de" and 0.5 < found[6].score < 0.8
     assert found[1].score == 1 and found[3].score == 0
     assert identify_languages(documents([]), model).count() == 0
