@@ -21,7 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     to learn from, the others stay without one."""
     model = language_mixture.learn_languages(docs)
     if not model.languages:  # letters as language_mixture.LETTER has them
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_mixture.identify_languages(docs, model)
     return (found.where(F.col("lang_pred") != language_mixture.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
