@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from normsmith.operators.store import quote
@@ -28,19 +28,16 @@ def join_last_known(rows: DataFrame, events: DataFrame, key: str, time: str, val
     ``events`` with the same ``key`` at or before the row's own ``time``, or null.
 
     Both tables name their columns alike. Time is cut into days, so the range condition becomes
-    two equality joins, with the row's own day and with the days of its key. Spark can
-    split both where one key holds many rows, and no key's rows are ever sorted in one task.
-    See ``last_known`` for ties.
+    an equality of key and day, which Spark can split where one key holds many rows. Only
+    days are ever put in order for a key, never its rows. See ``last_known`` for ties.
     """
-    days = last_known(events, key, time, value, tie)
-    ends = days.groupBy("key").agg(F.sort_array(F.collect_list(
-        F.struct("day", F.element_at("moments", -1).alias("known")))).alias("ends"))
-    last = lambda found: F.when(F.size(found) > 0, F.element_at(found, -1))
-    own_day = days.select(F.col("key").alias("__key"), F.col("day").alias("__day"), "moments")
-    all_days = ends.select(F.col("key").alias("__of"), "ends")
     at, day = F.col(quote(time)), F.to_date(F.col(quote(time)))
-    today = last(F.filter("moments", lambda m: m["time"] <= at))
-    before = last(F.filter("ends", lambda e: e["day"] < day))
-    return (rows.join(own_day, (F.col(quote(key)) == F.col("__key")) & (day == F.col("__day")), "left")
-            .join(all_days, F.col(quote(key)) == F.col("__of"), "left")
-            .select(*[rows[quote(c)] for c in rows.columns], F.coalesce(today, before["known"]).alias("known")))
+    asked = rows.select(F.col(quote(key)).alias("key"), day.alias("day")).dropna().distinct()
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (last_known(events, key, time, value, tie).join(asked, ["key", "day"], "full_outer")
+            .withColumn("before", F.last(F.element_at("moments", -1), ignorenulls=True).over(earlier))
+            .select(F.col("key").alias("__key"), F.col("day").alias("__day"), "moments", "before"))
+    today = F.filter("moments", lambda m: m["time"] <= at)
+    return (rows.join(days, (F.col(quote(key)) == F.col("__key")) & (day == F.col("__day")), "left")
+            .select(*[rows[quote(c)] for c in rows.columns],
+                    F.when(F.size(today) > 0, F.element_at(today, -1)).otherwise(F.col("before")).alias("known")))
