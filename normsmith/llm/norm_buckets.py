@@ -1,10 +1,12 @@
 """Exact search for the largest inner products.
 
-Vectors are grouped by length. Within a group a query needs at least a certain
-cosine to enter its best results; this local threshold grows as better results are
-found and falls with the lengths in the group. It decides how the group is pruned:
-not at all reachable, by length alone, or by the range that the query's largest
-coordinate allows. What remains is verified by its full product.
+Vectors are grouped by length. Every query first searches the longest vectors. The
+weakest of its best results then tells how long a vector must be to improve them, and
+only groups that hold such vectors are joined with the query. Within a group a query
+needs at least a certain cosine; this local threshold grows as better results are found
+and falls with the lengths in the group. It decides how the group is pruned: by length,
+or by the range that the query's largest coordinate allows. What remains is verified by
+its full product.
 """
 
 from __future__ import annotations
@@ -14,48 +16,85 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from normsmith.llm.common import checkpointed
 
 BLOCK_ROWS = 4096
 BUCKET_ROWS = 512
+# Copies of a group among which its queries are dealt, so that no task has them all.
+LANES = 8
 # From this cosine on, the range of one coordinate prunes better than length.
 COORDINATE_FROM = 0.9
 SLACK = 1e-9
-BLOCK = pa.schema([("part", pa.int64()), ("ids", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64())),
-                   ("dim", pa.int64()), ("data", pa.binary())])
-BLOCK_COLUMNS = "part long, ids array<long>, keys array<long>, dim long, data binary"
+GROUP_COLUMNS = "part long, dim long, longest double, ids array<long>, data binary"
+QUERY_COLUMNS = ("block long, query_dim long, low long, high long, query_ids array<long>, "
+                 "query_keys array<long>, least array<double>, query_data binary")
 FOUND = pa.schema([("query_id", pa.int64()), ("query_key", pa.int64()), ("vec_id", pa.int64()),
                    ("score", pa.int64())])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one task as matrices, in the order in which they come."""
-    part = TaskContext.get().partitionId()
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+    """Neighbouring rows of one size, that size, and their vectors as a matrix."""
     for batch in batches:
         dims = batch["dim"].to_numpy()
         cuts = {0, *(np.flatnonzero(np.diff(dims)) + 1).tolist(), len(dims)}
-        cuts |= set(range(0, len(dims), BLOCK_ROWS))
-        cuts = sorted(cuts)
+        cuts = sorted(cuts | set(range(0, len(dims), BLOCK_ROWS)))
         for a, b in zip(cuts, cuts[1:]):
-            values = batch["vector"][a:b].flatten().to_numpy()
-            yield pa.RecordBatch.from_pydict(
-                {"part": [part], "ids": [batch["vec_id"][a:b].to_numpy()],
-                 "keys": [batch["key"][a:b].to_numpy()], "dim": [int(dims[a])],
-                 "data": [values.astype(np.float64).tobytes()]}, BLOCK)
+            rows = batch.slice(a, b - a)
+            values = rows["vector"].flatten().to_numpy().astype(np.float64)
+            yield rows, int(dims[a]), values.reshape(b - a, int(dims[a]))
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = TaskContext.get().partitionId()
+    for rows, dim, vectors in _runs(batches):
+        yield pa.RecordBatch.from_pydict(
+            {"part": [part], "dim": [dim], "longest": [float(np.linalg.norm(vectors, axis=1).max())],
+             "ids": [rows["vec_id"].to_numpy()], "data": [vectors.tobytes()]})
+
+
+def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = TaskContext.get().partitionId()
+    for number, (rows, dim, vectors) in enumerate(_runs(batches)):
+        yield pa.RecordBatch.from_pydict(
+            {"block": [part + number], "query_dim": [dim],
+             "low": [int(rows["low"].to_numpy().min())], "high": [int(rows["high"].to_numpy().max())],
+             "query_ids": [rows["vec_id"].to_numpy()], "query_keys": [rows["key"].to_numpy()],
+             "least": [rows["least"].to_numpy()], "query_data": [vectors.tobytes()]})
+
+
+def _reach(parts: list[Row], longest_only: bool):
+    """The first and last group that a query has to search: the one with the longest
+    vectors of its size, or all others that can improve its results. Null if none."""
+    first, last, longest = (np.array([p[name] for p in parts]) for name in ("first", "last", "longest"))
+
+    @F.arrow_udf("struct<low: long, high: long>")
+    def reach(dims: pa.Array, lengths: pa.Array, least: pa.Array) -> pa.Array:
+        out = []
+        for dim, length, score in zip(dims.to_pylist(), lengths.to_pylist(), least.to_pylist()):
+            a, b = int(np.searchsorted(last, dim)), int(np.searchsorted(first, dim, side="right")) - 1
+            if longest_only:
+                out.append({"low": b, "high": b})
+                continue
+            needed = score / length * (1 - SLACK) if score > 0 else -np.inf
+            open_parts = np.flatnonzero(longest[a:b] >= needed)
+            out.append({"low": a + int(open_parts[0]), "high": b - 1} if len(open_parts) else None)
+        return pa.array(out, pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+
+    return reach("dim", "length", "least")
 
 
 class _Best:
     """The best ``k`` results of each query so far."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, least: np.ndarray, k: int):
         self.k = k
         self.query = np.zeros(0, dtype=np.int64)
         self.score = np.zeros(0)
         self.vec_id = np.zeros(0, dtype=np.int64)
-        self.least = np.full(queries, -np.inf)
+        self.least = least.copy()  # what a result must reach to count
 
     def add(self, query: np.ndarray, score: np.ndarray, vec_id: np.ndarray) -> None:
         query, score, vec_id = (np.concatenate(x) for x in (
@@ -70,9 +109,9 @@ class _Best:
 
 
 def _scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-          k: int) -> _Best:
-    """The best results of every query among the vectors."""
-    best = _Best(len(queries), k)
+          least: np.ndarray, k: int) -> _Best:
+    """The best results of every query among the vectors, from its ``least`` score on."""
+    best = _Best(least, k)
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-lengths, kind="stable")
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
@@ -114,14 +153,12 @@ def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                if (dim := batch["dim"][row].as_py()) != batch["query_dim"][row].as_py():
-                    continue
-                ids, query_ids, keys = (batch[c][row].values.to_numpy()
-                                        for c in ("ids", "query_ids", "query_keys"))
-                vectors, queries = (np.frombuffer(batch[c][row].as_buffer()).reshape(-1, dim)
-                                    if dim else np.zeros((n, 0))
+                dim = batch["dim"][row].as_py()
+                ids, query_ids, keys, least = (
+                    batch[c][row].values.to_numpy() for c in ("ids", "query_ids", "query_keys", "least"))
+                vectors, queries = (np.frombuffer(batch[c][row].as_buffer()).reshape(n, dim)
                                     for c, n in (("data", len(ids)), ("query_data", len(query_ids))))
-                best = _scan(queries, query_ids, vectors, ids, k)
+                best = _scan(queries, query_ids, vectors, ids, least, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[best.query]), pa.array(keys[best.query]),
                      pa.array(best.vec_id), pa.array(best.score.astype(np.int64))], schema=FOUND)
@@ -129,6 +166,23 @@ def _search(k: int):
     return search
 
 
+def _pairs(groups: DataFrame, queries: DataFrame, lanes: int) -> DataFrame:
+    """Every block of queries beside every group from its ``low`` to its ``high``."""
+    blocks = (queries.repartitionByRange("dim", "low", "vec_id").sortWithinPartitions("dim", "low")
+              .select("vec_id", "key", "dim", "low", "high", "least", "vector")
+              .mapInArrow(_query_blocks, QUERY_COLUMNS)
+              .withColumn("lane", F.col("block") % lanes)
+              .withColumn("part", F.explode(F.sequence("low", "high"))))
+    lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))
+    return (groups.withColumn("lane", lane).join(blocks, ["part", "lane"])
+            .where(F.col("dim") == F.col("query_dim")))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row that is a query:
     ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -140,29 +194,48 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     repeated candidate row counts each time, a repeated query once.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite)
             .select("vec_id", "vector", F.size("vector").cast("long").alias("dim"),
                     F.xxhash64("vector").alias("key"), length.alias("length"),
                     is_query.alias("query")))
-    fields = ["vec_id", "key", "dim", "vector"]
-    buckets = checkpointed(
-        rows.repartitionByRange("dim", "length", "vec_id").sortWithinPartitions("dim", "length")
-        .select(fields).mapInArrow(_blocks, BLOCK_COLUMNS))
-    queries = checkpointed(
-        rows.where("query").dropDuplicates(["vec_id", "key"]).sortWithinPartitions("dim")
-        .select(fields).mapInArrow(_blocks, BLOCK_COLUMNS))
-    # Every block of queries meets every bucket once: both sides carry both numbers.
-    parts = [1 + (x.agg(F.max("part")).first()[0] or 0) for x in (buckets, queries)]
-    span = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    pairs = (buckets.withColumn("query_part", span(parts[1]))
-             .join(queries.select(F.col("part").alias("query_part"), F.col("ids").alias("query_ids"),
-                                  F.col("keys").alias("query_keys"), F.col("dim").alias("query_dim"),
-                                  F.col("data").alias("query_data"), span(parts[0]).alias("part")),
-                   ["part", "query_part"]))
-    found = pairs.select("ids", "dim", "data", "query_ids", "query_keys", "query_dim",
-                         "query_data").mapInArrow(
+    n_parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = checkpointed(
+        rows.repartitionByRange(n_parts, "dim", "length", "vec_id").sortWithinPartitions("dim", "length")
+        .select("vec_id", "dim", "vector").mapInArrow(_groups, GROUP_COLUMNS))
+    queries = checkpointed(rows.where("query").drop("query").dropDuplicates(["vec_id", "key"]))
+    # One row for each partition, whatever the number of vectors. Empty partitions have none,
+    # so the groups are numbered anew.
+    parts = groups.groupBy("part").agg(F.min("dim").alias("first"), F.max("dim").alias("last"),
+                                       F.max("longest").alias("longest")).orderBy("part").collect()
+    numbers = vectors.sparkSession.createDataFrame(
+        [(p.part, k) for k, p in enumerate(parts)], "part long, number long")
+    groups = (groups.join(F.broadcast(numbers), "part").drop("part")
+              .withColumnRenamed("number", "part"))
+    search = lambda pairs: pairs.select(
+        "ids", "dim", "data", "query_ids", "query_keys", "least", "query_data").mapInArrow(
         _search(k), "query_id long, query_key long, vec_id long, score long")
-    best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    longest = (queries.withColumn("least", F.lit(float("-inf")))
+               .withColumn("reach", _reach(parts, True)).select("*", "reach.*"))
+    tops = [r[0] for r in longest.select("high").distinct().collect()]  # one for each size of vectors
+    found = checkpointed(_ranked(search(
+        _pairs(groups.where(F.col("part").isin(tops)), longest, n_parts)), k))
+    rest = further_searches(queries, found, parts, k)
+    lowest = rest.agg(F.min("low")).first()[0]
+    if lowest is not None:
+        more = search(_pairs(groups.where(F.col("part") >= lowest), rest, LANES))
+        found = _ranked(found.drop("rank").unionByName(more), k)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def further_searches(queries: DataFrame, found: DataFrame, parts: list[Row], k: int) -> DataFrame:
+    """Queries that groups of shorter vectors can still improve, with the first and last of
+    these groups (``low``, ``high``) and the score to reach (``least``)."""
+    least = found.where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("query_key").alias("key"),
+        F.col("score").cast("double").alias("least"))
+    return checkpointed(
+        queries.join(least, ["vec_id", "key"], "left")
+        .withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+        .withColumn("reach", _reach(parts, False)).where("reach is not null").select("*", "reach.*"))

@@ -43,7 +43,7 @@ def test_every_way_of_pruning():
             for k in range(2000)]
     best = norm_buckets._scan(*(np.array(x) for x in (
         [v for _, v in rows[::20]], [i for i, _ in rows[::20]], [v for _, v in rows],
-        [i for i, _ in rows])), 5)
+        [i for i, _ in rows], [-np.inf] * 100)), 5)
     found = sorted(zip([rows[q * 20][0] for q in best.query], best.vec_id.tolist(),
                        best.score.astype(int).tolist()))
     assert found == sorted((i, j, s) for i, _, j, s in expected(rows, 20))
@@ -68,3 +68,19 @@ def test_vectors_that_are_not_finite_take_no_part(spark, scratch_dir):
               for k, v in rows]
     found = sorted(map(tuple, vector_neighbours(spark, scratch_dir).collect()))
     assert found == expected(scaled, 50) and len(found) == 5
+
+
+def test_groups_of_short_vectors_are_not_searched(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(k, [float(x) for x in rng.integers(-9, 9, 8) * 2 ** (k % 16)]) for k in range(3000)]
+    searched = []
+    pairs = norm_buckets._pairs
+
+    def counted(groups, queries, lanes):
+        found = pairs(groups, queries, lanes)
+        searched.append(found.select(F.sum(F.size("ids") * F.size("query_ids"))).first()[0])
+        return found
+
+    monkeypatch.setattr(norm_buckets, "_pairs", counted)
+    assert actual(spark.createDataFrame(rows, SCHEMA), 50) == expected(rows, 50)
+    assert sum(searched) < 0.4 * len(rows) * 60
