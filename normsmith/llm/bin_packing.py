@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normsmith.llm.common import checkpointed
+
 PLACE = ["doc_id", "piece", "size", "shard", "bin", "position", "bin_used"]
 PLACES = ", ".join(f"{name} long" for name in [*PLACE, "no_id"])
 
@@ -81,14 +83,13 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4,
     ``position`` there, its ``size`` in words and how full the bin is.
 
     Words are parted by ASCII white space. A longer text than ``capacity`` is cut
-    into full pieces and a rest, so no word is lost. Documents are dealt at random
-    into shards of about ``shard_rows`` rows that are packed apart; copies of one
-    text spread over the shards. Texts that are equal but for case and white space
+    into full pieces and a rest, so no word is lost. Rows are numbered and dealt by
+    their number into shards of about ``shard_rows`` rows that are packed apart, so
+    copies of one text and rows that repeat spread over all shards. Texts that are equal but for case and white space
     are one duplicate cluster. Null sources and texts without words conflict with
     nothing; a document without words has one piece of size 0. Rows that repeat
     are packed as copies.
     """
-    shards = 1 + docs.count() // shard_rows
     normal = F.trim(F.regexp_replace(F.lower("text"), r"[ \t-\r]+", " "))
     measured = (docs.select("doc_id", "source", normal.alias("text"))
                 .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
@@ -97,8 +98,10 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4,
                         F.when(F.length("text") > 0,
                                F.length("text") - F.length(F.translate("text", " ", "")) + 1)
                         .otherwise(0).cast("long").alias("size")))
-    dealt = (measured
-             .withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
+    # Written once: a task that runs again must find the same numbers.
+    numbered = checkpointed(measured.withColumn("row", F.monotonically_increasing_id()))
+    shards = 1 + numbered.count() // shard_rows
+    dealt = (numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).drop("row")
              .withColumn("pieces", F.greatest(F.lit(1), F.ceil(F.col("size") / capacity))))
     packed = dealt.groupBy("shard").applyInPandas(_pack(capacity, per_source), PLACES)
     return packed.select(F.when(F.col("no_id") == 0, F.col("doc_id")).alias("doc_id"), *PLACE[1:])

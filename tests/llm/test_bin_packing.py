@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from normsmith.llm.bin_packing import best_fit, pack_documents
 
@@ -36,6 +36,20 @@ def test_rows_without_id_and_repeated_rows(documents):
     assert len({(p.shard, p.bin) for p in packed}) == 3
 
 
+def test_copies_of_one_row_spread_over_the_shards(documents):
+    rows = [(1, "one text", None, None)] * 600 + [(k, f"text {k}", None, None) for k in range(2, 602)]
+    packed = pack_documents(documents(rows), shard_rows=100).collect()
+    assert len(packed) == 1200
+    assert max(Counter(p.shard for p in packed).values()) < 200
+    assert max(Counter(p.shard for p in packed if p.doc_id == 1).values()) < 120
+
+
+def test_bins_are_full(documents):
+    rows = [(k, " ".join(["w"] * (1 + k * 7 % 40) + [str(k)]), None, None) for k in range(1000)]
+    bins = {(p.shard, p.bin): p.bin_used for p in pack_documents(documents(rows), capacity=64).collect()}
+    assert sum(bins.values()) > 0.97 * 64 * len(bins)
+
+
 def test_tightest_compatible_bin():
     # After two pieces bin 0 has 4 left and bin 1 has 5.
     assert best_fit([6, 5, 4, 4], [0, 1, 2, 3], [7, 8, 9, 10], 10, 1) == [0, 1, 0, 1]
