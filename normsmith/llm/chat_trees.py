@@ -11,6 +11,7 @@ at fixed marks, so a tokenizer can be applied turn by turn.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,11 +68,22 @@ class _Tree:
         self.conversations: list[dict] = []
         self.path: list[tuple[tuple[str, str], int]] = []  # turns and nodes of the last one
 
-    def add(self, conv_id: int | None, turns: list[tuple[str, str]]) -> None:
-        shared = 0
-        while (shared < min(len(turns), len(self.path))
-               and self.path[shared][0] == turns[shared]):
-            shared += 1
+    def shared(self, turns: list[tuple[str, str]]) -> int:
+        """How many turns the tree's last conversation begins with as well."""
+        n = 0
+        while n < min(len(turns), len(self.path)) and self.path[n][0] == turns[n]:
+            n += 1
+        return n
+
+    def is_full(self, shared: int, max_chars: int, max_conversations: int) -> bool:
+        """Whether to begin anew before a conversation that shares so many turns. They would
+        be written again, so the tree must hold at least as much besides them."""
+        last = self.nodes[self.path[shared - 1][1]]
+        begun = last["position"] + last["end"] - last["start"]
+        return (self.size - begun >= max(max_chars, begun)
+                or len(self.conversations) >= max_conversations)
+
+    def add(self, conv_id: int | None, turns: list[tuple[str, str]], shared: int) -> None:
         del self.path[shared:]
         for turn in turns[shared:]:
             written, start, end = format_turn(*turn)
@@ -104,11 +116,11 @@ def _grow(max_chars: int, max_conversations: int):
         for batch in batches:
             for conv_id, turns in zip(batch["conv_id"], batch["turns"]):
                 turns = [(t["role"], t["text"]) for t in turns.as_py()]
-                if tree.path and (tree.path[0][0] != turns[0] or tree.size >= max_chars
-                                  or len(tree.conversations) >= max_conversations):
+                shared = tree.shared(turns)
+                if tree.path and (not shared or tree.is_full(shared, max_chars, max_conversations)):
                     yield tree.batch()
-                    tree = _Tree()
-                tree.add(conv_id.as_py(), turns)
+                    tree, shared = _Tree(), 0
+                tree.add(conv_id.as_py(), turns, shared)
         if tree.path:
             yield tree.batch()
 
@@ -116,16 +128,17 @@ def _grow(max_chars: int, max_conversations: int):
 
 
 def chat_trees(conversations: DataFrame, max_chars: int = 1 << 16,
-               max_conversations: int = 1000) -> DataFrame:
+               max_conversations: int = 1 << 16) -> DataFrame:
     """One row per tree: ``text``, ``nodes`` (turns), ``loss`` (spans of assistant
     texts) and ``conversations`` with the node at which each ends.
 
     Turns are ordered by ``turn``, then role and text, nulls first; rows that
     repeat are turns that repeat. A null role or text is empty, rows without
     ``conv_id`` form one conversation. Conversations are sorted by their turns, so
-    those with a common beginning meet in one task however many they are; a tree
-    that has reached one of the limits is closed and the next begins with the
-    shared turns again.
+    those with a common beginning lie together. A tree is closed once it holds
+    ``max_chars`` characters, and no fewer than the next conversation shares with it,
+    besides these shared turns, or ``max_conversations``; the next tree begins with the
+    shared turns again. So at most half of what is written is written again.
     """
     text = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
     whole = (conversations.select("conv_id", F.struct("turn", text("role"), text("text")).alias("t"))
@@ -139,19 +152,25 @@ def chat_trees(conversations: DataFrame, max_chars: int = 1 << 16,
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tree in (row.as_py() for row in batch.to_struct_array()):
-            text, found = tree["text"], []
+            text, found, held = tree["text"], [], 0
+            starts = [x["start"] for x in tree["loss"]]
             for conversation in tree["conversations"]:
                 node = tree["nodes"][conversation["node"]]
                 spans = [*node["attends"], {"start": node["start"], "end": node["end"]}]
-                trained = [unescape(text[x["start"]:x["end"]]) for x in tree["loss"]
-                           if any(s["start"] <= x["start"] and x["end"] <= s["end"] for s in spans)]
+                trained = [unescape(text[x["start"]:x["end"]]) for s in spans for x in
+                           tree["loss"][bisect_left(starts, s["start"]):bisect_left(starts, s["end"])]]
                 found.append({"conv_id": conversation["conv_id"], "trained": trained,
                               "formatted": "".join(text[s["start"]:s["end"]] for s in spans)})
                 found[-1]["turns"] = [{"role": r, "text": t}
                                       for r, t in parse_turns(found[-1]["formatted"])]
+                held += len(found[-1]["formatted"])
+                if held >= READ_CHARS:  # a shared turn is repeated for every conversation
+                    yield pa.RecordBatch.from_pylist(found, READ)
+                    found, held = [], 0
             yield pa.RecordBatch.from_pylist(found, READ)
 
 
+READ_CHARS = 1 << 22
 READ = pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()),
                   ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
                   ("trained", pa.list_(pa.string()))])

@@ -54,6 +54,17 @@ def test_shared_turns_are_written_once(spark):
     assert len(tree.nodes) == 5 and len(tree.loss) == 3
 
 
+def test_a_long_shared_turn_is_written_once(spark):
+    # Turns made up for the test.
+    rows = [(k, turn, role, text) for k in range(40) for turn, role, text in
+            [(0, "user", "long " * 20_000), (1, "assistant", f"answer {k}")]]
+    trees = check(spark.createDataFrame(rows, SCHEMA).coalesce(1), rows)
+    tasks = 8  # conversations are dealt over so many ranges at most
+    assert len(trees) <= tasks and sum(len(t.nodes) for t in trees) == 40 + len(trees)
+    again = check(spark.createDataFrame(rows, SCHEMA).coalesce(1), rows, max_conversations=3)
+    assert len(again) >= 14
+
+
 def test_given_table(spark, odd_dir):
     frame = spark.read.parquet(f"{odd_dir}/conversations.parquet")
     check(frame, [(r.conv_id, r.turn, r.role, r.text) for r in frame.collect()])
