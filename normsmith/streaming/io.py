@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from pyspark.errors import AnalysisException
 from normsmith.session import new_checkpoint_location
 
 BATCH_ID = "batch_id"
+ROW_PART = "row_part"
+# Parts that stored rows are spread over. A resumed stream must find the same number.
+ROW_PARTS = 64
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -69,6 +73,29 @@ def read_batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> D
         return spark.createDataFrame([], full)
 
 
+def new_rows_writer(out_dir: str, name: str):
+    """A ``foreachBatch`` function writing the distinct rows of a batch that no earlier batch
+    wrote, nulls equal, to ``<out_dir>/<name>/batch_id=<id>``. Rows lie in parts by a hash, and
+    a batch reads earlier rows of its own parts only. A batch that is re-run compares with
+    earlier batches alone and replaces its folder, so every row lands exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, batch.columns
+        part = F.pmod(F.xxhash64(*columns), F.lit(ROW_PARTS)).cast("int")
+        rows = batch.distinct().withColumn(ROW_PART, part).persist(StorageLevel.DISK_ONLY)
+        try:
+            parts = [r[0] for r in rows.select(ROW_PART).distinct().collect()]  # at most ROW_PARTS
+            schema = ", ".join(f"{n} {t}" for n, t in rows.dtypes)
+            earlier = (read_batches(spark, out_dir, name, schema)
+                       .where((F.col(BATCH_ID) < batch_id) & F.col(ROW_PART).isin(parts)).alias("earlier"))
+            same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in [ROW_PART, *columns]]
+            fresh = rows.alias("rows").join(earlier, same, "left_anti")
+            (fresh.hint("rebalance", ROW_PART).write.mode("overwrite").partitionBy(ROW_PART)
+             .parquet(f"{out_dir}/{name}/{BATCH_ID}={batch_id}"))
+        finally:
+            rows.unpersist()
+    return write
+
+
 def latest_versions(df: DataFrame, keys) -> DataFrame:
     """From rows that restate a key's current value in each batch, keep the
     row of the latest batch per key (one partial-aggregated pass)."""

@@ -20,8 +20,8 @@ from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, spec
 from normsmith.functions.tokens import split_tokens
 from normsmith.sources.export_lines import FIELDS, parse_export_lines
 from normsmith.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA
-from normsmith.streaming.io import (BATCH_ID, batch_writer, latest_versions, read_batches,
-                                    run_available, run_location, table_stream, use_rocksdb_state)
+from normsmith.streaming.io import (BATCH_ID, batch_writer, latest_versions, new_rows_writer,
+                                    read_batches, run_available, run_location, table_stream, use_rocksdb_state)
 
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 LINE_CHANGES_SCHEMA = ("change_id bigint, changed_at timestamp, op string, invoice_no bigint, "
@@ -101,35 +101,39 @@ def stream_line_changes_state(spark: SparkSession, base_dir: str, location: str
         "invoice_no", "stock_code", "quantity", "changed_at", "change_id")
 
 
-def _split_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = table_stream(spark, base_dir, "invoice_lines", INVOICE_SCHEMA)
+def _split_stream(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None,
+                  source: str | None = None) -> DataFrame:
+    lines = table_stream(spark, base_dir, "invoice_lines", INVOICE_SCHEMA, files_per_trigger, source)
     for c in RETAIL_SPLIT:
         lines = lines.withColumn(c, F.explode_outer(split_tokens(c)))
     return lines
 
 
-def stream_fragments_append(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+def stream_fragments_append(spark: SparkSession, base_dir: str, location: str | None = None,
+                            source: str | None = None, files_per_trigger: int = 256) -> DataFrame:
     """The four BCNF fragments of the lines, grown as lines stream in.
 
-    Each line is emitted once per fragment (tagged, other columns null) and
-    streaming de-duplication passes on only fragment rows never seen before
-    to an append-only file sink, whose commit log makes every row land once
-    even across restarts.
+    A batch takes at most ``files_per_trigger`` new files. Its lines are split into
+    fragment rows (tagged, other columns null) and reduced to distinct ones before they
+    move, so a fact that many lines repeat burdens no single task. Rows that earlier
+    batches stored are left out; only the stored parts that the batch falls in are read for
+    that. The stream itself keeps no rows in its state. A batch that runs again after a
+    failure replaces its own rows. ``source`` names a folder that new line files arrive in.
     """
     location = location or run_location(spark, "fragments_append")
-    use_rocksdb_state(spark)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     schemas = fragment_schemas(INVOICE_COLUMNS, fd_spec.fds, "bcnf")
-    lines = _split_stream(spark, base_dir)
+    lines = _split_stream(spark, base_dir, files_per_trigger, source)
     types = dict(lines.dtypes)
     structs = []
     for i, cols in enumerate(schemas):
         fields = [F.lit(f"table_{i + 1}").alias("table_name")]
         fields += [(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in INVOICE_COLUMNS]
         structs.append(F.struct(*fields))
-    tagged = lines.select(F.inline(F.array(*structs))).dropDuplicates()
-    run_available(_start(tagged, location, "append", fmt="parquet"))
-    return spark.read.parquet(f"{location}/output").select("table_name", *INVOICE_COLUMNS)
+    tagged = lines.select(F.inline(F.array(*structs)))
+    run_available(_start(tagged, location, "append", new_rows_writer(location, "fragments")))
+    stored_schema = ", ".join(f"{name} {kind}" for name, kind in tagged.dtypes)
+    return read_batches(spark, location, "fragments", stored_schema).select("table_name", *INVOICE_COLUMNS)
 
 
 def stream_fd_violation_monitor(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
