@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normsmith.llm.common import once, slices
+from normsmith.llm.common import once, slices, unused_name
 from normsmith.session import new_checkpoint_location
 
 LENGTH = 400  # of the strings that may not occur twice
@@ -36,6 +36,8 @@ DEPTH = LENGTH - REACH + 1
 GROUP = 16
 RUN_BYTES = 1 << 24
 STEP = 1 << 21
+HOT_SHARE = 1024  # a hash is frequent from this part of all places on
+HOT_LANES = 64
 
 RUN = pa.schema([("run", pa.int64()), ("range", pa.int64()), ("shared", pa.binary()),
                  ("rest", pa.binary()), ("entry", pa.list_(pa.int32())),
@@ -407,10 +409,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                      "strings")
 
     def twice(rows: DataFrame, counts: DataFrame, name: str, start: str, end: str) -> DataFrame:
+        """Spans of the rows whose hash ``name`` occurs again. Those of frequent hashes are
+        dealt over several lanes, so that no task has all their places."""
+        frequent = F.col("n") > 1 + rows.count() // HOT_SHARE  # true of fewer than HOT_SHARE hashes
+        hot = F.broadcast(counts.where(frequent).select(name, F.lit(HOT_LANES).alias("lanes")))
+        lanes = F.when(frequent, F.lit(HOT_LANES)).otherwise(1)
+        common = counts.where("n > 1").select(
+            name, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
         span = F.struct(F.expr(start).alias("start"), F.expr(end).alias("end")).alias("span")
-        return rows.join(counts.where("n > 1").select(name), name, "left_semi").select(*key, span)
+        lane = F.pmod(F.xxhash64(*key, "span"), F.coalesce("lanes", F.lit(1))).cast("int").alias("lane")
+        return (rows.where(F.col(name).isNotNull()).select(*key, name, span).join(hot, name, "left")
+                .select(*key, name, "span", lane).join(common, [name, "lane"], "left_semi")
+                .select(*key, "span"))
 
-    counts = strings.groupBy("all").agg(F.count("*").alias("n"))
+    counts = stored(strings.groupBy("all").agg(F.count("*").alias("n")).where("n > 1"), "counts")
     spans = (twice(found, kinds, "whole", "begin", f"end - 1 + {LENGTH}")
              .unionByName(twice(groups, group_kinds, "all", "start", f"start + {GROUP - 1 + LENGTH}"))
              .unionByName(twice(strings, counts, "all", "start", f"start + {LENGTH}")))
@@ -446,12 +458,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     begin inside a character. Other columns stay; columns of these names are
     replaced.
     """
+    own, cut = unused_name(docs, "found"), unused_name(docs, "cut")
     spans = repeated_spans(docs.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id"))
-                      & (F.xxhash64("text") == F.col("_hash")), "left")
-            .withColumn("_cut", _cut(F.col("text"), F.col("_spans")))
-            .withColumns({"kept": F.col("_cut.kept"), "n_spans": F.col("_cut.n_spans"),
+        F.struct("doc_id", "text_hash", "spans").alias(own))
+    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col(f"{own}.doc_id"))
+                      & (F.xxhash64("text") == F.col(f"{own}.text_hash")), "left")
+            .withColumn(cut, _cut(F.col("text"), F.col(f"{own}.spans")))
+            .withColumns({"kept": F.col(f"{cut}.kept"), "n_spans": F.col(f"{cut}.n_spans"),
                           "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
             .withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept"))
-            .drop("_id", "_hash", "_spans", "_cut"))
+            .drop(own, cut))

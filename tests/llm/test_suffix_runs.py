@@ -50,6 +50,15 @@ def test_small_rows(documents):
     assert actual(documents([])) == []
 
 
+def test_columns_named_like_the_helpers_stay(documents):
+    text = "".join(chr(97 + k * k % 23) for k in range(500))
+    docs = documents([(1, text), (2, text), (3, "other")]).selectExpr(
+        "*", "7 as _id", "8 as found", "9 as Cut", "'x' as kept")
+    rows = {r.doc_id: r for r in suffix_runs.remove_repeats(docs).collect()}
+    assert [(r.n_removed, r._id, r.found, r.Cut) for _, r in sorted(rows.items())] == [
+        (500, 7, 8, 9), (500, 7, 8, 9), (0, 7, 8, 9)]
+
+
 def test_given_tables(small_documents, odd_documents):
     for docs in (small_documents, odd_documents):
         rows = [(r.doc_id, r.text) for r in docs.collect()]
