@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from normsmith.llm.common import unused_name
 from normsmith.session import new_checkpoint_location
 
 SPACES = " \t\n\x0b\f\r"
@@ -121,9 +122,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
             runs.add(owners.where("not old").select("h1", "h2"))
         repeats = owners.where("old or shared")
         drop = F.col("old") | (F.col("shared") & ~F.col("doc_id").eqNullSafe(F.col("owner")))
-        marked.append(lines.join(repeats, ["h1", "h2"], "left")
-                      .select("doc_id", "text_hash", "pos",
-                              F.coalesce(drop, F.lit(False)).alias("drop")))
+        place = ["doc_id", "text_hash", "pos"]
+        marked.append(lines.where("h1 is not null").join(repeats, ["h1", "h2"], "left")
+                      .select(*place, F.coalesce(drop, F.lit(False)).alias("drop")))
+        # Short lines have no key; joined as well, they would all meet in one task.
+        marked.append(lines.where("h1 is null").select(*place, F.lit(False).alias("drop")))
     flags = reduce(DataFrame.unionByName, marked)
     return (flags.groupBy("doc_id", "text_hash")
             .agg(F.collect_set(F.struct("pos", "drop")).alias("flags"), F.max("drop").alias("any"))
@@ -140,17 +143,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     than ``min_chars`` always stay. All rows and other columns are kept; columns
     named like the counts are replaced.
     """
-    drops = (repeated_lines(docs.select("doc_id", "text"), min_chars, batches, fanout)
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                     F.col("drops").alias("_drops")))
+    own = unused_name(docs, "found")
+    found = (repeated_lines(docs.select("doc_id", "text"), min_chars, batches, fanout)
+             .select(F.struct("doc_id", "text_hash", "drops").alias(own)))
+    drops = F.col(f"{own}.drops")
     lines = F.split("text", "\n", -1)
-    kept = F.filter(F.arrays_zip(lines.alias("line"), F.col("_drops").alias("drop")),
-                    lambda x: ~x["drop"])
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_hash")), "left")
-    return (joined.withColumns({
+    kept = F.filter(F.arrays_zip(lines.alias("line"), drops.alias("drop")), lambda x: ~x["drop"])
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(f"{own}.doc_id"))
+                       & (F.xxhash64("text") == F.col(f"{own}.text_hash")), "left")
+    return joined.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 1).otherwise(F.size(lines)).cast("long"),
-        "n_dropped": F.coalesce(F.size(F.filter("_drops", lambda x: x)), F.lit(0)).cast("long"),
-        "_kept": F.when(F.col("_drops").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))})
-        .withColumn("text", F.col("_kept")).drop("_id", "_hash", "_drops", "_kept"))
+        "n_dropped": F.coalesce(F.size(F.filter(drops, lambda x: x)), F.lit(0)).cast("long"),
+        "text": F.when(drops.isNull(), F.col("text"))
+        .otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))}).drop(own)

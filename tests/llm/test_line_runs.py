@@ -52,7 +52,7 @@ def test_given_tables(small_documents, odd_documents):
 def test_empty_table_and_clashing_columns(documents):
     assert actual(documents([])) == []
     docs = documents([(1, "a line of one"), (2, "a line of one")]).selectExpr(
-        "*", "'x' as n_lines", "1 as pos", "2 as h1", "3 as drops")
+        "*", "'x' as n_lines", "1 as pos", "5 as _id", "6 as Found", "2 as h1", "3 as drops")
     rows = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert (rows[2].n_lines, rows[2].n_dropped, rows[2].text, rows[2].h1) == (1, 1, "", 2)
 
