@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from normsmith.fds import ordered
+from normsmith.functions.names import quote
 from normsmith.operators.column_sets import (SET_ID, expand, hashable, key_name, set_fingerprint,
                                              set_label, tag_column_sets)
 
 PAIR_SCHEMA = "determinant string, dependent string"
+# Candidates are first tried on the rows of so many values of the most varied column.
+VALUES_TRIED = (2_000, 20_000)
 
 
 def determined_columns(df: DataFrame, determinants, targets=None) -> DataFrame:
@@ -88,7 +91,7 @@ def broken_columns(df: DataFrame, sets, sizes: dict[str, int],
     cols = df.columns
     sets = [tuple(ordered(s, cols)) for s in sets]
     values = {c: f"v__{i}" for i, c in enumerate(cols)}
-    hashes = df.select(*[F.xxhash64(hashable(df, c), F.col(c).isNull()).alias(v)
+    hashes = df.select(*[F.xxhash64(hashable(df, c), F.col(quote(c)).isNull()).alias(v)
                          for c, v in values.items()])
     parts = []
     for c, v in values.items():
@@ -108,6 +111,54 @@ def broken_columns(df: DataFrame, sets, sizes: dict[str, int],
     return broken
 
 
+def column_sizes(df: DataFrame) -> dict[str, int]:
+    """The number of distinct values of each column, a null counting as one."""
+    return {s[0]: n for s, n in set_cardinalities(df, [(c,) for c in df.columns]).items()}
+
+
+def not_yet_broken(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
+                   sizes: dict[str, int]) -> dict[tuple[str, ...], set[str]]:
+    """``wanted`` without the columns that a part of the row groups already refutes.
+
+    Each part has a fixed number of values of the most varied column, so this costs the
+    same however many rows there are; the second one is searched for what the first left."""
+    for values in VALUES_TRIED:
+        share = max(sizes.values(), default=0) // values
+        if share >= 4:  # else a count of all rows costs little more
+            broken = broken_columns(df, [s for s, cols in wanted.items() if cols], sizes, share)
+            wanted = {s: cols - broken.get(s, set()) for s, cols in wanted.items()}
+    return wanted
+
+
+def held_columns(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
+                 sizes: dict[str, int]) -> dict[tuple[str, ...], set[str]]:
+    """For each column set (in table order), which of its ``wanted`` columns it determines.
+
+    Whatever ``not_yet_broken`` leaves is checked on all rows: grouped by the 128-bit
+    fingerprint of the set, no group may hold two values of the column."""
+    left = not_yet_broken(df, wanted, sizes)
+    sets = [s for s, cols in left.items() if cols]
+    if not sets:
+        return left
+    targets = [ordered(left[s], df.columns) for s in sets]
+    names = [f"v{k}" for k in range(max(map(len, targets)))]
+
+    def row_for_set(i: int):
+        h1, h2 = set_fingerprint(df, sets[i])
+        values = [F.xxhash64(hashable(df, c), F.col(quote(c)).isNull()) for c in targets[i]]
+        values += [F.lit(None).cast("long")] * (len(names) - len(values))
+        return F.struct(F.lit(i).alias(SET_ID), h1.alias("h1"), h2.alias("h2"),
+                        *[v.alias(n) for v, n in zip(values, names)])
+
+    broken = (expand(df, len(sets), row_for_set).groupBy(SET_ID, "h1", "h2")
+              .agg(*[(F.min(n) < F.max(n)).alias(n) for n in names])
+              .groupBy(SET_ID).agg(*[F.max(n).alias(n) for n in names]))
+    for r in broken.collect():
+        i = r[SET_ID]
+        left[sets[i]] = {c for c, n in zip(targets[i], names) if not r[n]}
+    return left
+
+
 def closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
     """For each set (by position), the columns it determines in the rows;
     one small row per found pair reaches the driver."""
@@ -156,45 +207,33 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
 
 def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     """``determinant, dependent``: every minimal dependency ``X -> A`` with
-    ``|X| <= max_lhs`` that holds exactly.
+    ``|X| <= max_lhs`` that holds exactly, nulls equal.
 
-    ``X -> A`` holds exactly when X and ``X ∪ {A}`` have the same number of
-    distinct combinations (nulls as values), so the search needs only set
-    cardinalities, computed a level at a time from 128-bit fingerprints.  A
-    larger X is tried only for targets none of its proper subsets
-    determines, and never when a subset already determines every column.
+    Sizes are searched in turn; a larger X is tried only for targets none of its
+    proper subsets determines.  What a set leaves open, all its subsets leave open too,
+    so sets of all but one or two columns are tried first on a part of the row groups.
+    Only the candidates left are checked on all rows (``held_columns``).
     """
-    spark = df.sparkSession
     cols = df.columns
-    cards: dict[frozenset, int] = {}
-
-    def need(sets) -> None:
-        todo = [tuple(ordered(s, cols)) for s in {frozenset(s) for s in sets} if frozenset(s) not in cards]
-        for s, n in set_cardinalities(df, todo).items():
-            cards[frozenset(s)] = n
-
+    sizes = column_sizes(df)
+    large = [s for n in (1, 2) if n < len(cols) for s in combinations(cols, len(cols) - n)]
+    tried = {s: set(cols) - set(s) for s in large}
+    left = not_yet_broken(df, tried, sizes)
+    open_ = [(set(s), tried[s] - left[s]) for s in large]
     found: dict[tuple[str, ...], set[str]] = {}
     for size in range(1, max_lhs + 1):
-        plans = []
+        wanted = {}
         for s in combinations(cols, size):
-            covered = set(s)
-            for sub_size in range(1, size):
-                for sub in combinations(s, sub_size):
-                    covered |= found.get(sub, set())
-            if covered < set(cols):
-                plans.append((s, [c for c in cols if c not in covered]))
-        need([s for s, _ in plans])
-        # X ∪ {A} has at least as many combinations as any subset of it; when
-        # some {x, A} already outnumbers X, X -> A cannot hold and is not
-        # counted.
-        plans = [(s, [a for a in wants
-                      if all(cards.get(frozenset({x, a}), 0) <= cards[frozenset(s)] for x in s)])
-                 for s, wants in plans]
-        need([set(s) | {a} for s, wants in plans for a in wants])
-        for s, wants in plans:
-            found[s] = {a for a in wants if cards[frozenset(s) | {a}] == cards[frozenset(s)]}
+            known = set(s).union(*[found.get(sub, set()) for n in range(1, size)
+                                   for sub in combinations(s, n)],
+                                 *[columns for larger, columns in open_ if set(s) <= larger])
+            # A column that the others of the set determine adds nothing to it.
+            if not any(c in found.get(sub, ()) for n in range(1, size)
+                       for sub in combinations(s, n) for c in s):
+                wanted[s] = set(cols) - known
+        found |= held_columns(df, wanted, sizes)
     rows = [(set_label(s), c) for s, deps in found.items() for c in cols if c in deps]
-    return spark.createDataFrame(rows, PAIR_SCHEMA)
+    return df.sparkSession.createDataFrame(rows, PAIR_SCHEMA)
 
 
 def approximate_fd_discovery(df: DataFrame, max_error: float = 0.01) -> DataFrame:
