@@ -31,19 +31,13 @@ VALUES_TRIED = (2_000, 20_000)
 
 def determined_columns(df: DataFrame, determinants, targets=None) -> DataFrame:
     """``(set_id, dependent)`` for each determinant set X and each target
-    column c that X determines: rows equal on X are equal on c, nulls equal.
-
-    X determines c exactly when X and ``X ∪ {c}`` have equally many distinct
-    combinations, so one ``set_cardinalities`` pass answers every pair.
-    """
-    spark = df.sparkSession
+    column c that X determines: rows equal on X are equal on c, nulls equal."""
     sets = [tuple(ordered(s, df.columns)) for s in determinants]
     targets = list(targets) if targets is not None else list(df.columns)
-    wanted = set(sets) | {tuple(ordered(set(s) | {c}, df.columns)) for s in sets for c in targets}
-    cards = set_cardinalities(df, sorted(wanted))
-    rows = [(i, c) for i, s in enumerate(sets) for c in targets
-            if cards[tuple(ordered(set(s) | {c}, df.columns))] == cards[s]]
-    return spark.createDataFrame(rows, f"{SET_ID} int, dependent string")
+    sizes = column_sizes(df)
+    held = held_columns(df, {s: set(targets) - set(s) for s in sets}, sizes)
+    rows = [(i, c) for i, s in enumerate(sets) for c in targets if c in s or c in held[s]]
+    return df.sparkSession.createDataFrame(rows, f"{SET_ID} int, dependent string")
 
 
 def distinct_counts(df: DataFrame, sets) -> DataFrame:

@@ -40,3 +40,14 @@ def test_wrong_candidates_fall_before_whole_sets_are_counted(spark, monkeypatch)
     assert got == minimal_dependencies(rows, columns, 4)
     assert ("a", "of_a") in got and ("a,b", "of.both") in got
     assert all(len(s) == 1 for s in counted)
+
+
+def test_closures_count_no_set_of_several_columns(spark, monkeypatch):
+    counted, count = [], discovery.set_cardinalities
+    monkeypatch.setattr(discovery, "set_cardinalities",
+                        lambda df, sets: counted.extend(sets) or count(df, sets))
+    rows = [(1, None, "x", 1), (1, None, "x", 2), (2, None, None, 1), (2, 5, None, 2), (2, 5, None, 2)]
+    df = spark.createDataFrame(rows, "a int, b int, c string, d int")
+    assert discovery.closures(df, [("a",), ("b",), ("a", "d"), ("a",)]) == {
+        0: {"a", "c"}, 1: {"b"}, 2: {"a", "b", "c", "d"}, 3: {"a", "c"}}
+    assert all(len(s) == 1 for s in counted)
