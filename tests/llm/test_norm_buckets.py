@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from normsmith.llm import norm_buckets
@@ -49,6 +50,20 @@ def test_every_way_of_pruning():
     assert found == sorted((i, j, s) for i, _, j, s in expected(rows, 20))
 
 
+def test_zero_vectors_tie_with_each_other():
+    zeros = np.zeros((3, 4))
+    best = norm_buckets._scan(zeros[:1], np.array([9]), zeros, np.array([1, 2, 9]), np.array([0.0]), 5)
+    assert best.vec_id.tolist() == [1, 2]
+
+
+def test_vectors_are_stored_exactly_in_few_bytes():
+    for values, size in (([-300, 7], 2), ([70000, 7], 4), ([2 ** 40 + 1, 7], 8)):
+        vectors = np.array([values] * 3, dtype=np.float64)
+        data = norm_buckets._packed(vectors)
+        assert len(data) == 6 * size
+        assert np.array_equal(norm_buckets._unpacked(pa.py_buffer(data), 3, 2), vectors)
+
+
 def test_given_tables(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         rows = [(r.vec_id, None if r.embedding is None else [
