@@ -230,39 +230,65 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, PAIR_SCHEMA)
 
 
+def _pair_losses(df: DataFrame, pairs: list[tuple[str, str]], share: int = 1) -> dict[tuple[str, str], int]:
+    """For each pair (X, A), the rows to delete for ``X -> A`` to hold among the rows of
+    one X value in ``share``: all but those with the most frequent A of their X."""
+    if not pairs:
+        return {}
+
+    def row_for_pair(i: int):
+        (x1, x2), (a1, a2) = (set_fingerprint(df, [c]) for c in pairs[i])
+        row = F.struct(F.lit(i).alias(SET_ID), x1.alias("x1"), x2.alias("x2"), a1.alias("a1"), a2.alias("a2"))
+        return row if share == 1 else F.when(F.pmod(x1, F.lit(share)) == 0, row)
+
+    counts = (expand(df, len(pairs), row_for_pair).where(F.col(SET_ID).isNotNull())
+              .groupBy(SET_ID, "x1", "x2", "a1", "a2").agg(F.count(F.lit(1)).alias("c")))
+    lost = (counts.groupBy(SET_ID, "x1", "x2").agg((F.sum("c") - F.max("c")).alias("lost"))
+            .groupBy(SET_ID).agg(F.sum("lost").alias("lost")).collect())
+    return dict.fromkeys(pairs, 0) | {pairs[r[SET_ID]]: r["lost"] for r in lost}
+
+
+def _least_losses(df: DataFrame) -> tuple[int, dict[tuple[str, str], int]]:
+    """The number of rows and, for each pair (X, A), rows that must surely go for
+    ``X -> A`` to hold: an X value keeps no more rows than the most frequent A value has.
+
+    How many values of a column occur how often reaches the driver; among n rows there are
+    fewer than the root of 2n different frequencies."""
+    cols = df.columns
+
+    def row_for_column(i: int):
+        h1, h2 = set_fingerprint(df, [cols[i]])
+        return F.struct(F.lit(i).alias(SET_ID), h1.alias("h1"), h2.alias("h2"))
+
+    often: dict[str, list[tuple[int, int]]] = {c: [] for c in cols}
+    for r in (expand(df, len(cols), row_for_column).groupBy(SET_ID, "h1", "h2")
+              .agg(F.count(F.lit(1)).alias("c")).groupBy(SET_ID, "c").agg(F.count(F.lit(1)).alias("n")).collect()):
+        often[cols[r[SET_ID]]].append((r["c"], r["n"]))
+    most = {c: max((k for k, _ in found), default=0) for c, found in often.items()}
+    return (sum(k * n for k, n in often[cols[0]]),
+            {(x, a): sum(max(k - most[a], 0) * n for k, n in often[x]) for x in cols for a in cols if a != x})
+
+
 def approximate_fd_discovery(df: DataFrame, max_error: float = 0.01) -> DataFrame:
     """``determinant, dependent, g3`` for single-column dependencies whose g3
     error (share of rows to delete for ``X -> A`` to hold) is at most
     ``max_error``.
 
-    Rows per value pair are counted once per unordered column pair, keyed by
-    128-bit fingerprints of each side, and read in both directions, so 28
-    groupings serve the 56 candidates of an 8-column table.
+    Most pairs are far from it. They are ruled out exactly, by losses that are certain
+    from how often single values occur, or that the rows of a part of the X values
+    have already. Only the pairs left are counted on all rows.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    pairs = [list(p) for p in combinations(cols, 2)]
-
-    def row_for_pair(i: int):
-        a1, a2 = set_fingerprint(df, [pairs[i][0]])
-        b1, b2 = set_fingerprint(df, [pairs[i][1]])
-        return F.struct(F.lit(i).alias(SET_ID), a1.alias("a1"), a2.alias("a2"),
-                        b1.alias("b1"), b2.alias("b2"))
-
-    counts = (expand(df, len(pairs), row_for_pair)
-              .groupBy(SET_ID, "a1", "a2", "b1", "b2").agg(F.count(F.lit(1)).alias("c")))
-    directed = counts.select(SET_ID, "c", F.inline(F.array(
-        F.struct(F.lit(0).alias("dir"), F.col("a1").alias("k1"), F.col("a2").alias("k2")),
-        F.struct(F.lit(1).alias("dir"), F.col("b1").alias("k1"), F.col("b2").alias("k2")))))
-    tops = (directed.groupBy(SET_ID, "dir", "k1", "k2")
-            .agg(F.max("c").alias("top"), F.sum("c").alias("rows"))
-            .groupBy(SET_ID, "dir").agg(F.sum("top").alias("kept"), F.sum("rows").alias("n")))
-    labels = spark.createDataFrame(
-        [(i, d, p[d], p[1 - d]) for i, p in enumerate(pairs) for d in (0, 1)],
-        f"{SET_ID} int, dir int, determinant string, dependent string")
-    g3 = F.when(F.col("n") == 0, F.lit(0.0)).otherwise((F.col("n") - F.col("kept")) / F.col("n"))
-    return (tops.join(labels, [SET_ID, "dir"]).select("determinant", "dependent", g3.alias("g3"))
-            .filter(F.col("g3") <= max_error))
+    n, least = _least_losses(df)
+    error = lambda lost: lost / n if n else 0.0
+    within = lambda losses: [pair for pair, lost in losses.items() if error(lost) <= max_error]
+    left = within(least)
+    # Losses in a part of the values can pass the limit only if the part is larger than it.
+    share = int(1 / (3 * max_error)) if max_error > 0 else 64
+    if share >= 4:
+        left = within(_pair_losses(df, left, share))
+    losses = _pair_losses(df, left) if n else {}
+    return df.sparkSession.createDataFrame([(*pair, error(losses[pair])) for pair in within(losses)],
+                                           f"{PAIR_SCHEMA}, g3 double")
 
 
 def inclusion_dependencies(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, permutations
 
 from normsmith.operators import discovery
 
@@ -51,3 +52,28 @@ def test_closures_count_no_set_of_several_columns(spark, monkeypatch):
     assert discovery.closures(df, [("a",), ("b",), ("a", "d"), ("a",)]) == {
         0: {"a", "c"}, 1: {"b"}, 2: {"a", "b", "c", "d"}, 3: {"a", "c"}}
     assert all(len(s) == 1 for s in counted)
+
+
+def test_only_near_dependencies_are_counted_on_all_rows(spark, monkeypatch):
+    rng, columns = random.Random(4), ["line", "product", "label", "amount", "shop"]
+    rows = [(k, p := rng.randrange(300), None if p % 7 == 0 else f"label {p if rng.random() < 0.997 else 5}",
+             rng.randrange(40), rng.randrange(3)) for k in range(6000)]
+    counted, losses = [], discovery._pair_losses
+
+    def counting(df, pairs, share=1):
+        counted.extend(pairs if share == 1 else [])
+        return losses(df, pairs, share)
+
+    monkeypatch.setattr(discovery, "_pair_losses", counting)
+    found = discovery.approximate_fd_discovery(
+        spark.createDataFrame(rows, "line int, product int, label string, amount int, shop int"))
+    expected = {}
+    for x, a in permutations(range(len(columns)), 2):
+        groups = {}
+        for r in rows:
+            groups.setdefault(r[x], Counter())[r[a]] += 1
+        lost = len(rows) - sum(max(g.values()) for g in groups.values())
+        if lost / len(rows) <= 0.01:
+            expected[columns[x], columns[a]] = lost / len(rows)
+    assert {(r.determinant, r.dependent): r.g3 for r in found.collect()} == expected
+    assert 0 < expected["product", "label"] and len(counted) <= len(expected) + 2
