@@ -23,10 +23,13 @@ from normsmith.fds import ordered
 from normsmith.functions.names import quote
 from normsmith.operators.column_sets import (SET_ID, expand, hashable, key_name, set_fingerprint,
                                              set_label, tag_column_sets)
+from normsmith.operators.differences import differences_within, meeting, smallest, some_groups
 
 PAIR_SCHEMA = "determinant string, dependent string"
 # Candidates are first tried on the rows of so many values of the most varied column.
 VALUES_TRIED = (2_000, 20_000)
+# Of a dependency that fails on all rows, so many groups are looked at more closely.
+GROUPS_PER_PAIR = 16
 
 
 def determined_columns(df: DataFrame, determinants, targets=None) -> DataFrame:
@@ -124,17 +127,16 @@ def not_yet_broken(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
     return wanted
 
 
-def held_columns(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
-                 sizes: dict[str, int]) -> dict[tuple[str, ...], set[str]]:
-    """For each column set (in table order), which of its ``wanted`` columns it determines.
+def broken_groups(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
+                  classes: int = 1) -> dict[tuple[tuple[str, ...], str], list[int]]:
+    """For each column set and each of its ``wanted`` columns that it does not determine:
+    fingerprints of up to ``classes`` groups of rows equal on the set but not in the column.
 
-    Whatever ``not_yet_broken`` leaves is checked on all rows: grouped by the 128-bit
-    fingerprint of the set, no group may hold two values of the column."""
-    left = not_yet_broken(df, wanted, sizes)
-    sets = [s for s, cols in left.items() if cols]
+    All rows are grouped by the 128-bit fingerprint of the set."""
+    sets = [s for s, cols in wanted.items() if cols]
     if not sets:
-        return left
-    targets = [ordered(left[s], df.columns) for s in sets]
+        return {}
+    targets = [ordered(wanted[s], df.columns) for s in sets]
     names = [f"v{k}" for k in range(max(map(len, targets)))]
 
     def row_for_set(i: int):
@@ -145,12 +147,23 @@ def held_columns(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
                         *[v.alias(n) for v, n in zip(values, names)])
 
     broken = (expand(df, len(sets), row_for_set).groupBy(SET_ID, "h1", "h2")
-              .agg(*[(F.min(n) < F.max(n)).alias(n) for n in names])
-              .groupBy(SET_ID).agg(*[F.max(n).alias(n) for n in names]))
+              .agg(*[F.when(F.min(n) < F.max(n), F.col("h1")).alias(n) for n in names])
+              .groupBy(SET_ID, F.pmod("h1", F.lit(classes))).agg(*[F.min(n).alias(n) for n in names]))
+    found: dict[tuple[tuple[str, ...], str], list[int]] = {}
     for r in broken.collect():
-        i = r[SET_ID]
-        left[sets[i]] = {c for c, n in zip(targets[i], names) if not r[n]}
-    return left
+        for c, n in zip(targets[r[SET_ID]], names):
+            if r[n] is not None:
+                found.setdefault((sets[r[SET_ID]], c), []).append(r[n])
+    return found
+
+
+def held_columns(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
+                 sizes: dict[str, int]) -> dict[tuple[str, ...], set[str]]:
+    """For each column set (in table order), which of its ``wanted`` columns it determines.
+    Whatever ``not_yet_broken`` leaves is checked on all rows."""
+    left = not_yet_broken(df, wanted, sizes)
+    broken = broken_groups(df, left)
+    return {s: {c for c in cols if (s, c) not in broken} for s, cols in left.items()}
 
 
 def closures(df: DataFrame, sets, targets=None) -> dict[int, set[str]]:
@@ -199,35 +212,52 @@ def candidate_keys(df: DataFrame, max_size: int = 3) -> DataFrame:
                                  "key_columns string, key_size int")
 
 
+def _possible_determinants(n: int, differences: set[int], max_lhs: int) -> set[tuple[int, int]]:
+    """The smallest sets X of columns (as bits) that may determine column A (by number),
+    going by the ``differences`` between rows seen so far."""
+    found = set()
+    for a in range(n):
+        others = smallest(d & ~(1 << a) for d in differences if d >> a & 1)
+        sets = smallest(x for x in meeting(others, max_lhs) if not x >> a & 1)
+        if sets == [0]:  # no two values of A seen: any column may determine it
+            sets = [1 << x for x in range(n) if x != a]
+        found |= {(x, a) for x in sets}
+    return found
+
+
 def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
     """``determinant, dependent``: every minimal dependency ``X -> A`` with
     ``|X| <= max_lhs`` that holds exactly, nulls equal.
 
-    Sizes are searched in turn; a larger X is tried only for targets none of its
-    proper subsets determines.  What a set leaves open, all its subsets leave open too,
-    so sets of all but one or two columns are tried first on a part of the row groups.
-    Only the candidates left are checked on all rows (``held_columns``).
+    Two rows that are equal on X but not in A refute ``X -> A`` and, by the columns in which
+    they differ, many other candidates (``differences``). Such pairs are first looked for in a
+    part of the rows. The few candidates left are checked on all rows, and each one
+    that fails there gives new pairs.
     """
     cols = df.columns
-    sizes = column_sizes(df)
-    large = [s for n in (1, 2) if n < len(cols) for s in combinations(cols, len(cols) - n)]
-    tried = {s: set(cols) - set(s) for s in large}
-    left = not_yet_broken(df, tried, sizes)
-    open_ = [(set(s), tried[s] - left[s]) for s in large]
-    found: dict[tuple[str, ...], set[str]] = {}
-    for size in range(1, max_lhs + 1):
-        wanted = {}
-        for s in combinations(cols, size):
-            known = set(s).union(*[found.get(sub, set()) for n in range(1, size)
-                                   for sub in combinations(s, n)],
-                                 *[columns for larger, columns in open_ if set(s) <= larger])
-            # A column that the others of the set determine adds nothing to it.
-            if not any(c in found.get(sub, ()) for n in range(1, size)
-                       for sub in combinations(s, n) for c in s):
-                wanted[s] = set(cols) - known
-        found |= held_columns(df, wanted, sizes)
-    rows = [(set_label(s), c) for s, deps in found.items() for c in cols if c in deps]
-    return df.sparkSession.createDataFrame(rows, PAIR_SCHEMA)
+    names = lambda x: tuple(c for i, c in enumerate(cols) if x >> i & 1)
+    differences: set[int] = set()
+    held: set[tuple[int, int]] = set()
+    part, tried = some_groups(df), set()
+    while left := sorted(_possible_determinants(len(cols), differences, max_lhs) - held):
+        if new := [pair for pair in left if pair not in tried]:
+            tried |= set(new)
+            rows, near = part, lambda i, x: F.lit(True)
+        else:
+            wanted: dict[tuple[str, ...], set[str]] = {}
+            for x, a in left:
+                wanted.setdefault(names(x), set()).add(cols[a])
+            broken = broken_groups(df, wanted, GROUPS_PER_PAIR)
+            new = [(x, a) for x, a in left if (names(x), cols[a]) in broken]
+            held |= set(left) - set(new)
+            groups = [broken[names(x), cols[a]] for x, a in new]
+            rows, near = df, lambda i, x: x.isin(groups[i])
+        found = differences_within(rows, [list(names(x)) for x, _ in new],
+                                   lambda i: F.get("__row", F.lit(new[i][1])), near)
+        differences |= {d for seen in found.values() for d in seen}
+    found = sorted(((names(x), cols[a]) for x, a in held),
+                   key=lambda p: (len(p[0]), [cols.index(c) for c in p[0]], cols.index(p[1])))
+    return df.sparkSession.createDataFrame([(set_label(s), c) for s, c in found], PAIR_SCHEMA)
 
 
 def _pair_losses(df: DataFrame, pairs: list[tuple[str, str]], share: int = 1) -> dict[tuple[str, str], int]:

@@ -77,3 +77,14 @@ def test_only_near_dependencies_are_counted_on_all_rows(spark, monkeypatch):
             expected[columns[x], columns[a]] = lost / len(rows)
     assert {(r.determinant, r.dependent): r.g3 for r in found.collect()} == expected
     assert 0 < expected["product", "label"] and len(counted) <= len(expected) + 2
+
+
+def test_few_sets_of_any_size_are_checked_on_all_rows(spark, monkeypatch):
+    checked, expand = [], discovery.expand
+    monkeypatch.setattr(discovery, "expand", lambda df, n, *rest: checked.append(n) or expand(df, n, *rest))
+    draw = random.Random(8)
+    rows = [(i // 4, i % 4, (i // 4) % 9, *(draw.randrange(3) for _ in range(3))) for i in range(600)]
+    columns = ["order", "line", "customer", "a", "b", "c"]
+    found = {tuple(r) for r in discovery.fd_discovery(spark.createDataFrame(rows, columns), 5).collect()}
+    assert found == minimal_dependencies(rows, columns, 5)
+    assert sum(checked) <= 3 * len({determinant for determinant, _ in found})
