@@ -128,11 +128,12 @@ def not_yet_broken(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
 
 
 def broken_groups(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
-                  classes: int = 1) -> dict[tuple[tuple[str, ...], str], list[int]]:
+                  classes: int = 1, together: str | None = None) -> dict[tuple[tuple[str, ...], str], list[int]]:
     """For each column set and each of its ``wanted`` columns that it does not determine:
     fingerprints of up to ``classes`` groups of rows equal on the set but not in the column.
 
-    All rows are grouped by the 128-bit fingerprint of the set."""
+    All rows are grouped by the 128-bit fingerprint of the set, or where they are if the set has
+    the column ``together`` by which they are stored."""
     sets = [s for s, cols in wanted.items() if cols]
     if not sets:
         return {}
@@ -146,8 +147,21 @@ def broken_groups(df: DataFrame, wanted: dict[tuple[str, ...], set[str]],
         return F.struct(F.lit(i).alias(SET_ID), h1.alias("h1"), h2.alias("h2"),
                         *[v.alias(n) for v, n in zip(values, names)])
 
-    broken = (expand(df, len(sets), row_for_set).groupBy(SET_ID, "h1", "h2")
-              .agg(*[F.when(F.min(n) < F.max(n), F.col("h1")).alias(n) for n in names])
+    def groups_in_place(i: int) -> DataFrame:
+        keys, (h1, _) = [quote(c) for c in sets[i]], set_fingerprint(df, sets[i])
+        values = [F.xxhash64(hashable(df, c), F.col(quote(c)).isNull()).alias(f"__{n}") for c, n in zip(targets[i], names)]
+        differs = [(F.min(f"__{n}") < F.max(f"__{n}")).alias(f"__{n}") for _, n in zip(targets[i], names)]
+        return (df.select(*keys, *values).groupBy(*keys).agg(*differs)
+                .select(F.lit(i).alias(SET_ID), h1.alias("h1"),
+                        *[F.when(F.col(f"__{n}") if k < len(differs) else F.lit(False), h1).alias(n)
+                          for k, n in enumerate(names)]))
+
+    away = [i for i, s in enumerate(sets) if together not in s]
+    groups = [groups_in_place(i) for i in range(len(sets)) if i not in away]
+    if away:
+        groups.append(expand(df, len(away), lambda k: row_for_set(away[k])).groupBy(SET_ID, "h1", "h2")
+                      .agg(*[F.when(F.min(n) < F.max(n), F.col("h1")).alias(n) for n in names]).drop("h2"))
+    broken = (reduce(DataFrame.unionByName, groups)
               .groupBy(SET_ID, F.pmod("h1", F.lit(classes))).agg(*[F.min(n).alias(n) for n in names]))
     found: dict[tuple[tuple[str, ...], str], list[int]] = {}
     for r in broken.collect():
@@ -225,14 +239,15 @@ def _possible_determinants(n: int, differences: set[int], max_lhs: int) -> set[t
     return found
 
 
-def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
+def fd_discovery(df: DataFrame, max_lhs: int = 2, together: str | None = None) -> DataFrame:
     """``determinant, dependent``: every minimal dependency ``X -> A`` with
     ``|X| <= max_lhs`` that holds exactly, nulls equal.
 
     Two rows that are equal on X but not in A refute ``X -> A`` and, by the columns in which
     they differ, many other candidates (``differences``). Such pairs are first looked for in a
     part of the rows. The few candidates left are checked on all rows, and each one
-    that fails there gives new pairs.
+    that fails there gives new pairs. ``together`` names the column by which the rows are
+    stored together, if any (see ``store_together``).
     """
     cols = df.columns
     names = lambda x: tuple(c for i, c in enumerate(cols) if x >> i & 1)
@@ -247,7 +262,7 @@ def fd_discovery(df: DataFrame, max_lhs: int = 2) -> DataFrame:
             wanted: dict[tuple[str, ...], set[str]] = {}
             for x, a in left:
                 wanted.setdefault(names(x), set()).add(cols[a])
-            broken = broken_groups(df, wanted, GROUPS_PER_PAIR)
+            broken = broken_groups(df, wanted, GROUPS_PER_PAIR, together)
             new = [(x, a) for x, a in left if (names(x), cols[a]) in broken]
             held |= set(left) - set(new)
             groups = [broken[names(x), cols[a]] for x, a in new]

@@ -13,6 +13,7 @@ from normsmith.fds import FD, ordered
 from normsmith.operators import discovery as disc
 from normsmith.operators.column_sets import set_label
 from normsmith.operators.decompose import decompose
+from normsmith.operators.store import folder_database, store_together
 from normsmith.plans.common import RETAIL_SPEC, spec, split_table
 from normsmith.sources import tables as src
 
@@ -79,9 +80,9 @@ def inclusion_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def discovered_dependencies(split: DataFrame) -> list[FD]:
+def discovered_dependencies(split: DataFrame, together: str | None = None) -> list[FD]:
     """Minimal dependencies of any size that hold exactly in ``split``, grouped by left side, smaller left sides first."""
-    found = disc.fd_discovery(split, len(split.columns) - 1).collect()
+    found = disc.fd_discovery(split, len(split.columns) - 1, together).collect()
     by_lhs: dict[tuple[str, ...], list[str]] = {}
     for r in found:
         by_lhs.setdefault(tuple(r["determinant"].split(",")), []).append(r["dependent"])
@@ -89,24 +90,26 @@ def discovered_dependencies(split: DataFrame) -> list[FD]:
     return [FD(l, tuple(ordered(by_lhs[l], split.columns))) for l in order]
 
 
-def _split_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_table(spark, base_dir, "invoice_lines")
+def _split_lines(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, str | None]:
+    """The country-split lines and the column by which they are stored together, so that most
+    candidates are checked and most fragments taken without a shuffle."""
+    return store_together(split_table(spark, base_dir, "invoice_lines"), folder_database(job, base_dir), "split_lines")
 
 
 def bcnf_from_discovered_fds(spark: SparkSession, base_dir: str) -> DataFrame:
     """BCNF fragments of the country-split lines under the dependencies that
     hold in them, tagged by table.
     Because every dependency used holds exactly, the split is lossless."""
-    split = _split_lines(spark, base_dir)
-    found = discovered_dependencies(split)
+    split, together = _split_lines(spark, base_dir, "discovered_bcnf")
+    found = discovered_dependencies(split, together)
     return decompose(split, found, "bcnf").tagged()
 
 
 def normalize_3nf_from_discovered(spark: SparkSession, base_dir: str) -> DataFrame:
     """3NF synthesis from a minimal cover of the dependencies that hold in
     the country-split lines; every found dependency stays inside a fragment."""
-    split = _split_lines(spark, base_dir)
-    found = discovered_dependencies(split)
+    split, together = _split_lines(spark, base_dir, "discovered_3nf")
+    found = discovered_dependencies(split, together)
     return decompose(split, found, "3nf").tagged()
 
 

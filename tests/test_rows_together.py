@@ -2,6 +2,7 @@
 
 from normsmith.fds import FD
 from normsmith.operators.dependencies import validate_fds
+from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.store import store_together
 
 
@@ -34,3 +35,4 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
     stored, column = store_together(lines, "rows_together", "checked")
     fds = [FD.of("code", "price"), FD.of("invoice", "customer"), FD.of(["invoice", "code"], ["price", "customer"])]
     assert validate_fds(stored, fds, column).collect() == validate_fds(lines, fds).collect()
+    assert fd_discovery(stored, 3, column).collect() == fd_discovery(lines, 3).collect()
