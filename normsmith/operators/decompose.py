@@ -19,6 +19,7 @@ from normsmith import fds as fdmath
 from normsmith.fds import FD
 from normsmith.functions.names import quote
 from normsmith.functions.tokens import split_tokens
+from normsmith.operators.column_sets import set_fingerprint
 
 FORMS = ("2nf", "3nf", "bcnf")
 
@@ -184,31 +185,41 @@ def rejoin_count(tables: dict[str, DataFrame]):
     return left[0].agg(F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"))
 
 
+def _lacking(source: DataFrame, fragment: DataFrame) -> DataFrame:
+    """Distinct values of the fragment's columns that ``source`` has and the fragment lacks, nulls equal."""
+    names = [quote(c) for c in fragment.columns]
+    both = (source.select(*names, F.lit(False).alias("__stored"))
+            .unionByName(fragment.select(*names, F.lit(True).alias("__stored"))))
+    return both.groupBy(*names).agg(F.max("__stored").alias("__stored")).where("NOT __stored").drop("__stored")
+
+
+def _distinct_rows(df: DataFrame):
+    """The number of distinct rows, told apart by 128-bit fingerprints, as a column."""
+    h1, h2 = set_fingerprint(df, df.columns)
+    return df.select(h1.alias("h1"), h2.alias("h2")).distinct().agg(F.count(F.lit(1))).scalar()
+
+
 def lossless_check(source: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row: ``source_rows, rejoined_rows, missing_rows, spurious_rows``.
 
     Rows are compared as distinct rows with nulls equal.  A source row is in
     the natural join exactly when each of its projections is in the matching
-    fragment, so missing rows are found with anti-joins of the distinct
-    source against each fragment; the join itself is only counted
-    (``rejoin_count``), never built, because a broken dependency can make it
+    fragment.  So each fragment is searched for projections that it lacks; only where
+    there are some are the source rows joined with them.  The join of the fragments
+    is only counted (``rejoin_count``), never built, because a broken dependency can make it
     many times larger than the source.  Every rejoined row that is not a
     source row is spurious.
     """
-    cols = source.columns
-    distinct_source = source.distinct()
     counted = rejoin_count(tables)
     if counted is None:
         raise ValueError("fragments share no column with the rest; no lossless join exists")
-    present = distinct_source
-    for name, frag in tables.items():
-        fcols = frag.columns
-        right = frag.select(*fcols).alias("f")
-        left = present.alias("s")
-        cond = reduce(lambda a, b: a & b, [_col("s", c).eqNullSafe(_col("f", c)) for c in fcols])
-        present = left.join(right, cond, "left_semi").select(*[_col("s", c) for c in cols])
-    total = distinct_source.agg(F.count(F.lit(1))).scalar()
-    kept = present.agg(F.count(F.lit(1))).scalar()
+    total = kept = _distinct_rows(source)
+    present = source
+    for frag in tables.values():
+        lacking = _lacking(source, frag)
+        if not lacking.isEmpty():
+            present = present.alias("s").join(lacking.alias("f"), _same("s", "f", frag.columns), "left_anti")
+            kept = _distinct_rows(present)
     joined = counted.scalar()
     return source.sparkSession.range(1).select(
         total.alias("source_rows"), joined.alias("rejoined_rows"),

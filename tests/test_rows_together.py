@@ -1,6 +1,7 @@
 """Rows that are moved once for many groupings, or in bounded tasks."""
 
 from normsmith.fds import FD
+from normsmith.operators.decompose import decompose, lossless_check
 from normsmith.operators.dependencies import validate_fds
 from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.store import store_together
@@ -36,3 +37,9 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
     fds = [FD.of("code", "price"), FD.of("invoice", "customer"), FD.of(["invoice", "code"], ["price", "customer"])]
     assert validate_fds(stored, fds, column).collect() == validate_fds(lines, fds).collect()
     assert fd_discovery(stored, 3, column).collect() == fd_discovery(lines, 3).collect()
+
+
+def test_a_lossless_split_is_checked_without_joining_its_source(spark, capsys):
+    lines = made_up_lines(spark)
+    report = lossless_check(lines, decompose(lines, [FD.of("code", "price")]).tables)
+    assert "LeftSemi" not in plan_of(report, capsys) and report.first()["missing_rows"] == 0
