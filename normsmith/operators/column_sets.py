@@ -80,3 +80,14 @@ def set_fingerprint(df: DataFrame, cols, salt: int = 0):
     flags = [F.col(quote(c)).isNull() for c in cols]
     return (F.xxhash64(F.lit(salt), *values, *flags),
             F.xxhash64(F.lit(salt + 0x5BD1E995), *flags, *values))
+
+
+def beside_copies(df: DataFrame) -> DataFrame:
+    """The same rows, copies of a row close together, in tasks of bounded size.
+
+    Grouping whole rows where they are read keeps nearly all rows of a file in one
+    task's memory. After this step a task groups a bounded number of rows, and a row
+    with very many copies is still dealt over several tasks.
+    """
+    return (df.withColumn("__row", F.xxhash64(*map(quote, df.columns)))
+            .hint("rebalance", "__row").drop("__row"))

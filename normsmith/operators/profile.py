@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from normsmith.operators.column_sets import beside_copies
+
 
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: ``position, column_name, data_type, n_rows,
@@ -42,6 +44,5 @@ def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
 
 
 def dedupe_exact_rows(df: DataFrame, count_col: str = "n_copies") -> DataFrame:
-    """One row per distinct row (nulls equal), with its number of copies.
-    Map-side partial counts keep heavily repeated rows cheap to shuffle."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    """One row per distinct row (nulls equal), with its number of copies."""
+    return beside_copies(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))

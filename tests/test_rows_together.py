@@ -4,6 +4,7 @@ from normsmith.fds import FD
 from normsmith.operators.decompose import decompose, lossless_check
 from normsmith.operators.dependencies import validate_fds
 from normsmith.operators.discovery import fd_discovery
+from normsmith.operators.profile import dedupe_exact_rows
 from normsmith.operators.store import store_together
 
 
@@ -39,6 +40,12 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
     assert fd_discovery(stored, 3, column).collect() == fd_discovery(lines, 3).collect()
 
 
+def test_whole_rows_are_grouped_in_bounded_tasks(spark, capsys):
+    lines = made_up_lines(spark)
+    for grouped in (dedupe_exact_rows(lines),):
+        assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(grouped, capsys)
+
+
 def test_a_lossless_split_is_checked_without_joining_its_source(spark, capsys):
     lines = made_up_lines(spark)
     report = lossless_check(lines, decompose(lines, [FD.of("code", "price")]).tables)
