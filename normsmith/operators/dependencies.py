@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from normsmith.fds import FD, ordered
 from normsmith.functions.names import quote
-from normsmith.operators.column_sets import SET_ID, expand, set_fingerprint, set_label
+from normsmith.operators.column_sets import SET_ID, beside_copies, expand, set_fingerprint, set_label
 
 MEASURE_SCHEMA = (
     "fd_no int, determinant string, dependents string, n_groups bigint, "
@@ -156,7 +156,7 @@ def key_violations(df: DataFrame, key) -> DataFrame:
     """Key values held by more than one row: key columns, ``n_rows`` and
     ``n_distinct_rows`` (distinct over all columns, nulls equal)."""
     key = list(key)
-    copies = df.groupBy(*map(quote, df.columns)).agg(F.count(F.lit(1)).alias("c"))
+    copies = beside_copies(df).groupBy(*map(quote, df.columns)).agg(F.count(F.lit(1)).alias("c"))
     return (copies.groupBy(*map(quote, key))
             .agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
             .filter(F.col("n_rows") > 1))

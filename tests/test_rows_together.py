@@ -2,7 +2,7 @@
 
 from normsmith.fds import FD
 from normsmith.operators.decompose import decompose, lossless_check
-from normsmith.operators.dependencies import validate_fds
+from normsmith.operators.dependencies import key_violations, validate_fds
 from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.profile import dedupe_exact_rows
 from normsmith.operators.store import store_together
@@ -42,7 +42,7 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
 
 def test_whole_rows_are_grouped_in_bounded_tasks(spark, capsys):
     lines = made_up_lines(spark)
-    for grouped in (dedupe_exact_rows(lines),):
+    for grouped in (dedupe_exact_rows(lines), key_violations(lines, ["invoice"]):
         assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(grouped, capsys)
 
 
