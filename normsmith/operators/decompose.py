@@ -19,7 +19,7 @@ from normsmith import fds as fdmath
 from normsmith.fds import FD
 from normsmith.functions.names import quote
 from normsmith.functions.tokens import split_tokens
-from normsmith.operators.column_sets import set_fingerprint
+from normsmith.operators.column_sets import beside_copies, set_fingerprint
 
 FORMS = ("2nf", "3nf", "bcnf")
 
@@ -45,7 +45,7 @@ def project_distinct(df: DataFrame, cols) -> DataFrame:
 
 def drop_dependents(df: DataFrame, cols) -> DataFrame:
     """Remove ``cols`` and the duplicate rows that leaves."""
-    return df.drop(*cols).distinct()
+    return beside_copies(df.drop(*cols)).distinct()
 
 
 def fragment_schemas(columns, fds, form: str = "bcnf") -> list[tuple[str, ...]]:

@@ -1,7 +1,7 @@
 """Rows that are moved once for many groupings, or in bounded tasks."""
 
 from normsmith.fds import FD
-from normsmith.operators.decompose import decompose, lossless_check
+from normsmith.operators.decompose import decompose, drop_dependents, lossless_check
 from normsmith.operators.dependencies import key_violations, validate_fds
 from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.profile import dedupe_exact_rows
@@ -42,7 +42,7 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
 
 def test_whole_rows_are_grouped_in_bounded_tasks(spark, capsys):
     lines = made_up_lines(spark)
-    for grouped in (dedupe_exact_rows(lines), key_violations(lines, ["invoice"]):
+    for grouped in (dedupe_exact_rows(lines), key_violations(lines, ["invoice"]), drop_dependents(lines, ["price"])):
         assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(grouped, capsys)
 
 
