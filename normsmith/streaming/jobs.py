@@ -43,16 +43,16 @@ def _start(df: DataFrame, location: str, mode: str, writer=None, fmt: str | None
 
 
 def stream_csv_ingest(spark: SparkSession, base_dir: str, location: str | None = None,
-                      available_now: bool = True, source: str | None = None) -> DataFrame:
+                      available_now: bool = True, source: str | None = None,
+                      files_per_trigger: int = 256) -> DataFrame:
     """Typed rows of good export lines as files arrive; bad lines with their
-    reason go to the ``rejected`` output.  Stateless per batch, so files are
-    taken a few at a time.  ``source`` names a folder new line files arrive
+    reason go to the ``rejected`` output.  Stateless per batch; a batch takes at
+    most ``files_per_trigger`` files, enough to keep all cores busy.  ``source`` names a folder new line files arrive
     in (default: the ``csv_lines`` table under ``base_dir``).  With
     ``available_now=False`` the started query is returned and keeps
     consuming new files until stopped."""
     location = location or run_location(spark, "csv_ingest")
-    lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger=8,
-                         source=source)
+    lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger, source)
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_export_lines(batch)

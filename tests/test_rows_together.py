@@ -6,6 +6,7 @@ from normsmith.operators.dependencies import key_violations, validate_fds
 from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.profile import dedupe_exact_rows
 from normsmith.operators.store import store_together
+from normsmith.streaming.jobs import CSV_LINES_SCHEMA, stream_csv_ingest
 
 
 def plan_of(df, capsys) -> str:
@@ -50,3 +51,12 @@ def test_a_lossless_split_is_checked_without_joining_its_source(spark, capsys):
     lines = made_up_lines(spark)
     report = lossless_check(lines, decompose(lines, [FD.of("code", "price")]).tables)
     assert "LeftSemi" not in plan_of(report, capsys) and report.first()["missing_rows"] == 0
+
+
+def test_many_small_export_files_make_one_batch(spark, scratch_dir):
+    lines = spark.createDataFrame([(f"made_up_{i}.csv", 1, f"{i},A,B,1,1/2/2025 3:04,1.5,7,Norway") for i in range(20)],
+                                  CSV_LINES_SCHEMA)
+    lines.repartition(20, "line").write.option("maxRecordsPerFile", 1).parquet(f"{scratch_dir}/files")
+    rows = stream_csv_ingest(spark, "", location=f"{scratch_dir}/run", source=f"{scratch_dir}/files")
+    assert rows.count() == 20
+    assert spark.read.parquet(f"{scratch_dir}/run/good").select("batch_id").distinct().count() == 1
