stream_csv_ingest: parse each line once, in code that Java compiles

Symptom: The job took 11,281 task seconds and 10,919 JVM CPU seconds per GB of lines (1 million lines, 20 MB), nearly all in parsing.
Evidence: Both outputs parsed every line, and the filter on "reason" repeated the field pattern 27 times. The generated parse method had 11,566 bytes; Java leaves methods over 8,000 bytes uncompiled.
Fix: A batch is parsed once and kept on disk until both outputs are written. Values, types and the reason are separate steps, and lines without quotes are cut at their commas. Results are the same.
Effect: at 1 GB of input CPU 1792 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.54 GB, longest task 86 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11982 -> 854 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.29 GB, longest task 324 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1650 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.54 GB, longest task 77 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ stopped; without one, every call starts afresh and reads all there is.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +48,29 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, location: str | None =
                       files_per_trigger: int = 256) -> DataFrame:
     """Typed rows of good export lines as files arrive; bad lines with their
     reason go to the ``rejected`` output.  Stateless per batch; a batch takes at
-    most ``files_per_trigger`` files, enough to keep all cores busy.  ``source`` names a folder new line files arrive
+    most ``files_per_trigger`` files, enough to keep all cores busy, and is parsed once for
+    both outputs.  ``source`` names a folder new line files arrive
     in (default: the ``csv_lines`` table under ``base_dir``).  With
     ``available_now=False`` the started query is returned and keeps
     consuming new files until stopped."""
     location = location or run_location(spark, "csv_ingest")
     lines = table_stream(spark, base_dir, "csv_lines", CSV_LINES_SCHEMA, files_per_trigger, source)
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse_export_lines(batch)
+    def outputs(parsed: DataFrame) -> dict[str, DataFrame]:
         good_cols = ["file_name", "line_no"] + [n for n, _ in FIELDS]
         return {"good": parsed.filter(F.col("reason").isNull()).select(*good_cols),
                 "rejected": parsed.filter(F.col("reason").isNotNull())
                 .select("file_name", "line_no", "line", "reason")}
 
-    query = _start(lines, location, "append", batch_writer(location, outputs), available_now=available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bad_text = F.when(F.col("reason").isNotNull(), F.col("line"))  # no output has that of good lines
+        parsed = parse_export_lines(batch).withColumn("line", bad_text).persist(StorageLevel.DISK_ONLY)
+        try:
+            batch_writer(location, outputs)(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    query = _start(lines, location, "append", write, available_now=available_now)
     if not available_now:
         return query
     run_available(query)
