unify_spellings_job: move the lines once, each invoice into one bucket

Symptom: The job shuffled 947 MB for 5 million lines that take 36 MB in Parquet.
Evidence: The declared dependencies were measured three times, twice on the same unified lines, and every time some 5 million facts went through two shuffles (789 MB). The line fragment went through two more (133 MB).
Fix: The unified lines are stored in buckets by invoice, beside the spellings that they replace. Checks and fragments by invoice then run where the rows are, and the report takes its second half from the check that the split makes anyway. If one invoice has more lines than a bucket should hold, the lines are written as they come, as before.
Effect: at 1 GB of input CPU 1701 -> 1074 s, shuffle 9.72 -> 2.45 GB, spill 0.00 -> 1.57 GB, read 2.92 -> 3.87 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 671 -> 1007 MB; at 6 GB of input CPU 9230 -> 5232 s, shuffle 58.07 -> 15.60 GB, spill 19.04 -> 12.61 GB, read 18.21 -> 24.45 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 1577 -> 1209 MB; with hot keys, at 1 GB of input CPU 1520 -> 1132 s, shuffle 10.58 -> 2.57 GB, spill 0.00 -> 1.61 GB, read 3.06 -> 4.07 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 705 -> 1007 MB.

@@ -96,6 +96,13 @@ def store_tables(tables: dict[str, DataFrame], database: str, varchar_length: in
     return out
 
 
+def fits_buckets(df: DataFrame, column: str, buckets: int) -> bool:
+    """Whether no value of ``column`` has more rows than one of so many buckets should hold."""
+    most, rows = (df.groupBy(quote(column)).agg(F.count(F.lit(1)).alias("n"))
+                  .agg(F.max("n"), F.sum("n")).first())
+    return (most or 0) * buckets <= (rows or 0)
+
+
 def store_together(df: DataFrame, database: str, table: str) -> tuple[DataFrame, str | None]:
     """Write ``df`` as ``table`` of ``database``, rows with the same value of its most
     varied column in one bucket. Returns it read back and that column.

@@ -28,10 +28,9 @@ from normsmith.operators.decompose import (Decomposition, decompose, drop_depend
 from normsmith.operators.normalize import normalize
 from normsmith.operators.repair import majority_facts
 from normsmith.operators.spelling import unify_spellings
-from normsmith.operators.store import (export_jdbc, folder_database, qualified, read_jdbc, read_tables,
-                                       store_divided, store_tables, varchar_overflow)
+from normsmith.operators.store import (export_jdbc, fits_buckets, folder_database, qualified, read_jdbc,
+                                       read_tables, store_divided, store_tables, varchar_overflow)
 from normsmith.plans.common import RETAIL_SPEC, RETAIL_SPLIT, fragments, spec, split_table
-from normsmith.session import new_checkpoint_location
 from normsmith.sources import tables as src
 
 log = logging.getLogger("normsmith")
@@ -47,12 +46,12 @@ def retail_bcnf(spark: SparkSession, base_dir: str, spec_id: int = RETAIL_SPEC)
     return fragments(spark, base_dir, spec_id, "bcnf")
 
 
-def invoice_buckets(spark: SparkSession, schemas: dict[str, tuple[str, ...]]) -> dict:
+def invoice_buckets(spark: SparkSession, schemas: dict[str, tuple[str, ...]], n: int | None = None) -> dict:
     """Store every fragment holding ``invoice_no`` (the line and invoice
     tables) in the same number of buckets on it, so the largest join of the
     fragments, lines to invoices, reads co-located buckets instead of
-    shuffling both sides."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffling both sides.  By default there are as many as shuffle partitions."""
+    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {name: (n, ["invoice_no"]) for name, cols in schemas.items() if "invoice_no" in cols}
 
 
@@ -99,17 +98,28 @@ def unify_spellings_job(spark: SparkSession, base_dir: str, database: str | None
     database = database or folder_database("retail_spellings", base_dir)
     _, fd_spec = spec(spark, base_dir, RETAIL_SPEC)
     lines = retail_split(spark, base_dir)
-    unified, replaced = unify_spellings(lines, ["stock_code", "description", "country"])
-    path = new_checkpoint_location(spark, "unified_lines")
-    unified.write.parquet(path)
-    unified = spark.read.parquet(path)
-    before, after = (deps.validate_fds(df, fd_spec.fds).select(
-        "fd_no", "determinant", "dependents", F.col("violating_groups").alias(name))
-        for df, name in ((lines, "groups_before"), (unified, "groups_after")))
-    store_tables({"replaced_spellings": replaced,
-                  "spelling_report": before.join(after, ["fd_no", "determinant", "dependents"])}, database)
-    return normalize(unified, fd_spec.fds, fd_spec.key, "bcnf", database=database, stored=True,
-                     buckets=lambda schemas: invoice_buckets(spark, schemas))
+    texts = ["stock_code", "description", "country"]
+    given = {c: f"{c}_given" for c in texts}  # the spelling before, where it is replaced
+    unified, replaced = unify_spellings(lines.withColumns({given[c]: F.col(c) for c in texts}), texts)
+    unified = unified.withColumns({given[c]: F.nullif(given[c], c) for c in texts})
+    # The rows move once, each invoice into one bucket; checks and fragments by invoice then need no
+    # shuffle. A check groups a bucket twice in one task, so a bucket has half of a shuffle partition.
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    together = "invoice_no" if fits_buckets(lines, "invoice_no", buckets) else None
+    store_tables({"replaced_spellings": replaced, "unified_lines": unified}, database,
+                 buckets={"unified_lines": (buckets, [together])} if together else None)
+    stored = spark.table(qualified(database, "unified_lines"))
+    unified = stored.select(*lines.columns)
+    before = deps.validate_fds(stored.select(*[F.coalesce(given[c], c).alias(c) if c in texts else c
+                                               for c in lines.columns]), fd_spec.fds, together)
+    tagged = normalize(unified, fd_spec.fds, fd_spec.key, "bcnf", database=database, stored=True, together=together,
+                       buckets=lambda schemas: invoice_buckets(spark, schemas, buckets if together else None))
+    # Normalizing has measured the unified lines; without dependencies there is nothing to measure.
+    after = spark.table(qualified(database, "fd_report")) if fd_spec.fds else deps.validate_fds(unified, [])
+    before, after = (df.select("fd_no", "determinant", "dependents", F.col("violating_groups").alias(name))
+                     for df, name in ((before, "groups_before"), (after, "groups_after")))
+    store_tables({"spelling_report": before.join(after, ["fd_no", "determinant", "dependents"])}, database)
+    return tagged
 
 
 # The split lines with one spelling for each value. Cleaned texts are compared in lower case.

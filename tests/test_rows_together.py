@@ -1,11 +1,15 @@
 """Rows that are moved once for many groupings, or in bounded tasks."""
 
+from pyspark.sql import functions as F
+
 from normsmith.fds import FD
 from normsmith.operators.decompose import decompose, drop_dependents, lossless_check
 from normsmith.operators.dependencies import key_violations, validate_fds
 from normsmith.operators.discovery import fd_discovery
 from normsmith.operators.profile import dedupe_exact_rows
 from normsmith.operators.store import store_together
+from normsmith.plans import retail
+from normsmith.plans.common import RETAIL_SPEC, spec
 from normsmith.streaming.jobs import CSV_LINES_SCHEMA, stream_csv_ingest
 
 
@@ -41,6 +45,29 @@ def test_checks_of_rows_stored_together_find_the_same(spark):
     assert fd_discovery(stored, 3, column).collect() == fd_discovery(lines, 3).collect()
 
 
+def test_lines_with_unified_spellings_move_once(spark, small_dir, capsys):
+    retail.unify_spellings_job(spark, small_dir, "spellings_once").count()
+    lines, stored = retail.retail_split(spark, small_dir), spark.table("spellings_once.unified_lines")
+    assert "Exchange" not in plan_of(stored.select("invoice_no", "stock_code", "quantity").distinct(), capsys)
+    _, fd_spec = spec(spark, small_dir, RETAIL_SPEC)
+    broken = [[r.violating_groups for r in validate_fds(df, fd_spec.fds).orderBy("fd_no").collect()]
+              for df in (lines, stored.select(*lines.columns))]
+    report = spark.table("spellings_once.spelling_report").orderBy("fd_no").collect()
+    assert [[r.groups_before for r in report], [r.groups_after for r in report]] == broken
+
+
+def test_spellings_where_one_invoice_has_half_of_the_lines(spark, small_dir, scratch_dir):
+    for table in ("fd_specs", "enrollments"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    lines.withColumn("invoice_no", F.when(F.col("quantity") % 2 == 0, F.col("invoice_no"))).write.parquet(
+        f"{scratch_dir}/invoice_lines.parquet")
+    usual = retail.unify_spellings_job(spark, small_dir, "spellings_usual").where("table_name IN ('table_1', 'table_2')")
+    found = retail.unify_spellings_job(spark, scratch_dir, "spellings_hot").where("table_name IN ('table_1', 'table_2')")
+    assert sorted(found.collect(), key=str) == sorted(usual.collect(), key=str)
+    assert not [c for c in spark.catalog.listColumns("spellings_hot.unified_lines") if c.isBucket]
+
+
 def test_whole_rows_are_grouped_in_bounded_tasks(spark, capsys):
     lines = made_up_lines(spark)
     for grouped in (dedupe_exact_rows(lines), key_violations(lines, ["invoice"]), drop_dependents(lines, ["price"])):
