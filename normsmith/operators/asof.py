price_audit_asof: move known prices once, and only the days that lines ask for

Symptom: The audit shuffled 337 MB for 5 million known prices and 1 million lines (52 MB in Parquet).
Evidence: Known prices were shuffled by moment (80 MB) and again by day (81 MB). Then every moment of every day went through the ordering of days (70 MB) and into the last join (81 MB), though lines fall on only a third of these days.
Fix: Known prices are shuffled once, by product and day. A day on which no line falls only passes its last price on to later days and leaves before the last join. Prices without a product, which match nothing, are left out at the start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1573 -> 794 s, shuffle 4.01 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 70 -> 23 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 9016 -> 3967 s, shuffle 25.46 -> 15.43 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 216 -> 28 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1769 -> 771 s, shuffle 3.53 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 82 -> 20 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -13,13 +13,18 @@ def last_known(events: DataFrame, key: str, time: str, value: str, tie=()) -> Da
 
     Of several rows at one moment, the one with the largest ``tie`` columns and then the
     largest value counts. Rows without value or time are left out. A list has at most one
-    entry for each moment of a day, however many rows a key has.
+    entry for each moment of a day, however many rows a key has. Rows move once; one task
+    sorts those of a key and day.
     """
-    moment = (events.select(F.col(quote(key)).alias("key"), F.col(quote(time)).alias("time"), F.struct(
+    at = F.col(quote(time))
+    # A task sorts its rows for two groupings, so it gets half of a shuffle partition.
+    parts = 2 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moment = (events.select(F.col(quote(key)).alias("key"), F.to_date(at).alias("day"), at.alias("time"), F.struct(
                   *[F.col(quote(c)).alias(f"tie_{i}") for i, c in enumerate(tie)],
                   F.col(quote(value)).alias("value")).alias("best"))
-              .where("best.value IS NOT NULL AND time IS NOT NULL").groupBy("key", "time").agg(F.max("best").alias("best"))
-              .select("key", F.to_date("time").alias("day"), F.struct("time", "best.value").alias("known")))
+              .where("best.value IS NOT NULL AND time IS NOT NULL").repartition(parts, "key", "day")
+              .groupBy("key", "day", "time").agg(F.max("best").alias("best"))
+              .select("key", "day", F.struct("time", "best.value").alias("known")))
     return moment.groupBy("key", "day").agg(F.sort_array(F.collect_list("known")).alias("moments"))
 
 
@@ -29,14 +34,18 @@ def join_last_known(rows: DataFrame, events: DataFrame, key: str, time: str, val
 
     Both tables name their columns alike. Time is cut into days, so the range condition becomes
     an equality of key and day, which Spark can split where one key holds many rows. Only
-    days are ever put in order for a key, never its rows. See ``last_known`` for ties.
+    days are ever put in order for a key, never its rows. A day that no row asks for only
+    passes its last moment on to later days. See ``last_known`` for ties.
     """
     at, day = F.col(quote(time)), F.to_date(F.col(quote(time)))
-    asked = rows.select(F.col(quote(key)).alias("key"), day.alias("day")).dropna().distinct()
+    asked = (rows.select(F.col(quote(key)).alias("key"), day.alias("day")).dropna().distinct()
+             .withColumn("asked", F.lit(True)))
     earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (last_known(events, key, time, value, tie).join(asked, ["key", "day"], "full_outer")
+    days = (last_known(events, key, time, value, tie).where("key IS NOT NULL")
+            .join(asked, ["key", "day"], "full_outer")
+            .withColumn("moments", F.when(F.col("asked"), F.col("moments")).otherwise(F.slice("moments", -1, 1)))
             .withColumn("before", F.last(F.element_at("moments", -1), ignorenulls=True).over(earlier))
-            .select(F.col("key").alias("__key"), F.col("day").alias("__day"), "moments", "before"))
+            .where("asked").select(F.col("key").alias("__key"), F.col("day").alias("__day"), "moments", "before"))
     today = F.filter("moments", lambda m: m["time"] <= at)
     return (rows.join(days, (F.col(quote(key)) == F.col("__key")) & (day == F.col("__day")), "left")
             .select(*[rows[quote(c)] for c in rows.columns],

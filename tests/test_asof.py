@@ -6,7 +6,7 @@ import random
 import pytest
 
 from helpers import assert_same, duck
-from normsmith.operators.asof import join_last_known
+from normsmith.operators.asof import join_last_known, last_known
 from normsmith.plans import ingest
 
 
@@ -24,6 +24,19 @@ def test_against_a_search(spark):
         i: w and (w[0], w[2]) for i, w in want.items()}
 
 
+def test_known_rows_move_once_and_null_keys_match_nothing(spark, capsys):
+    day = lambda n, hour=0: dt.datetime(2025, 1, n, hour)
+    known = [("a", day(1), 1.0), ("a", day(1, 5), 2.0), ("a", day(1, 5), 2.0), ("a", day(3, 9), 3.0), (None, day(1), 9.0)]
+    rows = [(1, "a", day(2)), (1, "a", day(2)), (2, "a", day(3)), (3, "a", day(4)), (4, None, day(4)), (5, "a", None)]
+    known = spark.createDataFrame(known, "k string, at timestamp_ntz, p double")
+    found = join_last_known(spark.createDataFrame(rows, "id int, k string, at timestamp_ntz"), known, "k", "at", "p")
+    assert sorted((r.id, r.known and r.known.value) for r in found.collect()) == [
+        (1, 2.0), (1, 2.0), (2, 2.0), (3, 3.0), (4, None), (5, None)]
+    capsys.readouterr()
+    last_known(known, "k", "at", "p").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_price_audit(spark, folder, request):
     base = request.getfixturevalue(folder)
